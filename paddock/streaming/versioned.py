@@ -1,0 +1,48 @@
+"""Batch-versioned tables: the state and sinks of the ``foreachBatch`` streaming jobs.
+
+Each micro-batch writes its rows to ``<path>/batch=<id>`` with overwrite mode,
+so a batch re-run after a failure replaces its own output and nothing else
+(exactly-once with the checkpointed source offsets). A key's current rows are
+those of the newest batch that wrote the key. Readers inside batch ``N`` look
+only at batches below ``N``, so a retried batch sees the same state as its
+first attempt.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paddock.operators.latest import rows_at_latest
+
+BATCH = "batch"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def versions(self, before: int | None = None) -> DataFrame | None:
+        """All written rows with their ``batch`` column (optionally only older batches)."""
+        try:
+            df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return None
+        if BATCH not in df.columns:
+            return None
+        return df if before is None else df.where(F.col(BATCH) < before)
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """Rows of the newest batch that wrote each key."""
+        v = self.versions(before)
+        if v is None:
+            return None
+        return rows_at_latest(v, self.keys, BATCH).drop(BATCH)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from paddock import settings
 from paddock.functions.columns import colour_code, driver_label
+from paddock.functions.json_fields import int_field, number_field, string_field
 from paddock.operators.latest import with_ordinal
 from paddock.schemas import FEEDS
 from paddock.sources import feeds
@@ -38,80 +39,102 @@ def _later_first(order: Sequence[str]) -> list[Column]:
     return [(-F.col(c)).alias(f"_neg_{c}") for c in order]
 
 
-def latest_positions(pos: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per driver: the record with the greatest date (NULL lowest), first record on a tie.
+def record_winners(bodies: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per ``(scope, driver_number)`` the winning records of the three driver feeds.
 
-    Also returns ``first`` = the driver's earliest record position in ``order``.
-    """
-    p = pos.where(F.col("driver_number").isNotNull())
-    win = F.max(F.struct(F.col("date").isNotNull().alias("_has"), F.col("date").alias("_d"),
-                         *_later_first(order), "date", "position"))
-    agg = p.groupBy(*scope, "driver_number").agg(
-        win.alias("w"), F.min(F.struct(*order)).alias("first"))
-    return agg.select(*scope, "driver_number", "w.date", "w.position", "first")
-
-
-def latest_laps(laps: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per driver: the whole record with the greatest lap number (NULL lowest), first on a tie."""
-    p = laps.where(F.col("driver_number").isNotNull())
-    win = F.max(F.struct(F.col("lap_number").isNotNull().alias("_has"),
-                         F.col("lap_number").alias("_n"), *_later_first(order),
-                         "lap_number", "lap_duration"))
-    agg = p.groupBy(*scope, "driver_number").agg(win.alias("w"))
-    return agg.select(*scope, "driver_number", "w.lap_number", "w.lap_duration")
-
-
-def driver_directory(drivers: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per driver: the last-listed drivers record, NULL fields included."""
-    p = drivers.where(F.col("driver_number").isNotNull())
-    win = F.max(F.struct(*[F.col(c).alias(f"_o_{c}") for c in order], *DRIVER_FIELDS))
-    agg = p.groupBy(*scope, "driver_number").agg(win.alias("w"))
-    return agg.select(*scope, "driver_number", *[F.col(f"w.{c}").alias(c) for c in DRIVER_FIELDS])
-
-
-def merge_board(pos: DataFrame, drivers: DataFrame, laps: DataFrame, scope: Sequence[str],
-                order: Sequence[str]) -> DataFrame:
-    """Join the three per-driver reductions and number the rows in board order.
-
-    Positions drive the board: a driver without a position record has no row;
-    missing driver or lap data gives NULLs. Ties on position follow each
-    driver's first appearance in the position feed.
+    One explode of the position, drivers and laps bodies and one aggregation:
+
+    * ``pos``: the position record with the greatest date (text order, NULL
+      lowest), the first record in ``order`` on a tie;
+    * ``first``: the driver's earliest position record in ``order``;
+    * ``drv``: the last drivers record in ``order``;
+    * ``lap``: the laps record with the greatest lap number (NULL lowest), first
+      on a tie; the whole record wins, so a NULL duration stays NULL.
+
+    Each is a max or min over a struct whose leading fields encode the rule, so
+    the aggregation is partial (map-side) and mergeable across batches.
     """
-    keys = [*scope, "driver_number"]
-    p = latest_positions(pos, scope, order)
-    d = driver_directory(drivers, scope, order)
-    lp = latest_laps(laps, scope, order).withColumnRenamed("lap_duration", "last_lap")
-    joined = p.join(d, keys, "left").join(lp, keys, "left")
-    ordered = with_ordinal(joined, scope, [F.col("position").asc_nulls_last(), F.col("first")])
+    rec = feeds.board_records(bodies)
+    r = F.col("rec")
+    feed = F.col("feed")
+    is_pos, is_drv, is_lap = feed == "position", feed == "drivers", feed == "laps"
+    date = string_field(r, "date")
+    lap_number = int_field(r, "lap_number")
+    cols = rec.select(
+        *scope, int_field(r, "driver_number").alias("driver_number"),
+        F.when(is_pos, F.struct(date.isNotNull().alias("_has"), date.alias("_d"),
+                                *_later_first(order), date.alias("date"),
+                                int_field(r, "position").alias("position"))).alias("pos"),
+        F.when(is_pos, F.struct(*order)).alias("first"),
+        F.when(is_drv, F.struct(*[F.col(c).alias(f"_o_{c}") for c in order],
+                                *[string_field(r, c).alias(c) for c in DRIVER_FIELDS])).alias("drv"),
+        F.when(is_lap, F.struct(lap_number.isNotNull().alias("_has"), lap_number.alias("_n"),
+                                *_later_first(order), lap_number.alias("lap_number"),
+                                number_field(r, "lap_duration").alias("lap_duration"))).alias("lap"),
+    ).where(F.col("driver_number").isNotNull())
+    return merge_winners(cols, scope)
+
+
+def merge_winners(parts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Merge partial winners (idempotent and order-free: struct max and min)."""
+    return parts.groupBy(*scope, "driver_number").agg(
+        F.max("pos").alias("pos"), F.min("first").alias("first"),
+        F.max("drv").alias("drv"), F.max("lap").alias("lap"))
+
+
+def board_from_winners(winners: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Board rows: drivers having a position record, numbered by position (NULL last),
+    then first appearance in the position feed."""
+    rows = winners.where(F.col("pos").isNotNull()).select(
+        *scope, "driver_number", F.col("pos.position").alias("position"), "first",
+        *[F.col(f"drv.{c}").alias(c) for c in DRIVER_FIELDS],
+        F.col("lap.lap_number").alias("lap_number"), F.col("lap.lap_duration").alias("last_lap"))
+    ordered = with_ordinal(rows, scope, [F.col("position").asc_nulls_last(), F.col("first")])
     return ordered.select(*scope, "ordinal", *BOARD_FIELDS)
 
 
-def _board_from_bodies(bodies: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return merge_board(feeds.feed_records(bodies, "position"),
-                       feeds.feed_records(bodies, "drivers"),
-                       feeds.feed_records(bodies, "laps"), scope, order)
+def latest_positions(winners: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return winners.where(F.col("pos").isNotNull()).select(
+        *scope, "driver_number", "pos.date", "pos.position", F.col("first.seq").alias("first_seq"))
+
+
+def latest_laps(winners: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return winners.where(F.col("lap").isNotNull()).select(
+        *scope, "driver_number", "lap.lap_number", "lap.lap_duration")
 
 
-def current_bodies(bodies: DataFrame) -> DataFrame:
-    """Good bodies of each session's newest complete poll."""
-    return bodies.join(feeds.latest_complete_poll(bodies), feeds.POLL, "left_semi")
+def driver_directory(winners: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return winners.where(F.col("drv").isNotNull()).select(
+        *scope, "driver_number", *[F.col(f"drv.{c}").alias(c) for c in DRIVER_FIELDS])
+
+
+def current_bodies(payloads: DataFrame) -> DataFrame:
+    """Good bodies of each session's newest complete poll.
+
+    Poll status comes from flags alone; only the chosen polls' rows are then
+    parsed again and their first-landed good body kept.
+    """
+    chosen = payloads.join(feeds.newest_complete_polls(payloads), feeds.POLL, "left_semi")
+    return feeds.good_bodies(chosen)
 
 
 def live_board(payloads: DataFrame) -> DataFrame:
     """Live leaderboard of every session from its newest complete poll."""
-    return _board_from_bodies(current_bodies(feeds.good_bodies(payloads)), ["session_key"], ["seq"])
+    scope = ["session_key"]
+    return board_from_winners(record_winners(current_bodies(payloads), scope, ["seq"]), scope)
 
 
 def live_board_replay(payloads: DataFrame) -> DataFrame:
     """The board every complete poll would have shown had it been the newest."""
     bodies = feeds.complete_good_bodies(feeds.good_bodies(payloads))
-    return _board_from_bodies(bodies, feeds.POLL, ["seq"])
+    return board_from_winners(record_winners(bodies, feeds.POLL, ["seq"]), feeds.POLL)
 
 
 def live_board_incremental(payloads: DataFrame) -> DataFrame:
     """Board per session over the records of all complete polls, in (poll_id, seq) order."""
+    scope = ["session_key"]
     bodies = feeds.complete_good_bodies(feeds.good_bodies(payloads))
-    return _board_from_bodies(bodies, ["session_key"], ["poll_id", "seq"])
+    return board_from_winners(record_winners(bodies, scope, ["poll_id", "seq"]), scope)
 
 
 def session_headers(payloads: DataFrame) -> DataFrame:
@@ -119,9 +142,9 @@ def session_headers(payloads: DataFrame) -> DataFrame:
 
     The first element of an array, or a bare object; anything else gives NULLs.
     """
-    bodies = feeds.good_bodies(payloads)
-    cur = feeds.latest_complete_poll(bodies)
-    recs = feeds.feed_records(current_bodies(bodies), "sessions").where(F.col("seq") == 0)
+    cur = feeds.newest_complete_polls(payloads)
+    chosen = payloads.where(F.col("feed") == "sessions").join(cur, feeds.POLL, "left_semi")
+    recs = feeds.feed_records(feeds.good_bodies(chosen), "sessions").where(F.col("seq") == 0)
     return cur.join(recs, feeds.POLL, "left").select(
         "session_key", F.col("session_name").alias("name"),
         F.col("circuit_short_name").alias("circuit"), F.col("country_name").alias("country"),
@@ -224,25 +247,23 @@ def run_complete_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latest_complete_poll(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.latest_complete_poll(feeds.good_bodies(_payloads(spark, data_dir)))
+    return feeds.newest_complete_polls(_payloads(spark, data_dir))
 
 
-def _current(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return feeds.feed_records(current_bodies(feeds.good_bodies(_payloads(spark, data_dir))), feed)
+def _current_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_winners(current_bodies(_payloads(spark, data_dir)), ["session_key"], ["seq"])
 
 
 def run_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = latest_positions(_current(spark, data_dir, "position"), ["session_key"], ["seq"])
-    return p.select("session_key", "driver_number", "date", "position",
-                    F.col("first.seq").alias("first_seq"))
+    return latest_positions(_current_winners(spark, data_dir), ["session_key"])
 
 
 def run_latest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_laps(_current(spark, data_dir, "laps"), ["session_key"], ["seq"])
+    return latest_laps(_current_winners(spark, data_dir), ["session_key"])
 
 
 def run_driver_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return driver_directory(_current(spark, data_dir, "drivers"), ["session_key"], ["seq"])
+    return driver_directory(_current_winners(spark, data_dir), ["session_key"])
 
 
 def run_live_board(spark: SparkSession, data_dir: str) -> DataFrame:

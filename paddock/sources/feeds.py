@@ -48,6 +48,12 @@ def complete_polls(payloads: DataFrame) -> DataFrame:
     return agg.withColumn("complete", F.col("good_feeds") == len(FEEDS))
 
 
+def newest_complete_polls(payloads: DataFrame) -> DataFrame:
+    """Per session, the greatest complete poll, from status flags alone (no bodies shuffled)."""
+    polls = complete_polls(payloads).where("complete")
+    return polls.groupBy("session_key").agg(F.max("poll_id").alias("poll_id"))
+
+
 def complete_good_bodies(bodies: DataFrame) -> DataFrame:
     """Good bodies of complete polls only (derived from the good bodies themselves)."""
     complete = (bodies.groupBy(*POLL).agg(F.count(F.lit(1)).alias("n"))
@@ -77,6 +83,15 @@ def feed_records(bodies: DataFrame, feed: str, keep_doc: bool = False) -> DataFr
     return exploded.select(*cols)
 
 
+def board_records(bodies: DataFrame) -> DataFrame:
+    """Position, drivers and laps records of the given bodies in one explode.
+
+    Each row keeps its ``feed``; fields of the other feeds stay unevaluated.
+    """
+    b = bodies.where(F.col("feed").isin("position", "drivers", "laps"))
+    return b.select(*POLL, "feed", F.posexplode(as_array(F.col("doc"))).alias("seq", "rec"))
+
+
 def all_records(bodies: DataFrame) -> DataFrame:
     """Every record of every good body as JSON text: arrays by element, a bare object as one."""
     exploded = bodies.select(*POLL, "feed",

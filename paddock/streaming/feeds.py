@@ -3,10 +3,10 @@
 * ``live_board_refresh``: replace each touched session's whole board after
   every micro-batch (5-second trigger) with the board of its newest complete
   poll, never going back to an older poll.
-* ``live_board_incremental``: one state row per driver per session, merged
-  from the records of every complete poll; the winning-record rules are
-  struct maxima, so merging is order-free and idempotent (a re-landed poll
-  counts once).
+* ``live_board_incremental``: one state row per driver per session (the
+  winning records of ``plans.live.record_winners``), merged from the records
+  of every complete poll; the rules are struct maxima and minima, so merging
+  is order-free and idempotent (a re-landed poll counts once).
 * ``feed_records_stream``: every record of every first good payload, exactly
   once, with failed or unreadable payloads quarantined.
 
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock import settings
-from paddock.operators.latest import with_ordinal
-from paddock.plans.live import BOARD_FIELDS, DRIVER_FIELDS, current_bodies, merge_board
+from paddock.plans.live import BOARD_FIELDS, board_from_winners, merge_winners, record_winners
 from paddock.sources import feeds
 from paddock.sources.tables import Tables
 from paddock.streaming.common import PAYLOAD_SCHEMA, StreamFolders, drain, file_stream, start
@@ -55,16 +54,11 @@ def start_live_board_refresh(spark: SparkSession, source: str, folders: StreamFo
             shown = shown.select("session_key", F.col("poll_id").alias("_shown")).distinct()
             history = history.join(shown, "session_key", "left").where(
                 F.col("_shown").isNull() | (F.col("poll_id") > F.col("_shown"))).drop("_shown")
-        bodies = current_bodies(feeds.good_bodies(history)).persist()
-        try:
-            polls = feeds.latest_complete_poll(bodies)
-            board = merge_board(feeds.feed_records(bodies, "position"),
-                                feeds.feed_records(bodies, "drivers"),
-                                feeds.feed_records(bodies, "laps"), SESSION, ["seq"])
-            board = board.join(polls, "session_key")
-            sink.write(with_empty_markers(board, polls, "session_key"), batch_id)
-        finally:
-            bodies.unpersist()
+        polls = feeds.newest_complete_polls(history)
+        bodies = feeds.good_bodies(history.join(polls, feeds.POLL, "left_semi"))
+        board = board_from_winners(record_winners(bodies, SESSION, ["seq"]), SESSION)
+        board = board.join(polls, "session_key")
+        sink.write(with_empty_markers(board, polls, "session_key"), batch_id)
 
     stream = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)
     return start(stream.writeStream.foreachBatch(batch), folders.checkpoint, processing_time)
@@ -77,47 +71,6 @@ def refresh_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # --- incremental: per-driver state over all complete polls -----------------------------
 
-def driver_partials(bodies: DataFrame) -> DataFrame:
-    """Per (session, driver): the four mergeable winners of the given bodies' records.
-
-    Records are ordered by ``(poll_id, seq)``. ``pos`` and ``lap`` compare
-    greater for a later date / lap number and, on a tie, for the earlier
-    record; ``drv`` for the later record; ``first`` is the earliest position record.
-    """
-    def neg(c):
-        return (-F.col(c)).alias(f"_neg_{c}")
-
-    pos = feeds.feed_records(bodies, "position").where(F.col("driver_number").isNotNull()).select(
-        *DRIVER_KEY,
-        F.struct(F.col("date").isNotNull().alias("_has"), F.col("date").alias("_d"),
-                 neg("poll_id"), neg("seq"), "date", "position").alias("pos"),
-        F.struct("poll_id", "seq").alias("first"))
-    drv = feeds.feed_records(bodies, "drivers").where(F.col("driver_number").isNotNull()).select(
-        *DRIVER_KEY, F.struct("poll_id", "seq", *DRIVER_FIELDS).alias("drv"))
-    lap = feeds.feed_records(bodies, "laps").where(F.col("driver_number").isNotNull()).select(
-        *DRIVER_KEY,
-        F.struct(F.col("lap_number").isNotNull().alias("_has"), F.col("lap_number").alias("_n"),
-                 neg("poll_id"), neg("seq"), "lap_number", "lap_duration").alias("lap"))
-    tagged = pos.unionByName(drv, allowMissingColumns=True).unionByName(lap, allowMissingColumns=True)
-    return merge_partials(tagged)
-
-
-def merge_partials(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*DRIVER_KEY).agg(
-        F.max("pos").alias("pos"), F.min("first").alias("first"),
-        F.max("drv").alias("drv"), F.max("lap").alias("lap"))
-
-
-def board_from_state(state: DataFrame) -> DataFrame:
-    """Board rows from per-driver state: drivers with a position record, in board order."""
-    rows = state.where(F.col("pos").isNotNull()).select(
-        "session_key", "driver_number", F.col("pos.position").alias("position"), "first",
-        *[F.col(f"drv.{c}").alias(c) for c in DRIVER_FIELDS],
-        F.col("lap.lap_number").alias("lap_number"), F.col("lap.lap_duration").alias("last_lap"))
-    ordered = with_ordinal(rows, SESSION, [F.col("position").asc_nulls_last(), F.col("first")])
-    return ordered.select("session_key", "ordinal", *BOARD_FIELDS)
-
-
 def start_live_board_incremental(spark: SparkSession, source: str, folders: StreamFolders,
                                  processing_time: str | None = None,
                                  files_per_batch: int | None = 1) -> StreamingQuery:
@@ -129,19 +82,16 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
         landed.write(rows, batch_id)
         polls = rows.select(*feeds.POLL).distinct()
         history = _landed_rows(landed, batch_id).join(polls, feeds.POLL, "left_semi")
-        bodies = feeds.complete_good_bodies(feeds.good_bodies(history)).persist()
-        try:
-            partial = driver_partials(bodies)
-            previous = state.current(before=batch_id)
-            if previous is not None:
-                partial = merge_partials(partial.unionByName(
-                    previous.join(partial.select(*DRIVER_KEY), DRIVER_KEY, "left_semi")))
-            state.write(partial, batch_id)
-        finally:
-            bodies.unpersist()
+        bodies = feeds.complete_good_bodies(feeds.good_bodies(history))
+        partial = record_winners(bodies, SESSION, ["poll_id", "seq"])
+        previous = state.current(before=batch_id)
+        if previous is not None:
+            partial = merge_winners(partial.unionByName(
+                previous.join(partial.select(*DRIVER_KEY), DRIVER_KEY, "left_semi")), SESSION)
+        state.write(partial, batch_id)
         sessions = partial.select("session_key").distinct()
-        board = board_from_state(state.current(before=batch_id + 1).join(
-            sessions, "session_key", "left_semi"))
+        board = board_from_winners(state.current(before=batch_id + 1).join(
+            sessions, "session_key", "left_semi"), SESSION)
         sink.write(with_empty_markers(board, sessions, "session_key"), batch_id)
 
     stream = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.prefix import max_of_earlier
 from paddock.sources.tables import Tables
 
 
@@ -46,14 +47,12 @@ def capture_coverage(snapshots: DataFrame) -> DataFrame:
     """Per race: captures, rows, entries, time span, empty positions, repeats, late rows.
 
     A row is late when an earlier-arrived row (smaller ``snapshot_id``) of the
-    same race carries a later capture time. That is a running maximum in
-    arrival order, computed per race.
+    same race carries a later capture time: a running maximum in arrival
+    order, computed in chunks so that a densely captured race is not one task.
     """
-    arrival = (Window.partitionBy("race_id").orderBy("snapshot_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = snapshots.select(
-        "race_id", "race_entry_id", "captured_at", "position",
-        (F.col("captured_at") < F.max("captured_at").over(arrival)).alias("late"))
+    rows = snapshots.select("race_id", "snapshot_id", "race_entry_id", "captured_at", "position")
+    flagged = max_of_earlier(rows, "race_id", "snapshot_id", "captured_at", "_seen").withColumn(
+        "late", F.col("captured_at") < F.col("_seen"))
     return flagged.groupBy("race_id").agg(
         F.countDistinct("captured_at").alias("captures"),
         F.count(F.lit(1)).alias("timing_rows"),

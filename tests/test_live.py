@@ -49,3 +49,59 @@ def test_documents_round_trip(spark, sf001):
         assert doc["drivers"] == board.get(key, [])
         h = heads[key]
         assert doc["session"] == {"name": h.name, "circuit": h.circuit, "country": h.country, "year": h.year}
+
+
+def _payload_rows(records_by_feed, session=1, poll=1):
+    import json
+    from datetime import datetime
+    return [(session, poll, feed, 200, datetime(2026, 1, 1, 12, 0), json.dumps(body))
+            for feed, body in records_by_feed.items()]
+
+
+def test_tie_rules_and_first_appearance_order(spark):
+    # made-up feed payloads for the test; t1 < t2 as text
+    t1, t2 = "2026-01-01T12:00:01Z", "2026-01-01T12:00:02Z"
+    feeds_ = {
+        "position": [{"driver_number": 7, "date": t1, "position": 3},
+                     {"driver_number": 5, "date": t2, "position": 2},
+                     {"driver_number": 7, "date": t2, "position": 2},
+                     {"driver_number": 7, "date": t2, "position": 9},
+                     {"driver_number": 8, "date": t2, "position": 1},
+                     {"driver_number": 8, "date": t1, "position": 4}],
+        "drivers": [{"driver_number": 7, "team_name": "Old"}, {"driver_number": 7, "team_name": "New"},
+                    {"driver_number": 5, "team_name": "Blue"}, {"driver_number": 99, "team_name": "Ghost"}],
+        "laps": [{"driver_number": 7, "lap_number": 1, "lap_duration": 91.2},
+                 {"driver_number": 7, "lap_number": 2, "lap_duration": None},
+                 {"driver_number": 5, "lap_number": 3, "lap_duration": 90.1},
+                 {"driver_number": 5, "lap_number": 3, "lap_duration": 88.0},
+                 {"driver_number": 99, "lap_number": 1, "lap_duration": 95.0}],
+        "sessions": {"session_name": "Race", "circuit_short_name": "Ring", "country_name": "X", "year": 2026},
+    }
+    from paddock.streaming.common import PAYLOAD_SCHEMA
+    payloads = spark.createDataFrame(_payload_rows(feeds_), PAYLOAD_SCHEMA)
+    rows = live.live_board(payloads).orderBy("ordinal").collect()
+    got = [(r.ordinal, r.position, r.driver_number, r.team_name, r.lap_number, r.last_lap) for r in rows]
+    assert got == [(1, 1, 8, None, None, None), (2, 2, 7, "New", 2, None), (3, 2, 5, "Blue", 3, 90.1)]
+    doc = parse_docs(live.live_board_documents(payloads), "session_key")[1]
+    assert doc["session"] == {"name": "Race", "circuit": "Ring", "country": "X", "year": 2026}
+    assert doc["drivers"][1]["last_lap"] is None and "headshot_url" in doc["drivers"][1]
+
+
+def test_dates_compare_as_text_and_headers_take_first_object(spark):
+    from paddock.streaming.common import PAYLOAD_SCHEMA
+    # made-up payloads: ':01Z' sorts after ':01.5Z' as text
+    base = {"drivers": [], "laps": []}
+    one = dict(base, position=[{"driver_number": 1, "date": "2026-01-01T12:00:01.5Z", "position": 4},
+                               {"driver_number": 1, "date": "2026-01-01T12:00:01Z", "position": 6}],
+               sessions=[{"session_name": "A"}, {"session_name": "B"}])
+    two = dict(base, position=[], sessions=7)
+    three = dict(base, position=[{"driver_number": 2, "date": None, "position": 1}], sessions=[])
+    rows = (_payload_rows(one, 1) + _payload_rows(two, 2) + _payload_rows(three, 3))
+    payloads = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
+    board = {r.session_key: r for r in live.live_board(payloads).collect()}
+    assert board[1].position == 6 and 2 not in board and board[3].position == 1
+    heads = {r.session_key: (r.name, r.year) for r in live.session_headers(payloads).collect()}
+    assert heads == {1: ("A", None), 2: (None, None), 3: (None, None)}
+    docs = parse_docs(live.live_board_documents(payloads), "session_key")
+    assert docs[2] == {"session": {"name": None, "circuit": None, "country": None, "year": None},
+                       "drivers": []}

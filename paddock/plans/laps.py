@@ -26,6 +26,28 @@ def lap_chart(laps: DataFrame) -> DataFrame:
         (F.col("cumulative_ms") - F.min("cumulative_ms").over(at_lap)).alias("gap_to_leader_ms"))
 
 
+def lap_gaps(laps: DataFrame) -> DataFrame:
+    """Gap to the leader and interval to the car one place ahead after every lap.
+
+    Built on the lap chart: the car ahead is the previous row in running-time
+    order among the entries that completed that lap; the leader's interval is NULL.
+    """
+    chart = lap_chart(laps)
+    ahead = Window.partitionBy("race_id", "lap_number").orderBy("position", "race_entry_id")
+    return chart.select(
+        "race_id", "race_entry_id", "lap_number", "position", "cumulative_ms", "gap_to_leader_ms",
+        (F.col("cumulative_ms") - F.lag("cumulative_ms").over(ahead)).alias("interval_ahead_ms"))
+
+
+def laps_led(laps: DataFrame) -> DataFrame:
+    """Laps each entry completed in the lead (position 1 on the lap chart), per race."""
+    chart = lap_chart(laps)
+    return chart.groupBy("race_id", "race_entry_id").agg(
+        F.count(F.when(F.col("position") == 1, 1)).alias("laps_led"),
+        F.count(F.lit(1)).alias("laps"),
+        F.min(F.when(F.col("position") == 1, F.col("lap_number"))).alias("first_lap_led"))
+
+
 def fastest_lap_per_race(laps: DataFrame) -> DataFrame:
     """Fastest lap of every race; ties to the earlier lap, then the smaller entry id."""
     best = laps.groupBy("race_id").agg(
@@ -69,6 +91,14 @@ def run_lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_chart(Tables(spark, data_dir).laps)
 
 
+def run_lap_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lap_gaps(Tables(spark, data_dir).laps)
+
+
+def run_laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
+    return laps_led(Tables(spark, data_dir).laps)
+
+
 def run_fastest_lap_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest_lap_per_race(Tables(spark, data_dir).laps)
 
@@ -103,6 +133,30 @@ SELECT x.race_id, x.race_entry_id, x.lap_number, x.cumulative_ms,
 FROM c x
 """
 
+_CHART_WINDOWED = """
+WITH c AS (SELECT race_id, race_entry_id, lap_number,
+                  sum(CAST(lap_time_ms AS BIGINT)) OVER (PARTITION BY race_id, race_entry_id ORDER BY lap_number
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_ms
+           FROM lap_times),
+chart AS (SELECT *, CAST(rank() OVER (PARTITION BY race_id, lap_number ORDER BY cumulative_ms, race_entry_id)
+                      AS INTEGER) AS position,
+                 cumulative_ms - min(cumulative_ms) OVER (PARTITION BY race_id, lap_number) AS gap_to_leader_ms
+          FROM c)"""
+
+LAP_GAPS_SQL = _CHART_WINDOWED + """
+SELECT a.race_id, a.race_entry_id, a.lap_number, a.position, a.cumulative_ms, a.gap_to_leader_ms,
+       a.cumulative_ms - (SELECT b.cumulative_ms FROM chart b WHERE b.race_id = a.race_id
+                          AND b.lap_number = a.lap_number AND (b.position, b.race_entry_id) < (a.position, a.race_entry_id)
+                          ORDER BY b.position DESC, b.race_entry_id DESC LIMIT 1) AS interval_ahead_ms
+FROM chart a
+"""
+
+LAPS_LED_SQL = _CHART_WINDOWED + """
+SELECT race_id, race_entry_id, count(*) FILTER (WHERE position = 1) AS laps_led, count(*) AS laps,
+       min(lap_number) FILTER (WHERE position = 1) AS first_lap_led
+FROM chart GROUP BY 1, 2
+"""
+
 FASTEST_LAP_PER_RACE_SQL = """
 SELECT race_id, lap_time_ms, race_entry_id, lap_number FROM (
   SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY lap_time_ms, lap_number, race_entry_id) AS rn

@@ -47,7 +47,7 @@ def start_live_board_refresh(spark: SparkSession, source: str, folders: StreamFo
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
-        touched = rows.select("session_key").distinct()
+        touched = landed.written(batch_id).select("session_key").distinct()
         history = _landed_rows(landed, batch_id).join(touched, "session_key", "left_semi")
         shown = sink.current(before=batch_id)
         if shown is not None:
@@ -80,19 +80,20 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
-        polls = rows.select(*feeds.POLL).distinct()
+        polls = landed.written(batch_id).select(*feeds.POLL).distinct()
         history = _landed_rows(landed, batch_id).join(polls, feeds.POLL, "left_semi")
         bodies = feeds.complete_good_bodies(feeds.good_bodies(history))
         partial = record_winners(bodies, SESSION, ["poll_id", "seq"])
         previous = state.current(before=batch_id)
         if previous is not None:
+            sessions = partial.select("session_key").distinct()
             partial = merge_winners(partial.unionByName(
-                previous.join(partial.select(*DRIVER_KEY), DRIVER_KEY, "left_semi")), SESSION)
+                previous.join(sessions, "session_key", "left_semi")), SESSION)
         state.write(partial, batch_id)
-        sessions = partial.select("session_key").distinct()
-        board = board_from_winners(state.current(before=batch_id + 1).join(
-            sessions, "session_key", "left_semi"), SESSION)
-        sink.write(with_empty_markers(board, sessions, "session_key"), batch_id)
+        current = state.written(batch_id)
+        board = board_from_winners(current, SESSION)
+        sink.write(with_empty_markers(board, current.select("session_key").distinct(),
+                                      "session_key"), batch_id)
 
     stream = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)
     return start(stream.writeStream.foreachBatch(batch), folders.checkpoint, processing_time)
@@ -116,15 +117,20 @@ def start_feed_records_stream(spark: SparkSession, source: str, folders: StreamF
     quarantine = VersionedTable(spark, folders.table("quarantine"), [])
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        parsed = feeds.with_document(rows)
-        quarantine.write(parsed.where(~F.col("good")).drop("doc", "good"), batch_id)
-        first = (parsed.where("good").groupBy(*RECORD_KEY)
-                 .agg(F.min_by("doc", "landed_at").alias("doc")))
-        done = seen.versions(before=batch_id)
-        if done is not None:
-            first = first.join(done.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        seen.write(first.select(*RECORD_KEY), batch_id)
-        records.write(feeds.all_records(first), batch_id)
+        parsed = feeds.with_document(rows).persist()
+        try:
+            quarantine.write(parsed.where(~F.col("good")).drop("doc", "good"), batch_id)
+            first = (parsed.where("good").groupBy(*RECORD_KEY)
+                     .agg(F.min_by("doc", "landed_at").alias("doc")))
+            done = seen.versions(before=batch_id)
+            if done is not None:
+                first = first.join(done.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+            first = first.persist()
+            seen.write(first.select(*RECORD_KEY), batch_id)
+            records.write(feeds.all_records(first), batch_id)
+            first.unpersist()
+        finally:
+            parsed.unpersist()
 
     stream = file_stream(spark, source, PAYLOAD_SCHEMA, files_per_batch)
     return start(stream.writeStream.foreachBatch(batch), folders.checkpoint, processing_time)

@@ -40,17 +40,19 @@ def start_snapshot_board_stream(spark: SparkSession, source: str, folders: Strea
     sink = VersionedTable(spark, folders.table("board"), ["race_id"])
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        fresh = rows_at_latest(rows, ["race_id"], "captured_at")
-        previous = state.current(before=batch_id)
-        if previous is not None:
-            touched = previous.join(fresh.select("race_id").distinct(), "race_id", "left_semi")
-            fresh = rows_at_latest(touched.unionByName(fresh), ["race_id"], "captured_at")
-        state.write(fresh, batch_id)
-        latest = state.current(before=batch_id + 1).join(
-            rows.select("race_id").distinct(), "race_id", "left_semi")
-        board = decorate_board(latest, entries, drivers, constructors)
-        sink.write(with_empty_markers(board, rows.select("race_id").distinct(), "race_id"),
-                   batch_id)
+        rows = rows.persist()
+        try:
+            touched = rows.select("race_id").distinct()
+            fresh = rows_at_latest(rows, ["race_id"], "captured_at")
+            previous = state.current(before=batch_id)
+            if previous is not None:
+                kept = previous.join(touched, "race_id", "left_semi")
+                fresh = rows_at_latest(kept.unionByName(fresh), ["race_id"], "captured_at")
+            state.write(fresh, batch_id)
+            board = decorate_board(state.written(batch_id), entries, drivers, constructors)
+            sink.write(with_empty_markers(board, touched, "race_id"), batch_id)
+        finally:
+            rows.unpersist()
 
     stream = file_stream(spark, source, STORED_SCHEMAS["timing_snapshots"], files_per_batch)
     return start(stream.writeStream.foreachBatch(batch), folders.checkpoint, processing_time)

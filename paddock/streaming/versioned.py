@@ -30,6 +30,10 @@ class VersionedTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
+    def written(self, batch_id: int) -> DataFrame:
+        """The rows one batch wrote (read back from its own folder)."""
+        return self.spark.read.parquet(f"{self.path}/{BATCH}={batch_id}")
+
     def versions(self, before: int | None = None) -> DataFrame | None:
         """All written rows with their ``batch`` column (optionally only older batches)."""
         try:

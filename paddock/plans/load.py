@@ -26,6 +26,7 @@ from paddock.functions.columns import (
     constructor_code, final_capture_time, full_name, integer_is_bad, lap_time_is_bad,
     lap_time_ms, leader_gap, race_start, status_code, strict_integer, time_of_day_is_bad,
 )
+from paddock.operators.filters import DEFAULTS, conform
 from paddock.operators.keys import assign_ids, id_floor, insert_if_absent
 from paddock.plans import quality
 from paddock.schemas import (
@@ -104,16 +105,17 @@ def snapshot_candidates(x: Extracts, entries: DataFrame) -> DataFrame:
     ent = entries.select(F.col("race_id").alias("raceId"), F.col("driver_id").alias("driverId"),
                          "race_entry_id")
     r = x.results.join(ent, ["raceId", "driverId"]).join(start, "raceId").join(st, "statusId", "left")
-    return r.select(
-        "resultId",
-        F.col("raceId").alias("race_id"), "race_entry_id", F.col("driverId").alias("driver_id"),
+    rows = r.select(
+        "resultId", F.col("driverId").alias("driver_id"),
+        F.col("raceId").alias("race_id"), "race_entry_id",
         final_capture_time("_start").alias("captured_at"), F.col("laps").alias("lap"),
         F.col("positionOrder").alias("position"),
         leader_gap("positionOrder").alias("gap_to_leader_ms"),
-        F.lit(None).cast("int").alias("interval_ahead_ms"),
-        F.lit(None).cast("int").alias("last_lap_ms"),
-        lap_time_ms("fastestLapTime").alias("best_lap_ms"),
-        F.lit(0).alias("pit_stops"), status_code("_text").alias("status"))
+        lap_time_ms("fastestLapTime").alias("best_lap_ms"), status_code("_text").alias("status"))
+    # interval, last lap and row id are omitted (NULL); pit_stops takes its default of 0
+    shaped = conform(rows, STORED_SCHEMAS["timing_snapshots"], DEFAULTS["timing_snapshots"],
+                     keep=["resultId", "driver_id"])
+    return shaped.drop("snapshot_id")
 
 
 def load_snapshots(x: Extracts, entries: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -134,11 +136,12 @@ def load_lap_times(x: Extracts, entries: DataFrame, laps: DataFrame) -> DataFram
     ent = entries.select(F.col("race_id").alias("raceId"), F.col("driver_id").alias("driverId"),
                          "race_entry_id")
     r = x.results.where(F.col("fastestLap").isNotNull() & F.col("fastestLapTime").isNotNull())
-    cand = r.join(ent, ["raceId", "driverId"]).select(
-        "resultId", F.col("raceId").alias("race_id"), "race_entry_id",
-        F.col("driverId").alias("driver_id"), F.col("fastestLap").alias("lap_number"),
-        lap_time_ms("fastestLapTime").alias("lap_time_ms"),
-        *[F.lit(None).cast("int").alias(f"sector{i}_ms") for i in (1, 2, 3)])
+    picked = r.join(ent, ["raceId", "driverId"]).select(
+        "resultId", F.col("driverId").alias("driver_id"), F.col("raceId").alias("race_id"),
+        "race_entry_id", F.col("fastestLap").alias("lap_number"),
+        lap_time_ms("fastestLapTime").alias("lap_time_ms"))
+    cand = conform(picked, STORED_SCHEMAS["lap_times"], keep=["resultId", "driver_id"]).drop(
+        "lap_time_id")
     new = insert_if_absent(cand, laps, ["race_id", "race_entry_id", "lap_number"],
                            [F.col("resultId")]).drop("resultId")
     return assign_ids(new, "lap_time_id", id_floor(laps, "lap_time_id"))
@@ -267,23 +270,30 @@ def _entries_after_load(spark: SparkSession, data_dir: str, x: Extracts) -> Data
     return all_entries(t.entries, load_race_entries(x, t.entries))
 
 
+SNAPSHOT_OUTPUT = ["race_id", "race_entry_id", "driver_id", "captured_at", "lap", "position",
+                   "gap_to_leader_ms", "interval_ahead_ms", "last_lap_ms", "best_lap_ms",
+                   "pit_stops", "status", "snapshot_id"]
+LAP_OUTPUT = ["race_id", "race_entry_id", "driver_id", "lap_number", "lap_time_ms", "sector1_ms",
+              "sector2_ms", "sector3_ms", "lap_time_id"]
+
+
 def run_load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _extracts(spark, data_dir)
     rows = load_snapshots(x, _entries_after_load(spark, data_dir, x), Tables(spark, data_dir).snapshots)
-    return _written(spark, rows, "timing_snapshots")
+    return _written(spark, rows.select(*SNAPSHOT_OUTPUT), "timing_snapshots")
 
 
 def run_reload_snapshots_once(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _extracts(spark, data_dir)
     rows = reload_snapshots_once(x, _entries_after_load(spark, data_dir, x),
                                  Tables(spark, data_dir).snapshots)
-    return _written(spark, rows, "timing_snapshots")
+    return _written(spark, rows.select(*SNAPSHOT_OUTPUT), "timing_snapshots")
 
 
 def run_load_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _extracts(spark, data_dir)
     rows = load_lap_times(x, _entries_after_load(spark, data_dir, x), Tables(spark, data_dir).laps)
-    return _written(spark, rows, "lap_times")
+    return _written(spark, rows.select(*LAP_OUTPUT), "lap_times")
 
 
 def run_load_all_races(spark: SparkSession, data_dir: str) -> DataFrame:

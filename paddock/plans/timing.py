@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock import settings
 from paddock.functions.columns import full_name, race_start
+from paddock.operators.filters import RaceSelection, race_filter
 from paddock.operators.latest import rows_at_latest, with_ordinal
 from paddock.sources.documents import iso_timestamp_text, ordered_array, to_document, write_documents
 from paddock.sources.tables import Tables
@@ -59,9 +60,14 @@ def decorate_board(rows: DataFrame, entries: DataFrame, drivers: DataFrame,
 
 
 def timing_board(snapshots: DataFrame, entries: DataFrame, drivers: DataFrame,
-                 constructors: DataFrame) -> DataFrame:
-    """Leaderboard of every race at its latest capture, in board order."""
-    return decorate_board(latest_snapshot_rows(snapshots), entries, drivers, constructors)
+                 constructors: DataFrame, races: RaceSelection = None) -> DataFrame:
+    """Leaderboard of every race (or of the selected races) at its latest capture.
+
+    The race selection is applied to the timing rows before anything else, so
+    it reaches the Parquet scan as a pushed filter.
+    """
+    rows = latest_snapshot_rows(race_filter(snapshots, races))
+    return decorate_board(rows, entries, drivers, constructors)
 
 
 def board_as_of(snapshots: DataFrame, races: DataFrame, entries: DataFrame, drivers: DataFrame,

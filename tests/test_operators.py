@@ -32,3 +32,47 @@ def test_insert_if_absent_keeps_first_and_skips_existing(spark):
     target = spark.createDataFrame([(2,)], "k int")
     got = insert_if_absent(incoming, target, ["k"], [F.col("o")])
     assert sorted((r.k, r.v) for r in got.collect()) == [(1, "a"), (3, None)]
+
+
+def test_race_filter_reaches_the_scan(spark, sf001):
+    from paddock.operators.filters import race_filter
+    from paddock.plans import timing
+    from paddock.sources.tables import Tables
+    t = Tables(spark, sf001)
+    board = timing.timing_board(t.snapshots, t.entries, t.drivers, t.constructors, races=[3, 5])
+    assert {r.race_id for r in board.select("race_id").distinct().collect()} <= {3, 5}
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        race_filter(t.snapshots, [3, 5]).explain("formatted")
+    assert "PushedFilters: [IsNotNull(race_id), In(race_id" in out.getvalue()
+    ids = spark.createDataFrame([(3,)], "race_id long")
+    assert race_filter(t.snapshots, ids).select("race_id").distinct().count() <= 1
+
+
+def test_conform_fills_defaults_but_keeps_explicit_nulls(spark):
+    from paddock.operators.filters import DEFAULTS, conform
+    from paddock.schemas import STORED_SCHEMAS
+    schema = STORED_SCHEMAS["timing_snapshots"]
+    omitted = spark.createDataFrame([(1, 2)], "race_id long, race_entry_id long")
+    row = conform(omitted, schema, DEFAULTS["timing_snapshots"]).first()
+    assert row.pit_stops == 0 and row.lap is None and row.status is None
+    explicit = spark.createDataFrame([(1, None)], "race_id long, pit_stops int")
+    assert conform(explicit, schema, DEFAULTS["timing_snapshots"]).first().pit_stops is None
+
+
+def test_csv_extract_reads_nulls_quotes_and_fails_fast(spark, tmp_path):
+    from paddock.sources.extracts import read_csv_extract
+    # made-up extract rows for the test: a quoted comma, unicode, \N nulls, negative coordinates
+    good = tmp_path / "circuits.csv"
+    good.write_text('circuitId,circuitRef,name,location,country,lat,lng,alt,url\n'
+                    '1,ring,"Ring, North",Zürich,\\N,-33.5,151.25,\\N,http://x\n', encoding="utf-8")
+    row = read_csv_extract(spark, str(good), "circuits").first()
+    assert row.name == "Ring, North" and row.location == "Zürich" and row.country is None
+    assert float(row.lat) == -33.5
+    bad = tmp_path / "status.csv"
+    bad.write_text("statusId,status\nx,Finished\n", encoding="utf-8")
+    import pytest
+    with pytest.raises(Exception):
+        read_csv_extract(spark, str(bad), "status").collect()

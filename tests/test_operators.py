@@ -46,7 +46,7 @@ def test_race_filter_reaches_the_scan(spark, sf001):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         race_filter(t.snapshots, [3, 5]).explain("formatted")
-    assert "PushedFilters: [IsNotNull(race_id), In(race_id" in out.getvalue()
+    assert "PushedFilters: [In(race_id, [3,5])]" in out.getvalue()
     ids = spark.createDataFrame([(3,)], "race_id long")
     assert race_filter(t.snapshots, ids).select("race_id").distinct().count() <= 1
 

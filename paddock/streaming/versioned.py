@@ -36,6 +36,8 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> DataFrame | None:
         """All written rows with their ``batch`` column (optionally only older batches)."""
+        if before is not None and before <= 0:
+            return None
         try:
             df = self.spark.read.option("basePath", self.path).parquet(self.path)
         except AnalysisException:

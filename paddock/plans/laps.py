@@ -48,6 +48,19 @@ def laps_led(laps: DataFrame) -> DataFrame:
         F.min(F.when(F.col("position") == 1, F.col("lap_number"))).alias("first_lap_led"))
 
 
+def lap_position_changes(laps: DataFrame) -> DataFrame:
+    """Places each entry gained or lost on every lap, from the lap chart.
+
+    ``previous_position`` is the entry's position at its previous recorded lap;
+    the first recorded lap has none.
+    """
+    chart = lap_chart(laps)
+    prev = F.lag("position").over(Window.partitionBy("race_id", "race_entry_id").orderBy("lap_number"))
+    return chart.select("race_id", "race_entry_id", "lap_number", "position",
+                        prev.alias("previous_position")).withColumn(
+        "places_gained", F.col("previous_position") - F.col("position"))
+
+
 def fastest_lap_per_race(laps: DataFrame) -> DataFrame:
     """Fastest lap of every race; ties to the earlier lap, then the smaller entry id."""
     best = laps.groupBy("race_id").agg(
@@ -99,6 +112,10 @@ def run_laps_led(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps_led(Tables(spark, data_dir).laps)
 
 
+def run_lap_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lap_position_changes(Tables(spark, data_dir).laps)
+
+
 def run_fastest_lap_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest_lap_per_race(Tables(spark, data_dir).laps)
 
@@ -157,6 +174,14 @@ SELECT race_id, race_entry_id, count(*) FILTER (WHERE position = 1) AS laps_led,
 FROM chart GROUP BY 1, 2
 """
 
+LAP_POSITION_CHANGES_SQL = _CHART_WINDOWED + """
+SELECT *, previous_position - position AS places_gained FROM (
+  SELECT a.race_id, a.race_entry_id, a.lap_number, a.position,
+         (SELECT b.position FROM chart b WHERE b.race_id = a.race_id AND b.race_entry_id = a.race_entry_id
+            AND b.lap_number < a.lap_number ORDER BY b.lap_number DESC LIMIT 1) AS previous_position
+  FROM chart a)
+"""
+
 FASTEST_LAP_PER_RACE_SQL = """
 SELECT race_id, lap_time_ms, race_entry_id, lap_number FROM (
   SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY lap_time_ms, lap_number, race_entry_id) AS rn

@@ -8,6 +8,7 @@ CASES = [
     (laps, "run_fastest_lap_per_race", "FASTEST_LAP_PER_RACE_SQL"),
     (laps, "run_lap_gaps", "LAP_GAPS_SQL"),
     (laps, "run_laps_led", "LAPS_LED_SQL"),
+    (laps, "run_lap_position_changes", "LAP_POSITION_CHANGES_SQL"),
     (laps, "run_personal_best_laps", "PERSONAL_BEST_LAPS_SQL"),
     (laps, "run_theoretical_best_laps", "THEORETICAL_BEST_LAPS_SQL"),
     (laps, "run_lap_time_consistency", "LAP_TIME_CONSISTENCY_SQL"),

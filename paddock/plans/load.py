@@ -183,8 +183,7 @@ def validate(tables: dict[str, DataFrame]) -> DataFrame:
     width = quality.width_violations(tables["constructors"].where(F.col("code").isNotNull()),
                                      "constructors", "constructor_id", F.col("code"), CODE_WIDTH)
     return reduce(DataFrame.unionByName, [
-        quality.not_null_violations(tables, NOT_NULL),
-        quality.range_violations(tables, RANGES),
+        quality.row_rule_violations(tables, NOT_NULL, RANGES),
         quality.unique_violations(tables, UNIQUE),
         quality.orphan_violations(tables, tables, FOREIGN_KEYS),
         width,
@@ -222,7 +221,11 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
     ok = violations.isEmpty()
     if ok:
         for name in LOAD_ORDER:
-            staged[name].write.mode("append").parquet(f"{store_dir}/{name}")
+            rows = staged[name]
+            if "race_id" in rows.columns:
+                # race-sorted files let Parquet min/max statistics skip other races
+                rows = rows.sortWithinPartitions("race_id")
+            rows.write.mode("append").parquet(f"{store_dir}/{name}")
     return LoadOutcome(violations, ok)
 
 

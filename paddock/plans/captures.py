@@ -80,7 +80,7 @@ def run_capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_coverage(Tables(spark, data_dir).snapshots)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 
 PIT_STOP_SUMMARY_SQL = """
 SELECT race_id, race_entry_id, max(pit_stops) AS pit_stops, count(*) AS captures, max(lap) AS last_lap

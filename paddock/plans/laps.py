@@ -132,7 +132,7 @@ def run_lap_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_time_consistency(Tables(spark, data_dir).laps)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 
 LAP_CHART_SQL = """
 WITH c AS (SELECT race_id, race_entry_id, lap_number,

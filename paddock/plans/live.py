@@ -300,7 +300,7 @@ def run_session_best_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_best_laps(_payloads(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 # Written independently of the Spark plans above: DuckDB's JSON functions, window
 # functions instead of struct maxima.
 

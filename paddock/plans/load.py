@@ -312,7 +312,7 @@ def run_extract_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_bad_values(_extracts(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 
 LOAD_SEASONS_SQL = "SELECT DISTINCT year FROM csv_races WHERE year IS NOT NULL"
 

@@ -120,7 +120,7 @@ def run_delete_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_pruned(spark, flagged, settings.work_dir(spark, "delete_races"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 
 DUPLICATE_SNAPSHOTS_SQL = """
 SELECT min(snapshot_id) AS first_snapshot_id, race_id, race_entry_id, captured_at, lap, position,

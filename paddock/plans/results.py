@@ -262,7 +262,7 @@ def run_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_time_quantiles(t.laps, t.races)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 
 _R = "(SELECT DISTINCT * FROM csv_results)"
 _RS = f"(SELECT r.*, c.year AS season_year, c.round FROM {_R} r JOIN csv_races c ON c.raceId = r.raceId)"

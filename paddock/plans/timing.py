@@ -135,7 +135,7 @@ def run_timing_board_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 
 LATEST_CAPTURE_TIME_SQL = """
 SELECT race_id, max(captured_at) AS captured_at FROM timing_snapshots GROUP BY race_id

@@ -32,7 +32,9 @@ from paddock.plans import quality
 from paddock.schemas import (
     CODE_WIDTH, FOREIGN_KEYS, LOAD_ORDER, NOT_NULL, RANGES, STORED_SCHEMAS, UNIQUE,
 )
-from paddock.sources.extracts import Extracts, read_parquet_extracts
+from paddock.sources.extracts import (
+    Extracts, materialise_extracts, read_csv_extracts, read_parquet_extracts,
+)
 from paddock.sources.tables import Tables
 
 SNAPSHOT_COLUMNS = [f.name for f in STORED_SCHEMAS["timing_snapshots"].fields]
@@ -229,6 +231,15 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
     return LoadOutcome(violations, ok)
 
 
+def load_all_from_csv(spark: SparkSession, csv_paths: dict[str, str],
+                      existing: dict[str, DataFrame], store_dir: str) -> LoadOutcome:
+    """Load CSV extracts: every column is materialised first, so a bad value anywhere in
+    any file fails the job before a table is touched; then ``load_all``."""
+    staged = f"{store_dir}/_staging/extracts-{settings.work_dir(spark, 'x').rsplit('-', 1)[-1]}"
+    x = materialise_extracts(spark, read_csv_extracts(spark, csv_paths), staged)
+    return load_all(spark, x, existing, store_dir)
+
+
 # --- jobs over a data folder ----------------------------------------------------------
 
 def _extracts(spark: SparkSession, data_dir: str) -> Extracts:

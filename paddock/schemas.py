@@ -49,6 +49,13 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
     "status": _struct(("statusId", _L), ("status", _S)),
 }
 
+# Bundled layouts that no load reads, declared so that they can be read and checked too.
+EXTRA_EXTRACT_SCHEMAS: dict[str, T.StructType] = {
+    "sprint_results": T.StructType([f for f in EXTRACT_SCHEMAS["results"].fields
+                                    if f.name not in ("rank", "fastestLapSpeed")]),
+    "seasons": _struct(("year", _I), ("url", _S)),
+}
+
 # --- stored tables ----------------------------------------------------------------
 
 STORED_SCHEMAS: dict[str, T.StructType] = {

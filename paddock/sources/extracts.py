@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.schemas import EXTRACT_SCHEMAS
+from paddock.schemas import EXTRA_EXTRACT_SCHEMAS, EXTRACT_SCHEMAS
 from paddock.sources.tables import table_path
 
+LAYOUTS = {**EXTRACT_SCHEMAS, **EXTRA_EXTRACT_SCHEMAS}
+
 CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "escape": '"', "mode": "FAILFAST",
                "encoding": "UTF-8"}
 
@@ -32,7 +34,8 @@ class Extracts:
 
 
 def read_csv_extract(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    return spark.read.schema(EXTRACT_SCHEMAS[layout]).options(**CSV_OPTIONS).csv(path)
+    """One CSV extract in a declared layout (the six load inputs, sprint_results, seasons)."""
+    return spark.read.schema(LAYOUTS[layout]).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_extracts(spark: SparkSession, paths: dict[str, str]) -> Extracts:
@@ -40,6 +43,18 @@ def read_csv_extracts(spark: SparkSession, paths: dict[str, str]) -> Extracts:
     return Extracts(**{k: read_csv_extract(spark, paths[k], k) for k in EXTRACT_SCHEMAS})
 
 
+def materialise_extracts(spark: SparkSession, extracts: Extracts, folder: str) -> Extracts:
+    """Write every column of every extract to Parquet and read it back.
+
+    A CSV value that does not fit its declared type fails here, even in a
+    column or row that no later step reads, so a bad file is rejected whole
+    before anything is loaded.
+    """
+    for name in EXTRACT_SCHEMAS:
+        getattr(extracts, name).write.parquet(f"{folder}/{name}")
+    return Extracts(**{n: spark.read.parquet(f"{folder}/{n}") for n in EXTRACT_SCHEMAS})
+
+
 def read_parquet_extracts(spark: SparkSession, data_dir: str) -> Extracts:
     """Typed Parquet extracts ``csv_<layout>.parquet`` of a data folder, schemas enforced."""
     return Extracts(**{

@@ -164,3 +164,26 @@ def _tiny_extracts(spark, lap="1:30.5"):
         res)
     status = spark.createDataFrame([(1, "Finished"), (2, "+1 Lap")], s["status"])
     return Extracts(races, drivers, constructors, circuits, results, status)
+
+
+def test_csv_load_end_to_end_answers_the_board(spark, tmp_path):
+    from paddock.plans import timing
+    x = _tiny_extracts(spark)
+    paths = {}
+    for name in ("races", "drivers", "constructors", "circuits", "results", "status"):
+        out = str(tmp_path / "csv" / name)
+        df = getattr(x, name)
+        df.coalesce(1).write.options(header="true", nullValue="\\N", escape='"').csv(out)
+        paths[name] = out
+    empty = {n: spark.createDataFrame([], load.STORED_SCHEMAS[n])
+             for n in ("race_entries", "timing_snapshots", "lap_times")}
+    store = str(tmp_path / "store")
+    outcome = load.load_all_from_csv(spark, paths, empty, store)
+    assert outcome.written
+    snaps = spark.read.parquet(f"{store}/timing_snapshots")
+    entries = spark.read.parquet(f"{store}/race_entries")
+    board = timing.timing_board(snaps, entries, x.drivers, x.constructors).orderBy("race_id", "ordinal")
+    got = [(r.race_id, r.ordinal, r.position, r.driver_name, r.gap_to_leader_ms, r.best_lap_ms, r.status)
+           for r in board.collect()]
+    assert got == [(1, 1, 1, "Ada Quill", 0, 90005, "FINISHED"), (1, 2, 2, None, None, None, "+1_LAP"),
+                   (2, 1, 1, "Cy Moss", 0, 91013, "FINISHED")]

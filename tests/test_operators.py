@@ -76,3 +76,32 @@ def test_csv_extract_reads_nulls_quotes_and_fails_fast(spark, tmp_path):
     import pytest
     with pytest.raises(Exception):
         read_csv_extract(spark, str(bad), "status").collect()
+
+
+def test_bad_value_in_an_unused_column_rejects_the_extracts(spark, tmp_path):
+    import pytest
+
+    from paddock.sources.extracts import materialise_extracts, read_csv_extracts
+    # made-up extract files for the test; the drivers file has junk in an unused date column
+    files = {
+        "races": "raceId,year,round,circuitId,name,date,time,url,fp1_date,fp1_time,fp2_date,fp2_time,"
+                 "fp3_date,fp3_time,quali_date,quali_time,sprint_date,sprint_time\n"
+                 "1,2020,1,1,A,2020-03-01,\\N,\\N,\\N,\\N,\\N,\\N,\\N,\\N,\\N,\\N,\\N,\\N\n",
+        "drivers": "driverId,driverRef,number,code,forename,surname,dob,nationality,url\n"
+                   "7,ada,\\N,ADA,Ada,Quill,not-a-date,X,u\n",
+        "constructors": "constructorId,constructorRef,name,nationality,url\n1,t,T,X,u\n",
+        "circuits": "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n1,c,C,L,K,1.5,2.5,\\N,u\n",
+        "results": "resultId,raceId,driverId,constructorId,number,grid,position,positionText,positionOrder,"
+                   "points,laps,time,milliseconds,fastestLap,rank,fastestLapTime,fastestLapSpeed,statusId\n"
+                   "1,1,7,1,7,1,1,1,1,25,50,\\N,\\N,\\N,\\N,\\N,\\N,1\n",
+        "status": "statusId,status\n1,Finished\n",
+    }
+    paths = {}
+    for name, text in files.items():
+        path = tmp_path / f"{name}.csv"
+        path.write_text(text, encoding="utf-8")
+        paths[name] = str(path)
+    x = read_csv_extracts(spark, paths)
+    assert x.results.select("driverId").count() == 1  # a pruned read does not notice the junk
+    with pytest.raises(Exception):
+        materialise_extracts(spark, x, str(tmp_path / "staged"))

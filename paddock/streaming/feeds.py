@@ -33,6 +33,12 @@ SESSION = ["session_key"]
 DRIVER_KEY = ["session_key", "driver_number"]
 
 
+def _landed_table(spark: SparkSession, folders: StreamFolders) -> VersionedTable:
+    """Everything landed so far, laid out by session so a batch reads only its sessions."""
+    return VersionedTable(spark, folders.table("landed"), [], schema=PAYLOAD_SCHEMA,
+                          partition_by=["session_key"])
+
+
 def _landed_rows(landed: VersionedTable, upto: int) -> DataFrame:
     return landed.versions(before=upto + 1).drop("batch")
 
@@ -42,7 +48,7 @@ def _landed_rows(landed: VersionedTable, upto: int) -> DataFrame:
 def start_live_board_refresh(spark: SparkSession, source: str, folders: StreamFolders,
                              processing_time: str | None = "5 seconds",
                              files_per_batch: int | None = 1) -> StreamingQuery:
-    landed = VersionedTable(spark, folders.table("landed"), [])
+    landed = _landed_table(spark, folders)
     sink = VersionedTable(spark, folders.table("board"), SESSION)
 
     def batch(rows: DataFrame, batch_id: int) -> None:
@@ -74,7 +80,7 @@ def refresh_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 def start_live_board_incremental(spark: SparkSession, source: str, folders: StreamFolders,
                                  processing_time: str | None = None,
                                  files_per_batch: int | None = 1) -> StreamingQuery:
-    landed = VersionedTable(spark, folders.table("landed"), [])
+    landed = _landed_table(spark, folders)
     state = VersionedTable(spark, folders.table("driver_state"), DRIVER_KEY)
     sink = VersionedTable(spark, folders.table("board"), SESSION)
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.operators.latest import rows_at_latest
 
@@ -22,24 +23,49 @@ BATCH = "batch"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    """A batch-versioned Parquet table.
+
+    ``partition_by`` lays each batch out by those columns as well, so that a
+    reader joining on them (a semi-join to the keys a batch touched) lists and
+    reads only the matching folders (dynamic partition pruning). A table with
+    partition columns needs its ``schema`` so that they keep their types.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 schema: T.StructType | None = None, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
+        self.partition_by = list(partition_by)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        w = df.write.mode("overwrite")
+        if self.partition_by:
+            w = w.partitionBy(*self.partition_by)
+        w.parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def _reader(self):
+        r = self.spark.read.option("basePath", self.path)
+        if self.schema is not None:
+            r = r.schema(T.StructType([*self.schema.fields,
+                                       T.StructField(BATCH, T.IntegerType())]))
+        return r
 
     def written(self, batch_id: int) -> DataFrame:
-        """The rows one batch wrote (read back from its own folder)."""
-        return self.spark.read.parquet(f"{self.path}/{BATCH}={batch_id}")
+        """The rows one batch wrote, read back through a filter on ``batch``.
+
+        The filter prunes to that batch's folder and, being selective, lets a
+        join on a partition column prune the other side dynamically.
+        """
+        return self._reader().parquet(self.path).where(F.col(BATCH) == batch_id).drop(BATCH)
 
     def versions(self, before: int | None = None) -> DataFrame | None:
         """All written rows with their ``batch`` column (optionally only older batches)."""
         if before is not None and before <= 0:
             return None
         try:
-            df = self.spark.read.option("basePath", self.path).parquet(self.path)
+            df = self._reader().parquet(self.path)
         except AnalysisException:
             return None
         if BATCH not in df.columns:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock import settings
@@ -39,6 +40,22 @@ def _landed_table(spark: SparkSession, folders: StreamFolders) -> VersionedTable
                           partition_by=["session_key"])
 
 
+def _state_schema(spark: SparkSession) -> T.StructType:
+    """Schema of the per-driver state: that of the winners of an empty set of bodies."""
+    empty = spark.createDataFrame([], PAYLOAD_SCHEMA)
+    return record_winners(feeds.good_bodies(empty), SESSION, ["poll_id", "seq"]).schema
+
+
+def _board_table(spark: SparkSession, folders: StreamFolders,
+                 with_poll: bool = False) -> VersionedTable:
+    empty = spark.createDataFrame([], _state_schema(spark))
+    schema = board_from_winners(empty, SESSION).schema
+    if with_poll:
+        schema = schema.add("poll_id", T.LongType())
+    return VersionedTable(spark, folders.table("board"), SESSION, schema=schema,
+                          partition_by=["session_key"])
+
+
 def _landed_rows(landed: VersionedTable, upto: int) -> DataFrame:
     return landed.versions(before=upto + 1).drop("batch")
 
@@ -49,13 +66,13 @@ def start_live_board_refresh(spark: SparkSession, source: str, folders: StreamFo
                              processing_time: str | None = "5 seconds",
                              files_per_batch: int | None = 1) -> StreamingQuery:
     landed = _landed_table(spark, folders)
-    sink = VersionedTable(spark, folders.table("board"), SESSION)
+    sink = _board_table(spark, folders, with_poll=True)
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
         touched = landed.written(batch_id).select("session_key").distinct()
         history = _landed_rows(landed, batch_id).join(touched, "session_key", "left_semi")
-        shown = sink.current(before=batch_id)
+        shown = sink.current(before=batch_id, only=touched)
         if shown is not None:
             shown = shown.select("session_key", F.col("poll_id").alias("_shown")).distinct()
             history = history.join(shown, "session_key", "left").where(
@@ -71,7 +88,7 @@ def start_live_board_refresh(spark: SparkSession, source: str, folders: StreamFo
 
 
 def refresh_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    cur = VersionedTable(spark, folders.table("board"), SESSION).current()
+    cur = _board_table(spark, folders, with_poll=True).current()
     return cur.where(F.col("ordinal").isNotNull()).select("session_key", "ordinal", *BOARD_FIELDS)
 
 
@@ -81,8 +98,9 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
                                  processing_time: str | None = None,
                                  files_per_batch: int | None = 1) -> StreamingQuery:
     landed = _landed_table(spark, folders)
-    state = VersionedTable(spark, folders.table("driver_state"), DRIVER_KEY)
-    sink = VersionedTable(spark, folders.table("board"), SESSION)
+    state = VersionedTable(spark, folders.table("driver_state"), DRIVER_KEY,
+                           schema=_state_schema(spark), partition_by=["session_key"])
+    sink = _board_table(spark, folders)
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
@@ -90,11 +108,10 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
         history = _landed_rows(landed, batch_id).join(polls, feeds.POLL, "left_semi")
         bodies = feeds.complete_good_bodies(feeds.good_bodies(history))
         partial = record_winners(bodies, SESSION, ["poll_id", "seq"])
-        previous = state.current(before=batch_id)
+        sessions = landed.written(batch_id).select("session_key").distinct()
+        previous = state.current(before=batch_id, only=sessions)
         if previous is not None:
-            sessions = partial.select("session_key").distinct()
-            partial = merge_winners(partial.unionByName(
-                previous.join(sessions, "session_key", "left_semi")), SESSION)
+            partial = merge_winners(partial.unionByName(previous), SESSION)
         state.write(partial, batch_id)
         current = state.written(batch_id)
         board = board_from_winners(current, SESSION)
@@ -106,7 +123,7 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
 
 
 def incremental_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    cur = VersionedTable(spark, folders.table("board"), SESSION).current()
+    cur = _board_table(spark, folders).current()
     return cur.where(F.col("ordinal").isNotNull()).select("session_key", "ordinal", *BOARD_FIELDS)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock import settings
@@ -36,18 +37,18 @@ def start_snapshot_board_stream(spark: SparkSession, source: str, folders: Strea
                                 entries: DataFrame, drivers: DataFrame, constructors: DataFrame,
                                 processing_time: str | None = None,
                                 files_per_batch: int | None = 1) -> StreamingQuery:
-    state = VersionedTable(spark, folders.table("latest_rows"), ["race_id"])
-    sink = VersionedTable(spark, folders.table("board"), ["race_id"])
+    state = VersionedTable(spark, folders.table("latest_rows"), ["race_id"],
+                           schema=STORED_SCHEMAS["timing_snapshots"], partition_by=["race_id"])
+    sink = _board_table(spark, folders)
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         rows = rows.persist()
         try:
             touched = rows.select("race_id").distinct()
             fresh = rows_at_latest(rows, ["race_id"], "captured_at")
-            previous = state.current(before=batch_id)
+            previous = state.current(before=batch_id, only=touched)
             if previous is not None:
-                kept = previous.join(touched, "race_id", "left_semi")
-                fresh = rows_at_latest(kept.unionByName(fresh), ["race_id"], "captured_at")
+                fresh = rows_at_latest(previous.unionByName(fresh), ["race_id"], "captured_at")
             state.write(fresh, batch_id)
             board = decorate_board(state.written(batch_id), entries, drivers, constructors)
             sink.write(with_empty_markers(board, touched, "race_id"), batch_id)
@@ -58,8 +59,23 @@ def start_snapshot_board_stream(spark: SparkSession, source: str, folders: Strea
     return start(stream.writeStream.foreachBatch(batch), folders.checkpoint, processing_time)
 
 
+_BOARD_SCHEMA = T.StructType([
+    T.StructField("race_id", T.LongType()), T.StructField("ordinal", T.IntegerType()),
+    T.StructField("position", T.IntegerType()), T.StructField("driver_code", T.StringType()),
+    T.StructField("driver_name", T.StringType()), T.StructField("constructor_name", T.StringType()),
+    T.StructField("lap", T.IntegerType()), T.StructField("gap_to_leader_ms", T.IntegerType()),
+    T.StructField("best_lap_ms", T.IntegerType()), T.StructField("status", T.StringType()),
+    T.StructField("captured_at", T.TimestampNTZType()),
+])
+
+
+def _board_table(spark: SparkSession, folders: StreamFolders) -> VersionedTable:
+    return VersionedTable(spark, folders.table("board"), ["race_id"], schema=_BOARD_SCHEMA,
+                          partition_by=["race_id"])
+
+
 def snapshot_board_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    cur = VersionedTable(spark, folders.table("board"), ["race_id"]).current()
+    cur = _board_table(spark, folders).current()
     return cur.where(F.col("ordinal").isNotNull()).select(*BOARD_COLUMNS)
 
 

@@ -72,9 +72,15 @@ class VersionedTable:
             return None
         return df if before is None else df.where(F.col(BATCH) < before)
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """Rows of the newest batch that wrote each key."""
+    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """Rows of the newest batch that wrote each key.
+
+        ``only`` (a DataFrame of key columns) restricts the read to those keys
+        before the newest version is picked, which prunes partitions.
+        """
         v = self.versions(before)
         if v is None:
             return None
+        if only is not None:
+            v = v.join(only, only.columns, "left_semi")
         return rows_at_latest(v, self.keys, BATCH).drop(BATCH)

@@ -37,7 +37,7 @@ DRIVER_KEY = ["session_key", "driver_number"]
 def _landed_table(spark: SparkSession, folders: StreamFolders) -> VersionedTable:
     """Everything landed so far, laid out by session so a batch reads only its sessions."""
     return VersionedTable(spark, folders.table("landed"), [], schema=PAYLOAD_SCHEMA,
-                          partition_by=["session_key"])
+                          bucket_key="session_key")
 
 
 def _state_schema(spark: SparkSession) -> T.StructType:
@@ -53,11 +53,12 @@ def _board_table(spark: SparkSession, folders: StreamFolders,
     if with_poll:
         schema = schema.add("poll_id", T.LongType())
     return VersionedTable(spark, folders.table("board"), SESSION, schema=schema,
-                          partition_by=["session_key"])
+                          bucket_key="session_key")
 
 
-def _landed_rows(landed: VersionedTable, upto: int) -> DataFrame:
-    return landed.versions(before=upto + 1).drop("batch")
+def _landed_rows(landed: VersionedTable, upto: int, sessions: DataFrame) -> DataFrame:
+    """Everything landed up to and including batch ``upto`` for the given sessions."""
+    return landed.versions(before=upto + 1, only=sessions).drop("batch")
 
 
 # --- refresh: whole boards from the newest complete poll -------------------------------
@@ -71,7 +72,7 @@ def start_live_board_refresh(spark: SparkSession, source: str, folders: StreamFo
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
         touched = landed.written(batch_id).select("session_key").distinct()
-        history = _landed_rows(landed, batch_id).join(touched, "session_key", "left_semi")
+        history = _landed_rows(landed, batch_id, touched)
         shown = sink.current(before=batch_id, only=touched)
         if shown is not None:
             shown = shown.select("session_key", F.col("poll_id").alias("_shown")).distinct()
@@ -99,16 +100,18 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
                                  files_per_batch: int | None = 1) -> StreamingQuery:
     landed = _landed_table(spark, folders)
     state = VersionedTable(spark, folders.table("driver_state"), DRIVER_KEY,
-                           schema=_state_schema(spark), partition_by=["session_key"])
+                           schema=_state_schema(spark), bucket_key="session_key")
     sink = _board_table(spark, folders)
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
-        polls = landed.written(batch_id).select(*feeds.POLL).distinct()
-        history = _landed_rows(landed, batch_id).join(polls, feeds.POLL, "left_semi")
+        new_rows = landed.written(batch_id)
+        polls = new_rows.select(*feeds.POLL).distinct()
+        history = _landed_rows(landed, batch_id, new_rows.select("session_key").distinct()).join(
+            polls, feeds.POLL, "left_semi")
         bodies = feeds.complete_good_bodies(feeds.good_bodies(history))
         partial = record_winners(bodies, SESSION, ["poll_id", "seq"])
-        sessions = landed.written(batch_id).select("session_key").distinct()
+        sessions = new_rows.select("session_key").distinct()
         previous = state.current(before=batch_id, only=sessions)
         if previous is not None:
             partial = merge_winners(partial.unionByName(previous), SESSION)

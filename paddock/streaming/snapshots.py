@@ -38,7 +38,7 @@ def start_snapshot_board_stream(spark: SparkSession, source: str, folders: Strea
                                 processing_time: str | None = None,
                                 files_per_batch: int | None = 1) -> StreamingQuery:
     state = VersionedTable(spark, folders.table("latest_rows"), ["race_id"],
-                           schema=STORED_SCHEMAS["timing_snapshots"], partition_by=["race_id"])
+                           schema=STORED_SCHEMAS["timing_snapshots"], bucket_key="race_id")
     sink = _board_table(spark, folders)
 
     def batch(rows: DataFrame, batch_id: int) -> None:
@@ -71,7 +71,7 @@ _BOARD_SCHEMA = T.StructType([
 
 def _board_table(spark: SparkSession, folders: StreamFolders) -> VersionedTable:
     return VersionedTable(spark, folders.table("board"), ["race_id"], schema=_BOARD_SCHEMA,
-                          partition_by=["race_id"])
+                          bucket_key="race_id")
 
 
 def snapshot_board_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -22,46 +22,64 @@ from paddock.operators.latest import rows_at_latest
 BATCH = "batch"
 
 
+BUCKET = "_bucket"
+
+
 class VersionedTable:
     """A batch-versioned Parquet table.
 
-    ``partition_by`` lays each batch out by those columns as well, so that a
-    reader joining on them (a semi-join to the keys a batch touched) lists and
-    reads only the matching folders (dynamic partition pruning). A table with
-    partition columns needs its ``schema`` so that they keep their types.
+    With ``bucket_key`` each batch is also laid out in ``buckets`` folders by a
+    hash of that key (one file per folder), so that a reader restricted to
+    some keys (``current(only=...)``) lists and reads only their buckets
+    (dynamic partition pruning), while a batch touching many keys still writes
+    a bounded number of files. Such a table needs its ``schema``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: T.StructType | None = None, partition_by: Sequence[str] = ()):
+                 schema: T.StructType | None = None, bucket_key: str | None = None,
+                 buckets: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.bucket_key = bucket_key
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.bucket_key), F.lit(self.buckets)).cast("int")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{self.path}/{BATCH}={batch_id}")
+        out = f"{self.path}/{BATCH}={batch_id}"
+        if self.bucket_key:
+            df = df.withColumn(BUCKET, self._bucket())
+            df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+        else:
+            df.write.mode("overwrite").parquet(out)
 
     def _reader(self):
         r = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
-            r = r.schema(T.StructType([*self.schema.fields,
+            extra = [T.StructField(BUCKET, T.IntegerType())] if self.bucket_key else []
+            r = r.schema(T.StructType([*self.schema.fields, *extra,
                                        T.StructField(BATCH, T.IntegerType())]))
         return r
 
+    def _drop_layout(self, df: DataFrame) -> DataFrame:
+        return df.drop(BUCKET) if self.bucket_key else df
+
     def written(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote, read back through a filter on ``batch``.
 
         The filter prunes to that batch's folder and, being selective, lets a
         join on a partition column prune the other side dynamically.
         """
-        return self._reader().parquet(self.path).where(F.col(BATCH) == batch_id).drop(BATCH)
+        df = self._reader().parquet(self.path).where(F.col(BATCH) == batch_id).drop(BATCH)
+        return self._drop_layout(df)
 
-    def versions(self, before: int | None = None) -> DataFrame | None:
-        """All written rows with their ``batch`` column (optionally only older batches)."""
+    def versions(self, before: int | None = None,
+                 only: DataFrame | None = None) -> DataFrame | None:
+        """All written rows with their ``batch`` column, optionally only older batches
+        and only the keys in ``only`` (a DataFrame of key columns; prunes buckets)."""
         if before is not None and before <= 0:
             return None
         try:
@@ -70,17 +88,17 @@ class VersionedTable:
             return None
         if BATCH not in df.columns:
             return None
-        return df if before is None else df.where(F.col(BATCH) < before)
+        if before is not None:
+            df = df.where(F.col(BATCH) < before)
+        if only is not None:
+            if self.bucket_key:
+                only = only.withColumn(BUCKET, self._bucket())
+            df = df.join(only, only.columns, "left_semi")
+        return self._drop_layout(df)
 
     def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
-        """Rows of the newest batch that wrote each key.
-
-        ``only`` (a DataFrame of key columns) restricts the read to those keys
-        before the newest version is picked, which prunes partitions.
-        """
-        v = self.versions(before)
+        """Rows of the newest batch that wrote each key (optionally only the keys in ``only``)."""
+        v = self.versions(before, only)
         if v is None:
             return None
-        if only is not None:
-            v = v.join(only, only.columns, "left_semi")
         return rows_at_latest(v, self.keys, BATCH).drop(BATCH)

@@ -27,7 +27,7 @@ from paddock.functions.columns import (
     lap_time_ms, leader_gap, race_start, status_code, strict_integer, time_of_day_is_bad,
 )
 from paddock.operators.filters import DEFAULTS, conform
-from paddock.operators.keys import assign_ids, id_floor, insert_if_absent
+from paddock.operators.keys import Sequences, assign_ids, id_floor, insert_if_absent
 from paddock.plans import quality
 from paddock.schemas import (
     CODE_WIDTH, FOREIGN_KEYS, LOAD_ORDER, NOT_NULL, RANGES, STORED_SCHEMAS, UNIQUE,
@@ -89,11 +89,15 @@ def entry_candidates(x: Extracts) -> DataFrame:
         F.col("grid").alias("grid_position"))
 
 
-def load_race_entries(x: Extracts, entries: DataFrame) -> DataFrame:
-    """Entries for race/driver pairs not yet present; the lowest resultId wins a shared drive."""
+def load_race_entries(x: Extracts, entries: DataFrame, floor: int | None = None) -> DataFrame:
+    """Entries for race/driver pairs not yet present; the lowest resultId wins a shared drive.
+
+    New ids start above ``floor`` (by default the largest id in ``entries``).
+    """
     new = insert_if_absent(entry_candidates(x), entries, ["race_id", "driver_id"],
                            [F.col("resultId")]).drop("resultId")
-    return assign_ids(new, "race_entry_id", id_floor(entries, "race_entry_id"))
+    start = floor if floor is not None else id_floor(entries, "race_entry_id")
+    return assign_ids(new, "race_entry_id", start)
 
 
 def all_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
@@ -120,10 +124,12 @@ def snapshot_candidates(x: Extracts, entries: DataFrame) -> DataFrame:
     return shaped.drop("snapshot_id")
 
 
-def load_snapshots(x: Extracts, entries: DataFrame, snapshots: DataFrame) -> DataFrame:
+def load_snapshots(x: Extracts, entries: DataFrame, snapshots: DataFrame,
+                   floor: int | None = None) -> DataFrame:
     """Final-classification rows to append, no duplicate check (a reload doubles them)."""
     rows = snapshot_candidates(x, entries).drop("resultId")
-    return assign_ids(rows, "snapshot_id", id_floor(snapshots, "snapshot_id"))
+    start = floor if floor is not None else id_floor(snapshots, "snapshot_id")
+    return assign_ids(rows, "snapshot_id", start)
 
 
 def reload_snapshots_once(x: Extracts, entries: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -133,7 +139,8 @@ def reload_snapshots_once(x: Extracts, entries: DataFrame, snapshots: DataFrame)
     return assign_ids(rows, "snapshot_id", id_floor(snapshots, "snapshot_id"))
 
 
-def load_lap_times(x: Extracts, entries: DataFrame, laps: DataFrame) -> DataFrame:
+def load_lap_times(x: Extracts, entries: DataFrame, laps: DataFrame,
+                   floor: int | None = None) -> DataFrame:
     """Only the fastest lap of each result, skipping laps already stored for that entry."""
     ent = entries.select(F.col("race_id").alias("raceId"), F.col("driver_id").alias("driverId"),
                          "race_entry_id")
@@ -146,7 +153,8 @@ def load_lap_times(x: Extracts, entries: DataFrame, laps: DataFrame) -> DataFram
         "lap_time_id")
     new = insert_if_absent(cand, laps, ["race_id", "race_entry_id", "lap_number"],
                            [F.col("resultId")]).drop("resultId")
-    return assign_ids(new, "lap_time_id", id_floor(laps, "lap_time_id"))
+    start = floor if floor is not None else id_floor(laps, "lap_time_id")
+    return assign_ids(new, "lap_time_id", start)
 
 
 # --- validation and the all-or-nothing load ------------------------------------------
@@ -165,17 +173,23 @@ def extract_bad_values(x: Extracts) -> DataFrame:
             .distinct())
 
 
-def build_tables(x: Extracts, entries: DataFrame, snapshots: DataFrame,
-                 laps: DataFrame) -> dict[str, DataFrame]:
+ID_COLUMNS = {"race_entries": "race_entry_id", "timing_snapshots": "snapshot_id",
+              "lap_times": "lap_time_id"}
+
+
+def build_tables(x: Extracts, entries: DataFrame, snapshots: DataFrame, laps: DataFrame,
+                 floors: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """New rows of all eight stored tables, columns in stored order."""
-    added_entries = load_race_entries(x, entries)
+    floors = floors or {}
+    added_entries = load_race_entries(x, entries, floors.get("race_entries"))
     every_entry = all_entries(entries, added_entries)
     new = {
         "seasons": load_seasons(x), "circuits": load_circuits(x),
         "constructors": load_constructors(x), "drivers": load_drivers(x),
         "races": load_races(x), "race_entries": added_entries,
-        "timing_snapshots": load_snapshots(x, every_entry, snapshots),
-        "lap_times": load_lap_times(x, every_entry, laps),
+        "timing_snapshots": load_snapshots(x, every_entry, snapshots,
+                                           floors.get("timing_snapshots")),
+        "lap_times": load_lap_times(x, every_entry, laps, floors.get("lap_times")),
     }
     return {k: v.select(*[f.name for f in STORED_SCHEMAS[k].fields]) for k, v in new.items()}
 
@@ -209,8 +223,10 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
        ``store_dir/<table>``: parents before children, timing rows last.
     """
     staging = f"{store_dir}/_staging/{settings.work_dir(spark, 'load').rsplit('/', 1)[-1]}"
+    sequences = Sequences(spark, f"{store_dir}/_sequences")
+    floors = {n: sequences.floor(n, existing[n], c) for n, c in ID_COLUMNS.items()}
     built = build_tables(x, existing["race_entries"], existing["timing_snapshots"],
-                         existing["lap_times"])
+                         existing["lap_times"], floors)
     for name in LOAD_ORDER:
         built[name].write.parquet(f"{staging}/{name}")
     staged = {n: spark.read.parquet(f"{staging}/{n}") for n in LOAD_ORDER}
@@ -228,6 +244,9 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
                 # race-sorted files let Parquet min/max statistics skip other races
                 rows = rows.sortWithinPartitions("race_id")
             rows.write.mode("append").parquet(f"{store_dir}/{name}")
+        for name, col in ID_COLUMNS.items():
+            last = staged[name].agg(F.max(col)).first()[0]
+            sequences.record(name, last if last is not None else floors[name])
     return LoadOutcome(violations, ok)
 
 

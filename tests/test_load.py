@@ -113,6 +113,9 @@ def test_load_all_into_empty_store_succeeds(spark, tmp_path):
     store = str(tmp_path / "store")
     outcome = load.load_all(spark, x, empty, store)
     assert outcome.violations.count() == 0 and outcome.written
+    from paddock.operators.keys import Sequences
+    marks = Sequences(spark, f"{store}/_sequences")
+    assert marks.floor("race_entries", empty["race_entries"], "race_entry_id") == 3
     assert spark.read.parquet(f"{store}/race_entries").count() == 3
     assert spark.read.parquet(f"{store}/timing_snapshots").count() == 3
     # a second load finds every entry present: it adds no entry and repeats the timing rows
@@ -121,6 +124,9 @@ def test_load_all_into_empty_store_succeeds(spark, tmp_path):
         "timing_snapshots": spark.read.parquet(f"{store}/timing_snapshots"),
         "lap_times": spark.read.parquet(f"{store}/lap_times")}, str(tmp_path / "store2"))
     assert again.written and again.violations.count() == 0
+    first_ids = {r.snapshot_id for r in spark.read.parquet(f"{store}/timing_snapshots").collect()}
+    again_ids = {r.snapshot_id for r in spark.read.parquet(f"{tmp_path}/store2/timing_snapshots").collect()}
+    assert min(again_ids) > max(first_ids)
     assert spark.read.parquet(f"{tmp_path}/store2/race_entries").count() == 0
     assert spark.read.parquet(f"{tmp_path}/store2/timing_snapshots").count() == 3
 

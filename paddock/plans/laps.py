@@ -61,6 +61,25 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
         "places_gained", F.col("previous_position") - F.col("position"))
 
 
+def race_sector_bests(laps: DataFrame) -> DataFrame:
+    """Fastest time in each sector of every race and who set it.
+
+    Ties go to the earlier lap, then the smaller entry id; a race with no time
+    for a sector has NULLs for it.
+    """
+    def best(sector: str) -> F.Column:
+        return F.min(F.when(F.col(sector).isNotNull(),
+                            F.struct(sector, "lap_number", "race_entry_id")))
+
+    agg = laps.groupBy("race_id").agg(*[best(f"sector{i}_ms").alias(f"s{i}") for i in (1, 2, 3)])
+    cols = ["race_id"]
+    for i in (1, 2, 3):
+        cols += [F.col(f"s{i}.sector{i}_ms").alias(f"sector{i}_ms"),
+                 F.col(f"s{i}.race_entry_id").alias(f"sector{i}_entry_id"),
+                 F.col(f"s{i}.lap_number").alias(f"sector{i}_lap")]
+    return agg.select(*cols)
+
+
 def fastest_lap_per_race(laps: DataFrame) -> DataFrame:
     """Fastest lap of every race; ties to the earlier lap, then the smaller entry id."""
     best = laps.groupBy("race_id").agg(
@@ -116,6 +135,10 @@ def run_lap_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_position_changes(Tables(spark, data_dir).laps)
 
 
+def run_race_sector_bests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return race_sector_bests(Tables(spark, data_dir).laps)
+
+
 def run_fastest_lap_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastest_lap_per_race(Tables(spark, data_dir).laps)
 
@@ -182,6 +205,15 @@ SELECT *, previous_position - position AS places_gained FROM (
   FROM chart a)
 """
 
+RACE_SECTOR_BESTS_SQL = "SELECT r.race_id" + "".join(f"""
+  , (SELECT sector{i}_ms FROM lap_times x WHERE x.race_id = r.race_id AND sector{i}_ms IS NOT NULL
+     ORDER BY sector{i}_ms, lap_number, race_entry_id LIMIT 1) AS sector{i}_ms
+  , (SELECT race_entry_id FROM lap_times x WHERE x.race_id = r.race_id AND sector{i}_ms IS NOT NULL
+     ORDER BY sector{i}_ms, lap_number, race_entry_id LIMIT 1) AS sector{i}_entry_id
+  , (SELECT lap_number FROM lap_times x WHERE x.race_id = r.race_id AND sector{i}_ms IS NOT NULL
+     ORDER BY sector{i}_ms, lap_number, race_entry_id LIMIT 1) AS sector{i}_lap""" for i in (1, 2, 3)
+) + " FROM (SELECT DISTINCT race_id FROM lap_times) r"
+
 FASTEST_LAP_PER_RACE_SQL = """
 SELECT race_id, lap_time_ms, race_entry_id, lap_number FROM (
   SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY lap_time_ms, lap_number, race_entry_id) AS rn

@@ -9,6 +9,7 @@ CASES = [
     (laps, "run_lap_gaps", "LAP_GAPS_SQL"),
     (laps, "run_laps_led", "LAPS_LED_SQL"),
     (laps, "run_lap_position_changes", "LAP_POSITION_CHANGES_SQL"),
+    (laps, "run_race_sector_bests", "RACE_SECTOR_BESTS_SQL"),
     (laps, "run_personal_best_laps", "PERSONAL_BEST_LAPS_SQL"),
     (laps, "run_theoretical_best_laps", "THEORETICAL_BEST_LAPS_SQL"),
     (laps, "run_lap_time_consistency", "LAP_TIME_CONSISTENCY_SQL"),

@@ -86,14 +86,6 @@ def race_start(date: str | Column, time: str | Column) -> Column:
                   ).otherwise(F.raise_error(F.concat(F.lit("not a time of day: "), t)))
 
 
-def race_start_lenient(date: str | Column, time: str | Column) -> Column:
-    """Race start for ordering purposes: midnight when the time is NULL or unreadable."""
-    d, t = _c(date), _c(time)
-    good = F.when(~time_of_day_is_bad(t), t)
-    stamp = F.concat(d.cast("string"), F.lit(" "), F.coalesce(good, F.lit("00:00:00")))
-    return F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd HH:mm:ss"))
-
-
 def final_capture_time(start: str | Column) -> Column:
     """The final-classification capture: race start plus two hours."""
     return _c(start) + F.expr("INTERVAL 2 HOURS")

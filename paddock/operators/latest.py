@@ -20,12 +20,6 @@ def rows_at_latest(df: DataFrame, group_cols: Sequence[str], order_col: str) ->
     return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def first_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per group: the first under ``order`` (a total order makes it deterministic)."""
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def with_ordinal(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                  name: str = "ordinal") -> DataFrame:
     """Number rows 1, 2, ... within each group in the given order."""

@@ -61,13 +61,6 @@ def complete_good_bodies(bodies: DataFrame) -> DataFrame:
     return bodies.join(complete, POLL, "left_semi")
 
 
-def latest_complete_poll(bodies: DataFrame) -> DataFrame:
-    """Per session, the greatest poll_id whose four feeds are good."""
-    complete = (bodies.groupBy(*POLL).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") == len(FEEDS)))
-    return complete.groupBy("session_key").agg(F.max("poll_id").alias("poll_id"))
-
-
 def feed_records(bodies: DataFrame, feed: str, keep_doc: bool = False) -> DataFrame:
     """Typed records of one feed: one row per array element, ``seq`` = array index.
 

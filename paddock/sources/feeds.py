@@ -61,7 +61,7 @@ def complete_good_bodies(bodies: DataFrame) -> DataFrame:
     return bodies.join(complete, POLL, "left_semi")
 
 
-def feed_records(bodies: DataFrame, feed: str, keep_doc: bool = False) -> DataFrame:
+def feed_records(bodies: DataFrame, feed: str) -> DataFrame:
     """Typed records of one feed: one row per array element, ``seq`` = array index.
 
     Position, drivers and laps bodies must be arrays; a sessions body may also
@@ -70,10 +70,7 @@ def feed_records(bodies: DataFrame, feed: str, keep_doc: bool = False) -> DataFr
     b = bodies.where(F.col("feed") == feed)
     elements = array_or_object(F.col("doc")) if feed == "sessions" else as_array(F.col("doc"))
     exploded = b.select(*POLL, F.posexplode(elements).alias("seq", "rec"))
-    cols = [*POLL, "seq", *typed_fields(F.col("rec"), FEED_FIELDS[feed])]
-    if keep_doc:
-        cols.append("rec")
-    return exploded.select(*cols)
+    return exploded.select(*POLL, "seq", *typed_fields(F.col("rec"), FEED_FIELDS[feed]))
 
 
 def board_records(bodies: DataFrame) -> DataFrame:

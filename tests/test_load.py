@@ -193,3 +193,62 @@ def test_csv_load_end_to_end_answers_the_board(spark, tmp_path):
            for r in board.collect()]
     assert got == [(1, 1, 1, "Ada Quill", 0, 90005, "FINISHED"), (1, 2, 2, None, None, None, "+1_LAP"),
                    (2, 1, 1, "Cy Moss", 0, 91013, "FINISHED")]
+
+
+def _empty_facts(spark):
+    return {n: spark.createDataFrame([], load.STORED_SCHEMAS[n])
+            for n in ("race_entries", "timing_snapshots", "lap_times")}
+
+
+def test_second_load_doubles_the_board(spark, tmp_path):
+    from paddock.plans import timing
+    x = _tiny_extracts(spark)
+    first = str(tmp_path / "a")
+    assert load.load_all(spark, x, _empty_facts(spark), first).written
+    existing = {n: spark.read.parquet(f"{first}/{n}") for n in ("race_entries", "timing_snapshots", "lap_times")}
+    second = str(tmp_path / "b")
+    assert load.load_all(spark, x, existing, second).written
+    snaps = existing["timing_snapshots"].unionByName(spark.read.parquet(f"{second}/timing_snapshots"))
+    board = timing.timing_board(snaps, existing["race_entries"], x.drivers, x.constructors)
+    once = timing.timing_board(existing["timing_snapshots"], existing["race_entries"], x.drivers,
+                               x.constructors)
+    assert board.count() == 2 * once.count()
+    # seven tables gain nothing: entries and laps skip present keys
+    assert spark.read.parquet(f"{second}/race_entries").count() == 0
+    assert spark.read.parquet(f"{second}/lap_times").count() == 0
+
+
+def test_new_constructor_id_with_an_existing_name_fails_the_load(spark, tmp_path):
+    from paddock.sources.extracts import Extracts
+    x = _tiny_extracts(spark)
+    # made-up team rows: id 2 takes the name of id 1
+    teams = spark.createDataFrame([(1, "blue_arrow", "Blue", "X", "u"), (2, "blue_two", "Blue", "X", "u")],
+                                  x.constructors.schema)
+    bad = Extracts(x.races, x.drivers, teams, x.circuits, x.results, x.status)
+    store = str(tmp_path / "store")
+    outcome = load.load_all(spark, bad, _empty_facts(spark), store)
+    rules = {(r.table_name, r.rule, r.row_key) for r in outcome.violations.collect()}
+    assert ("constructors", "unique:name", "Blue") in rules
+    assert not outcome.written and not os.path.exists(os.path.join(store, "seasons"))
+
+
+def test_range_and_unique_rules_on_would_be_tables(spark):
+    from datetime import datetime
+    s = load.STORED_SCHEMAS
+    t0 = datetime(2020, 1, 1)
+    tables = {
+        "seasons": spark.createDataFrame([(1949,), (2020,)], s["seasons"]),
+        # two circuits with one name and a NULL country never conflict
+        "circuits": spark.createDataFrame([(1, "Ring", None, None, None, None), (2, "Ring", None, None, None, None)],
+                                          s["circuits"]),
+        "constructors": spark.createDataFrame([(1, "T", None, "T")], s["constructors"]),
+        "drivers": spark.createDataFrame([(7, None, None, None, None, None, None, None, None, None)], s["drivers"]),
+        "races": spark.createDataFrame([(1, 2020, 1, "R", 1, t0)], s["races"]),
+        "race_entries": spark.createDataFrame([(10, 1, 7, 1, None, None)], s["race_entries"]),
+        "timing_snapshots": spark.createDataFrame([
+            (100, 1, 10, t0, 0, 0, None, None, None, None, 0, "RUNNING"),
+            (101, 1, 10, t0, 0, None, None, None, None, None, None, "RUNNING")], s["timing_snapshots"]),
+        "lap_times": spark.createDataFrame([], s["lap_times"]),
+    }
+    found = {(r.table_name, r.rule, r.row_key) for r in load.validate(tables).collect()}
+    assert found == {("seasons", "range:year", "1949"), ("timing_snapshots", "range:position", "100")}

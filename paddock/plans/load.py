@@ -26,7 +26,7 @@ from paddock.functions.columns import (
     constructor_code, final_capture_time, full_name, integer_is_bad, lap_time_is_bad,
     lap_time_ms, leader_gap, race_start, status_code, strict_integer, time_of_day_is_bad,
 )
-from paddock.operators.filters import DEFAULTS, conform
+from paddock.operators.filters import DEFAULTS, RaceSelection, conform, race_filter
 from paddock.operators.keys import Sequences, assign_ids, id_floor, insert_if_absent
 from paddock.plans import quality
 from paddock.schemas import (
@@ -42,6 +42,18 @@ LAP_COLUMNS = [f.name for f in STORED_SCHEMAS["lap_times"].fields]
 ENTRY_COLUMNS = [f.name for f in STORED_SCHEMAS["race_entries"].fields]
 
 
+def select_races(x: Extracts, races: RaceSelection) -> Extracts:
+    """The extracts restricted to the selected races (and their results); None keeps all.
+
+    Dimension tables built from the result follow the selection: the seasons,
+    circuits, drivers and teams of those races only.
+    """
+    if races is None:
+        return x
+    return Extracts(race_filter(x.races, races, "raceId"), x.drivers, x.constructors, x.circuits,
+                    race_filter(x.results, races, "raceId"), x.status)
+
+
 # --- dimension tables --------------------------------------------------------------
 
 def load_seasons(x: Extracts) -> DataFrame:
@@ -213,7 +225,7 @@ class LoadOutcome:
 
 
 def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
-             store_dir: str) -> LoadOutcome:
+             store_dir: str, races: RaceSelection = None) -> LoadOutcome:
     """Load every race of the extracts, all or nothing.
 
     1. Build the new rows of all eight tables and stage them (every value is
@@ -221,7 +233,10 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
     2. Validate the would-be tables (existing rows plus staged rows).
     3. Only when no rule is broken, append the staged rows to
        ``store_dir/<table>``: parents before children, timing rows last.
+
+    ``races`` limits the load to one, many or all (None) races.
     """
+    x = select_races(x, races)
     staging = f"{store_dir}/_staging/{settings.work_dir(spark, 'load').rsplit('/', 1)[-1]}"
     sequences = Sequences(spark, f"{store_dir}/_sequences")
     floors = {n: sequences.floor(n, existing[n], c) for n, c in ID_COLUMNS.items()}

@@ -252,3 +252,13 @@ def test_range_and_unique_rules_on_would_be_tables(spark):
     }
     found = {(r.table_name, r.rule, r.row_key) for r in load.validate(tables).collect()}
     assert found == {("seasons", "range:year", "1949"), ("timing_snapshots", "range:position", "100")}
+
+
+def test_loading_one_race_loads_only_its_dimensions(spark, tmp_path):
+    x = _tiny_extracts(spark)
+    store = str(tmp_path / "store")
+    assert load.load_all(spark, x, _empty_facts(spark), store, races=[2]).written
+    assert [r.race_id for r in spark.read.parquet(f"{store}/races").collect()] == [2]
+    assert [r.driver_id for r in spark.read.parquet(f"{store}/drivers").collect()] == [9]
+    assert [r.constructor_id for r in spark.read.parquet(f"{store}/constructors").collect()] == [1]
+    assert spark.read.parquet(f"{store}/timing_snapshots").count() == 1

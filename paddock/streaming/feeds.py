@@ -28,6 +28,7 @@ from paddock.sources.tables import Tables
 from paddock.streaming.common import PAYLOAD_SCHEMA, StreamFolders, drain, file_stream, start
 from paddock.streaming.replay import land_in_slices
 from paddock.streaming.snapshots import with_empty_markers
+from paddock.streaming import versioned
 from paddock.streaming.versioned import VersionedTable
 
 SESSION = ["session_key"]
@@ -53,7 +54,7 @@ def _board_table(spark: SparkSession, folders: StreamFolders,
     if with_poll:
         schema = schema.add("poll_id", T.LongType())
     return VersionedTable(spark, folders.table("board"), SESSION, schema=schema,
-                          bucket_key="session_key")
+                          bucket_key="session_key", compact_every=versioned.COMPACT_EVERY)
 
 
 def _landed_rows(landed: VersionedTable, upto: int, sessions: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
                                  files_per_batch: int | None = 1) -> StreamingQuery:
     landed = _landed_table(spark, folders)
     state = VersionedTable(spark, folders.table("driver_state"), DRIVER_KEY,
-                           schema=_state_schema(spark), bucket_key="session_key")
+                           schema=_state_schema(spark), bucket_key="session_key",
+                           compact_every=versioned.COMPACT_EVERY)
     sink = _board_table(spark, folders)
 
     def batch(rows: DataFrame, batch_id: int) -> None:

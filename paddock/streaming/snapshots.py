@@ -23,6 +23,7 @@ from paddock.schemas import STORED_SCHEMAS
 from paddock.sources.tables import Tables
 from paddock.streaming.common import StreamFolders, drain, file_stream, start
 from paddock.streaming.replay import land_in_slices
+from paddock.streaming import versioned
 from paddock.streaming.versioned import VersionedTable
 
 
@@ -38,7 +39,8 @@ def start_snapshot_board_stream(spark: SparkSession, source: str, folders: Strea
                                 processing_time: str | None = None,
                                 files_per_batch: int | None = 1) -> StreamingQuery:
     state = VersionedTable(spark, folders.table("latest_rows"), ["race_id"],
-                           schema=STORED_SCHEMAS["timing_snapshots"], bucket_key="race_id")
+                           schema=STORED_SCHEMAS["timing_snapshots"], bucket_key="race_id",
+                           compact_every=versioned.COMPACT_EVERY)
     sink = _board_table(spark, folders)
 
     def batch(rows: DataFrame, batch_id: int) -> None:
@@ -71,7 +73,7 @@ _BOARD_SCHEMA = T.StructType([
 
 def _board_table(spark: SparkSession, folders: StreamFolders) -> VersionedTable:
     return VersionedTable(spark, folders.table("board"), ["race_id"], schema=_BOARD_SCHEMA,
-                          bucket_key="race_id")
+                          bucket_key="race_id", compact_every=versioned.COMPACT_EVERY)
 
 
 def snapshot_board_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -6,6 +6,12 @@ so a batch re-run after a failure replaces its own output and nothing else
 those of the newest batch that wrote the key. Readers inside batch ``N`` look
 only at batches below ``N``, so a retried batch sees the same state as its
 first attempt.
+
+Keyed tables are compacted: every ``compact_every`` batches the writing batch
+also stores every key's current rows as a base (``<path>/_base/upto=<id>``).
+A reader inside batch ``N`` then reads the latest base below ``N`` plus the few
+batches after it, by explicit paths, so the cost of a batch does not grow with
+the age of the stream.
 """
 
 from __future__ import annotations
@@ -20,9 +26,9 @@ from pyspark.sql import types as T
 from paddock.operators.latest import rows_at_latest
 
 BATCH = "batch"
-
-
 BUCKET = "_bucket"
+# Batches between two compacted bases of a keyed streaming table.
+COMPACT_EVERY = 20
 
 
 class VersionedTable:
@@ -32,64 +38,113 @@ class VersionedTable:
     hash of that key (one file per folder), so that a reader restricted to
     some keys (``current(only=...)``) lists and reads only their buckets
     (dynamic partition pruning), while a batch touching many keys still writes
-    a bounded number of files. Such a table needs its ``schema``.
+    a bounded number of files. Such a table needs its ``schema``, as does
+    compaction (``compact_every``, for keyed tables).
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  schema: T.StructType | None = None, bucket_key: str | None = None,
-                 buckets: int = 32):
+                 buckets: int = 32, compact_every: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.bucket_key = bucket_key
         self.buckets = buckets
+        self.compact_every = compact_every if (keys and schema is not None) else None
+
+    # --- layout ---------------------------------------------------------------------
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(self.bucket_key), F.lit(self.buckets)).cast("int")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        out = f"{self.path}/{BATCH}={batch_id}"
+    def _write_to(self, df: DataFrame, out: str) -> None:
         if self.bucket_key:
             df = df.withColumn(BUCKET, self._bucket())
             df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
         else:
             df.write.mode("overwrite").parquet(out)
 
-    def _reader(self):
-        r = self.spark.read.option("basePath", self.path)
+    def _reader(self, base_path: str, with_batch: bool = True):
+        r = self.spark.read.option("basePath", base_path)
         if self.schema is not None:
             extra = [T.StructField(BUCKET, T.IntegerType())] if self.bucket_key else []
-            r = r.schema(T.StructType([*self.schema.fields, *extra,
-                                       T.StructField(BATCH, T.IntegerType())]))
+            if with_batch:
+                extra.append(T.StructField(BATCH, T.IntegerType()))
+            r = r.schema(T.StructType([*self.schema.fields, *extra]))
         return r
 
     def _drop_layout(self, df: DataFrame) -> DataFrame:
         return df.drop(BUCKET) if self.bucket_key else df
 
+    # --- writing ---------------------------------------------------------------------
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self._write_to(df, f"{self.path}/{BATCH}={batch_id}")
+        if self.compact_every and batch_id % self.compact_every == 0:
+            # built from the previous base, never from the base being written
+            rows = self._compacted(batch_id + 1, batch_id - self.compact_every)
+            if rows is None:
+                rows = self._all(batch_id + 1)
+            base = rows_at_latest(rows, self.keys, BATCH).drop(BATCH)
+            self._write_to(self._drop_layout(base), f"{self.path}/_base/upto={batch_id}")
+
+    # --- reading ---------------------------------------------------------------------
+
     def written(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote, read back through a filter on ``batch``.
 
         The filter prunes to that batch's folder and, being selective, lets a
         join on a partition column prune the other side dynamically.
         """
-        df = self._reader().parquet(self.path).where(F.col(BATCH) == batch_id).drop(BATCH)
+        df = self._reader(self.path).parquet(self.path).where(F.col(BATCH) == batch_id).drop(BATCH)
         return self._drop_layout(df)
 
-    def versions(self, before: int | None = None,
-                 only: DataFrame | None = None) -> DataFrame | None:
-        """All written rows with their ``batch`` column, optionally only older batches
-        and only the keys in ``only`` (a DataFrame of key columns; prunes buckets)."""
-        if before is not None and before <= 0:
-            return None
+    def _all(self, before: int | None) -> DataFrame | None:
         try:
-            df = self._reader().parquet(self.path)
+            df = self._reader(self.path).parquet(self.path)
         except AnalysisException:
             return None
         if BATCH not in df.columns:
             return None
-        if before is not None:
-            df = df.where(F.col(BATCH) < before)
+        return df if before is None else df.where(F.col(BATCH) < before)
+
+    def _compacted(self, before: int, upto: int) -> DataFrame | None:
+        """The base of batch ``upto`` plus batches ``upto+1 .. before-1`` (None without it)."""
+        if upto < 0:
+            return None
+        base_path = f"{self.path}/_base/upto={upto}"
+        try:
+            base = self._reader(base_path, with_batch=False).parquet(base_path)
+        except AnalysisException:
+            return None
+        df = base.withColumn(BATCH, F.lit(upto))
+        later = [f"{self.path}/{BATCH}={b}" for b in range(upto + 1, before)]
+        if later:
+            df = df.unionByName(self._reader(self.path).parquet(*later))
+        return df
+
+    def versions(self, before: int | None = None,
+                 only: DataFrame | None = None) -> DataFrame | None:
+        """Written rows with their ``batch`` column, optionally only older batches and
+        only the keys in ``only`` (a DataFrame of key columns; prunes buckets).
+
+        With compaction the rows of batches folded into a base carry the base's
+        batch number; ``current`` is unaffected.
+        """
+        if before is not None and before <= 0:
+            return None
+        df = None
+        if self.compact_every and before is not None:
+            newest = ((before - 1) // self.compact_every) * self.compact_every
+            # the newest base may still be in the making inside its own batch
+            df = self._compacted(before, newest)
+            if df is None:
+                df = self._compacted(before, newest - self.compact_every)
+        if df is None:
+            df = self._all(before)
+            if df is None:
+                return None
         if only is not None:
             if self.bucket_key:
                 only = only.withColumn(BUCKET, self._bucket())

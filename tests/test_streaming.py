@@ -130,3 +130,16 @@ def test_feed_records_exactly_once_with_quarantine(spark, data_root):
     quarantined = spark.read.parquet(folders.table("quarantine")).count()
     bad = feeds.with_document(payloads).where(~F.col("good")).count()
     assert quarantined == bad
+
+
+def test_compacted_state_gives_the_same_boards(spark, data_root, monkeypatch):
+    from paddock.streaming import versioned
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
+    payloads = Tables(spark, f"{data_root}/odd").payloads
+    root = settings.work_dir(spark, "test-compact")
+    folders = StreamFolders(root)
+    land_in_slices(payloads, F.col("landed_at").cast("double"), f"{root}/landing", 5)
+    drain(feed_streams.start_live_board_incremental(spark, f"{root}/landing/*", folders))
+    _same(feed_streams.incremental_sink(spark, folders), live.live_board_incremental(payloads))
+    import os
+    assert os.path.isdir(os.path.join(root, "driver_state", "_base", "upto=2"))

@@ -81,7 +81,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         self._write_to(df, f"{self.path}/{BATCH}={batch_id}")
-        if self.compact_every and batch_id % self.compact_every == 0:
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             # built from the previous base, never from the base being written
             rows = self._compacted(batch_id + 1, batch_id - self.compact_every)
             if rows is None:

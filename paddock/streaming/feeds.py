@@ -135,13 +135,18 @@ def incremental_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # --- record ingest ------------------------------------------------------------------------
 
 RECORD_KEY = ["session_key", "poll_id", "feed"]
+_INGESTED_SCHEMA = T.StructType([T.StructField("session_key", T.LongType()),
+                                 T.StructField("poll_id", T.LongType()),
+                                 T.StructField("feed", T.StringType())])
 
 
 def start_feed_records_stream(spark: SparkSession, source: str, folders: StreamFolders,
                               processing_time: str | None = None,
                               files_per_batch: int | None = 1) -> StreamingQuery:
     records = VersionedTable(spark, folders.table("records"), [])
-    seen = VersionedTable(spark, folders.table("ingested_payloads"), [])
+    seen = VersionedTable(spark, folders.table("ingested_payloads"), RECORD_KEY,
+                          schema=_INGESTED_SCHEMA, bucket_key="session_key",
+                          compact_every=versioned.COMPACT_EVERY)
     quarantine = VersionedTable(spark, folders.table("quarantine"), [])
 
     def batch(rows: DataFrame, batch_id: int) -> None:
@@ -150,9 +155,9 @@ def start_feed_records_stream(spark: SparkSession, source: str, folders: StreamF
             quarantine.write(parsed.where(~F.col("good")).drop("doc", "good"), batch_id)
             first = (parsed.where("good").groupBy(*RECORD_KEY)
                      .agg(F.min_by("doc", "landed_at").alias("doc")))
-            done = seen.versions(before=batch_id)
+            done = seen.current(before=batch_id, only=first.select("session_key").distinct())
             if done is not None:
-                first = first.join(done.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+                first = first.join(done, RECORD_KEY, "left_anti")
             first = first.persist()
             seen.write(first.select(*RECORD_KEY), batch_id)
             records.write(feeds.all_records(first), batch_id)

@@ -42,11 +42,15 @@ def start_snapshot_board_stream(spark: SparkSession, source: str, folders: Strea
                            schema=STORED_SCHEMAS["timing_snapshots"], bucket_key="race_id",
                            compact_every=versioned.COMPACT_EVERY)
     sink = _board_table(spark, folders)
+    touched_races = VersionedTable(spark, folders.table("touched_races"), [],
+                                   schema=T.StructType([T.StructField("race_id", T.LongType())]))
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         rows = rows.persist()
         try:
-            touched = rows.select("race_id").distinct()
+            # read back through a batch filter, so joins on race prune the state's buckets
+            touched_races.write(rows.select("race_id").distinct(), batch_id)
+            touched = touched_races.written(batch_id)
             fresh = rows_at_latest(rows, ["race_id"], "captured_at")
             previous = state.current(before=batch_id, only=touched)
             if previous is not None:

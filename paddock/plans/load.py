@@ -218,6 +218,30 @@ def validate(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def validate_increment(existing: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Violations that new rows bring into a store whose existing rows already hold.
+
+    Row rules and code width are checked on the new rows; unique keys only for
+    the key values the new rows carry; foreign keys for the new rows against
+    existing plus new parents. Existing rows cannot become orphans, because a
+    load only adds parents. Equals ``validate`` of the whole would-be store
+    when the store was valid, at a cost that follows the size of the load.
+    """
+    would_be = {n: existing[n].unionByName(new[n]) for n in new}
+    width = quality.width_violations(new["constructors"].where(F.col("code").isNotNull()),
+                                     "constructors", "constructor_id", F.col("code"), CODE_WIDTH)
+    return reduce(DataFrame.unionByName, [
+        quality.row_rule_violations(new, NOT_NULL, RANGES),
+        quality.unique_violations_among(existing, new, UNIQUE),
+        quality.orphan_violations(new, would_be, FOREIGN_KEYS),
+        width,
+    ])
+
+
+DIMENSION_KEYS = {"seasons": ["year"], "circuits": ["circuit_id"], "constructors": ["constructor_id"],
+                  "drivers": ["driver_id"], "races": ["race_id"]}
+
+
 @dataclass
 class LoadOutcome:
     violations: DataFrame
@@ -230,7 +254,10 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
 
     1. Build the new rows of all eight tables and stage them (every value is
        converted here, so a bad value fails the job before any write).
-    2. Validate the would-be tables (existing rows plus staged rows).
+    2. Validate the would-be tables (existing rows plus staged rows). When
+       ``existing`` holds all eight tables, dimension rows with a present key
+       are skipped and only what the new rows can break is checked
+       (``validate_increment``); otherwise the whole would-be store is checked.
     3. Only when no rule is broken, append the staged rows to
        ``store_dir/<table>``: parents before children, timing rows last.
 
@@ -242,14 +269,26 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
     floors = {n: sequences.floor(n, existing[n], c) for n, c in ID_COLUMNS.items()}
     built = build_tables(x, existing["race_entries"], existing["timing_snapshots"],
                          existing["lap_times"], floors)
+    whole_store = all(n in existing for n in LOAD_ORDER)
+    if whole_store:
+        # dimension rows whose key the store already holds are skipped, never updated;
+        # their row rules still apply, so they are checked before being dropped
+        candidates = {n: built[n] for n in DIMENSION_KEYS}
+        for name, key in DIMENSION_KEYS.items():
+            built[name] = built[name].join(existing[name].select(*key), key, "left_anti")
     for name in LOAD_ORDER:
         built[name].write.parquet(f"{staging}/{name}")
     staged = {n: spark.read.parquet(f"{staging}/{n}") for n in LOAD_ORDER}
-    would_be = dict(staged)
-    for name in ("race_entries", "timing_snapshots", "lap_times"):
-        cols = [f.name for f in STORED_SCHEMAS[name].fields]
-        would_be[name] = existing[name].select(*cols).unionByName(staged[name])
-    validate(would_be).write.parquet(f"{staging}/_violations")
+    stored = {n: (existing[n] if n in existing else spark.createDataFrame([], STORED_SCHEMAS[n]))
+              .select(*[f.name for f in STORED_SCHEMAS[n].fields]) for n in LOAD_ORDER}
+    if whole_store:
+        dims = {n: candidates[n] for n in DIMENSION_KEYS}
+        found = validate_increment(stored, staged).unionByName(
+            quality.row_rule_violations(dims, {n: NOT_NULL[n] for n in dims if n in NOT_NULL},
+                                        {n: RANGES[n] for n in dims if n in RANGES}))
+    else:
+        found = validate({n: stored[n].unionByName(staged[n]) for n in LOAD_ORDER})
+    found.distinct().write.parquet(f"{staging}/_violations")
     violations = spark.read.parquet(f"{staging}/_violations")
     ok = violations.isEmpty()
     if ok:

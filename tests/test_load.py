@@ -262,3 +262,39 @@ def test_loading_one_race_loads_only_its_dimensions(spark, tmp_path):
     assert [r.driver_id for r in spark.read.parquet(f"{store}/drivers").collect()] == [9]
     assert [r.constructor_id for r in spark.read.parquet(f"{store}/constructors").collect()] == [1]
     assert spark.read.parquet(f"{store}/timing_snapshots").count() == 1
+
+
+def _store(spark, path):
+    return {n: spark.read.parquet(f"{path}/{n}") for n in load.LOAD_ORDER}
+
+
+def test_incremental_checks_on_a_whole_store(spark, tmp_path):
+    from paddock.sources.extracts import Extracts
+    x = _tiny_extracts(spark)
+    store = str(tmp_path / "store")
+    assert load.load_all(spark, x, _empty_facts(spark), store).written
+    # a second load into the same store adds no dimension row and no entry
+    again = load.load_all(spark, x, _store(spark, store), str(tmp_path / "next"))
+    assert again.written and again.violations.count() == 0
+    for name in ("seasons", "circuits", "constructors", "drivers", "races", "race_entries"):
+        assert spark.read.parquet(f"{tmp_path}/next/{name}").count() == 0
+    # made-up team row: a new id reusing a stored name breaks the unique name
+    teams = x.constructors.unionByName(spark.createDataFrame([(3, "blue_3", "Blue", "X", "u")],
+                                                             x.constructors.schema))
+    results = x.results.unionByName(spark.createDataFrame(
+        [(103, 2, 7, 3, "7", 3, None, "R", 3, None, 1, None, None, None, None, None, None, 2)],
+        x.results.schema))
+    bad = Extracts(x.races, x.drivers, teams, x.circuits, results, x.status)
+    outcome = load.load_all(spark, bad, _store(spark, store), str(tmp_path / "bad"))
+    found = {(r.table_name, r.rule, r.row_key) for r in outcome.violations.collect()}
+    assert ("constructors", "unique:name", "Blue") in found and not outcome.written
+    # the increment check finds what a check of the whole would-be store finds
+    stored = _store(spark, store)
+    new = {n: spark.createDataFrame([], load.STORED_SCHEMAS[n]) for n in load.LOAD_ORDER}
+    new["constructors"] = spark.createDataFrame([(3, "Blue", "X", "BLUE_3")], load.STORED_SCHEMAS["constructors"])
+    new["race_entries"] = spark.createDataFrame([(99, 2, 7, 4, None, None)], load.STORED_SCHEMAS["race_entries"])
+    inc = {(r.table_name, r.rule, r.row_key) for r in load.validate_increment(stored, new).collect()}
+    whole = {(r.table_name, r.rule, r.row_key) for r in load.validate(
+        {n: stored[n].unionByName(new[n]) for n in load.LOAD_ORDER}).collect()}
+    assert inc == whole == {("constructors", "unique:name", "Blue"),
+                            ("race_entries", "orphan:constructor_id", "99")}

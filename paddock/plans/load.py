@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import settings
@@ -276,8 +276,14 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
         candidates = {n: built[n] for n in DIMENSION_KEYS}
         for name, key in DIMENSION_KEYS.items():
             built[name] = built[name].join(existing[name].select(*key), key, "left_anti")
+    added = {}
     for name in LOAD_ORDER:
-        built[name].write.parquet(f"{staging}/{name}")
+        rows = built[name]
+        if name in ID_COLUMNS:
+            # ids run densely from floor + 1, so the new mark is floor + rows staged
+            added[name] = Observation(f"staged_{name}")
+            rows = rows.observe(added[name], F.count(F.lit(1)).alias("rows"))
+        rows.write.parquet(f"{staging}/{name}")
     staged = {n: spark.read.parquet(f"{staging}/{n}") for n in LOAD_ORDER}
     stored = {n: (existing[n] if n in existing else spark.createDataFrame([], STORED_SCHEMAS[n]))
               .select(*[f.name for f in STORED_SCHEMAS[n].fields]) for n in LOAD_ORDER}
@@ -285,10 +291,10 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
         dims = {n: candidates[n] for n in DIMENSION_KEYS}
         found = validate_increment(stored, staged).unionByName(
             quality.row_rule_violations(dims, {n: NOT_NULL[n] for n in dims if n in NOT_NULL},
-                                        {n: RANGES[n] for n in dims if n in RANGES}))
+                                        {n: RANGES[n] for n in dims if n in RANGES})).distinct()
     else:
         found = validate({n: stored[n].unionByName(staged[n]) for n in LOAD_ORDER})
-    found.distinct().write.parquet(f"{staging}/_violations")
+    found.write.parquet(f"{staging}/_violations")
     violations = spark.read.parquet(f"{staging}/_violations")
     ok = violations.isEmpty()
     if ok:
@@ -298,9 +304,7 @@ def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
                 # race-sorted files let Parquet min/max statistics skip other races
                 rows = rows.sortWithinPartitions("race_id")
             rows.write.mode("append").parquet(f"{store_dir}/{name}")
-        for name, col in ID_COLUMNS.items():
-            last = staged[name].agg(F.max(col)).first()[0]
-            sequences.record(name, last if last is not None else floors[name])
+        sequences.record({n: floors[n] + int(added[n].get["rows"]) for n in ID_COLUMNS})
     return LoadOutcome(violations, ok)
 
 

@@ -115,7 +115,8 @@ def test_load_all_into_empty_store_succeeds(spark, tmp_path):
     assert outcome.violations.count() == 0 and outcome.written
     from paddock.operators.keys import Sequences
     marks = Sequences(spark, f"{store}/_sequences")
-    assert marks.floor("race_entries", empty["race_entries"], "race_entry_id") == 3
+    top = spark.read.parquet(f"{store}/race_entries").agg(F.max("race_entry_id")).first()[0]
+    assert marks.floor("race_entries", empty["race_entries"], "race_entry_id") == top
     assert spark.read.parquet(f"{store}/race_entries").count() == 3
     assert spark.read.parquet(f"{store}/timing_snapshots").count() == 3
     # a second load finds every entry present: it adds no entry and repeats the timing rows

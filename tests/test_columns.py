@@ -50,3 +50,10 @@ def test_leader_gap_and_display_columns(spark):
                   "a string, n string")
     assert labels == ["ANB — Ann Bee", " — Solo", " — "]
     assert _one(spark, C.colour_code("c"), [("3671C6",), (None,)], "c string") == ["#3671C6", None]
+
+
+def test_document_timestamps_show_microseconds_only_when_present(spark):
+    from paddock.sources.documents import iso_timestamp_text
+    rows = [(datetime(2024, 1, 5, 2, 0),), (datetime(2024, 1, 5, 2, 0, 0, 1500),), (None,)]
+    got = _one(spark, iso_timestamp_text("t"), rows, "t timestamp_ntz")
+    assert got == ["2024-01-05T02:00:00", "2024-01-05T02:00:00.001500", None]

@@ -105,3 +105,18 @@ def test_bad_value_in_an_unused_column_rejects_the_extracts(spark, tmp_path):
     assert x.results.select("driverId").count() == 1  # a pruned read does not notice the junk
     with pytest.raises(Exception):
         materialise_extracts(spark, x, str(tmp_path / "staged"))
+
+
+def test_replay_slices_follow_the_order_and_keep_every_row(spark, tmp_path):
+    from paddock.streaming.replay import land_in_slices
+    rows = [(i, float(i * 7 % 101)) for i in range(500)] + [(999, None)]
+    df = spark.createDataFrame(rows, "id int, o double")
+    width = land_in_slices(df, F.col("o"), str(tmp_path), 4)
+    assert width >= 1
+    slices = sorted(p.name for p in tmp_path.iterdir() if p.name.startswith("slice-"))
+    parts = [spark.read.parquet(str(tmp_path / s)) for s in slices]
+    assert sum(p.count() for p in parts) == len(rows)
+    assert parts[0].where(F.col("o").isNull()).count() == 1
+    bounds = [(p.agg(F.min("o")).first()[0], p.agg(F.max("o")).first()[0]) for p in parts]
+    for (_, hi), (lo, _) in zip(bounds, bounds[1:]):
+        assert hi < lo

@@ -105,3 +105,23 @@ def test_dates_compare_as_text_and_headers_take_first_object(spark):
     docs = parse_docs(live.live_board_documents(payloads), "session_key")
     assert docs[2] == {"session": {"name": None, "circuit": None, "country": None, "year": None},
                        "drivers": []}
+
+
+def test_poll_health_counts_by_hand(spark):
+    from datetime import datetime
+
+    from paddock.streaming.common import PAYLOAD_SCHEMA
+    t = datetime(2026, 1, 1, 12, 0)
+    # made-up landed payloads for the test
+    rows = [
+        # poll 1: all four feeds good, position landed twice (identical)
+        (1, 1, "position", 200, t, "[]"), (1, 1, "position", 200, t, "[]"),
+        (1, 1, "drivers", 200, t, "[]"), (1, 1, "laps", 200, t, "[]"), (1, 1, "sessions", 200, t, "{}"),
+        # poll 2: laps failed, sessions truncated, drivers missing
+        (1, 2, "position", 200, t, "[]"), (1, 2, "laps", 503, t, None), (1, 2, "sessions", 200, t, "[{"),
+        # poll 3: an unknown feed name only
+        (1, 3, "weather", 200, t, "[]"),
+    ]
+    got = live.poll_health(spark.createDataFrame(rows, PAYLOAD_SCHEMA)).first()
+    assert (got.polls, got.complete_polls, got.failed_rows, got.unreadable_rows,
+            got.missing_feeds, got.repeated_rows) == (3, 1, 1, 1, 1 + 4, 1)

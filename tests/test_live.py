@@ -125,3 +125,24 @@ def test_poll_health_counts_by_hand(spark):
     got = live.poll_health(spark.createDataFrame(rows, PAYLOAD_SCHEMA)).first()
     assert (got.polls, got.complete_polls, got.failed_rows, got.unreadable_rows,
             got.missing_feeds, got.repeated_rows) == (3, 1, 1, 1, 1 + 4, 1)
+
+
+def test_a_failed_feed_keeps_the_previous_poll(spark):
+    import json
+    from datetime import datetime
+
+    from paddock.sources import feeds
+    from paddock.streaming.common import PAYLOAD_SCHEMA
+    t = datetime(2026, 1, 1, 12, 0)
+
+    def poll(n, position, laps_status=200):
+        # made-up landed payloads for the test
+        pos = json.dumps([{"driver_number": 4, "date": "2026-01-01T12:00:00Z", "position": position}])
+        return [(1, n, "position", 200, t, pos), (1, n, "drivers", 200, t, "[]"),
+                (1, n, "laps", laps_status, t, "[]"), (1, n, "sessions", 200, t, "[]")]
+
+    payloads = spark.createDataFrame(poll(1, 3) + poll(2, 1, laps_status=500), PAYLOAD_SCHEMA)
+    assert [(r.poll_id, r.good_feeds, r.complete) for r in
+            feeds.complete_polls(payloads).orderBy("poll_id").collect()] == [(1, 4, True), (2, 3, False)]
+    assert [(r.session_key, r.poll_id) for r in feeds.newest_complete_polls(payloads).collect()] == [(1, 1)]
+    assert [r.position for r in live.live_board(payloads).collect()] == [3]

@@ -146,3 +146,33 @@ def test_a_failed_feed_keeps_the_previous_poll(spark):
             feeds.complete_polls(payloads).orderBy("poll_id").collect()] == [(1, 4, True), (2, 3, False)]
     assert [(r.session_key, r.poll_id) for r in feeds.newest_complete_polls(payloads).collect()] == [(1, 1)]
     assert [r.position for r in live.live_board(payloads).collect()] == [3]
+
+
+def test_best_laps_and_timeline_merge_polls(spark):
+    import json
+    from datetime import datetime
+
+    from paddock.streaming.common import PAYLOAD_SCHEMA
+    t = datetime(2026, 1, 1, 12, 0)
+    d1, d2 = "2026-01-01T12:00:01Z", "2026-01-01T12:00:02Z"
+
+    def body(x):
+        return json.dumps(x)
+
+    # made-up landed payloads for the test: the same lap and reading appear in two polls
+    rows = [
+        (1, 1, "laps", 200, t, body([{"driver_number": 4, "lap_number": 2, "lap_duration": 80.5},
+                                     {"driver_number": 4, "lap_number": 1, "lap_duration": 81.0}])),
+        (1, 2, "laps", 200, t, body([{"driver_number": 4, "lap_number": 2, "lap_duration": 80.5},
+                                     {"driver_number": 4, "lap_number": 3, "lap_duration": 80.5},
+                                     {"driver_number": 4, "lap_number": None, "lap_duration": 79.0}])),
+        (1, 1, "position", 200, t, body([{"driver_number": 4, "date": d1, "position": 2}])),
+        (1, 2, "position", 200, t, body([{"driver_number": 4, "date": d1, "position": 5},
+                                         {"driver_number": 4, "date": d2, "position": None}])),
+    ]
+    payloads = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
+    best = live.session_best_laps(payloads).first()
+    assert (best.laps_seen, best.best_lap, best.best_lap_number) == (3, 79.0, None)
+    line = {r.date: (r.position, r.polls, r.conflicting)
+            for r in live.live_position_timeline(payloads).collect()}
+    assert line == {d1: (2, 2, True), d2: (None, 1, False)}

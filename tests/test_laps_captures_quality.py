@@ -37,3 +37,33 @@ CASES = [
 def test_jobs_match_sql(spark, data_root, folder, module, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(getattr(module, job)(spark, d), duck(d), getattr(module, sql))
+
+
+def test_capture_analytics_by_hand(spark):
+    from datetime import datetime, timedelta
+
+    from paddock.schemas import STORED_SCHEMAS
+    t = datetime(2020, 1, 1, 12, 0)
+
+    def at(m):
+        return t + timedelta(minutes=m)
+
+    # made-up timing rows for the test: (id, race, entry, captured_at, lap, position, pit_stops, status)
+    raw = [
+        (1, 7, 70, at(1), 1, 1, 0, "RUNNING"), (2, 7, 71, at(1), 1, 2, 0, "RUNNING"),
+        (3, 7, 70, at(2), 2, 1, 1, "IN_PIT"), (5, 7, 70, at(3), 3, None, 1, "RUNNING"),
+        (4, 7, 71, at(2), 2, 2, 0, "RUNNING"),   # arrived before row 5, captured earlier: not late
+        (6, 7, 71, at(1), 1, 2, 0, "RUNNING"),   # arrives after a later capture: late, and a repeat
+        (8, 7, 70, at(120), 3, 1, 0, "FINISHED"),
+    ]
+    rows = [(i, r, e, c, lap, pos, None, None, None, None, pit, st) for i, r, e, c, lap, pos, pit, st in raw]
+    snaps = spark.createDataFrame(rows, STORED_SCHEMAS["timing_snapshots"])
+    cov = captures.capture_coverage(snaps).first()
+    assert (cov.captures, cov.timing_rows, cov.entries, cov.null_positions, cov.repeated_rows,
+            cov.late_rows) == (4, 7, 2, 1, 1, 1)
+    st = {(r.race_entry_id, r.stint): (r.first_lap, r.last_lap, r.captures)
+          for r in captures.stints(snaps).collect()}
+    assert st == {(70, 1): (1, 1, 1), (70, 2): (2, 3, 2), (71, 1): (1, 2, 3)}
+    pits = {r.race_entry_id: (r.pit_stops, r.captures, r.last_lap)
+            for r in captures.pit_stop_summary(snaps).collect()}
+    assert pits == {70: (1, 4, 3), 71: (0, 3, 2)}

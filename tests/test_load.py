@@ -299,3 +299,44 @@ def test_incremental_checks_on_a_whole_store(spark, tmp_path):
         {n: stored[n].unionByName(new[n]) for n in load.LOAD_ORDER}).collect()}
     assert inc == whole == {("constructors", "unique:name", "Blue"),
                             ("race_entries", "orphan:constructor_id", "99")}
+
+
+def test_extract_bad_values_by_hand(spark):
+    from datetime import date
+
+    from paddock.schemas import EXTRACT_SCHEMAS as s
+    from paddock.sources.extracts import Extracts
+    x = _tiny_extracts(spark)
+    # made-up extract rows for the test, each with one value the load cannot convert
+    drivers = x.drivers.unionByName(spark.createDataFrame(
+        [(50, "z", "7a", None, None, "Z", None, None, None), (51, "y", " -3 ", None, None, "Y", None, None, None)],
+        s["drivers"]))
+    res = [(200, 1, 7, 1, "x", 1, None, "R", 5, None, 1, None, None, 2, None, "59.123", None, 1),
+           (201, 1, 7, 1, None, 1, None, "R", 6, None, 1, None, None, 2, None, "1:30", None, 1),
+           (202, 1, 7, 1, None, 1, None, "R", 7, None, 1, None, None, 2, None, "1:34:50.616", None, 1),
+           (203, 1, 7, 1, None, 1, None, "R", 8, None, 1, None, None, 2, None, "1:30.5", None, 1)]
+    results = x.results.unionByName(spark.createDataFrame(res, s["results"]))
+    races = x.races.unionByName(spark.createDataFrame(
+        [(3, 2021, 1, 10, "Late", date(2021, 1, 1), "24:00:00", None, *[None] * 10)], s["races"]))
+    got = {(r.table_name, r.column_name, r.row_id, r.value) for r in load.extract_bad_values(
+        Extracts(races, drivers, x.constructors, x.circuits, results, x.status)).collect()}
+    assert got == {("csv_drivers", "number", 50, "7a"), ("csv_results", "number", 200, "x"),
+                   ("csv_results", "fastestLapTime", 200, "59.123"),
+                   ("csv_results", "fastestLapTime", 201, "1:30"),
+                   ("csv_results", "fastestLapTime", 202, "1:34:50.616"),
+                   ("csv_races", "time", 3, "24:00:00")}
+
+
+def test_entry_result_mismatches_by_hand(spark):
+    from paddock.plans import quality
+    x = _tiny_extracts(spark)
+    entries = spark.createDataFrame([
+        (10, 1, 7, 1, 7, 1),      # agrees with result 100
+        (11, 1, 8, 1, None, 0),   # team differs (result 101 has team 2); both car numbers NULL
+        (12, 2, 9, 1, 45, 2),     # car number differs (44)
+        (13, 2, 8, 2, 3, 5),      # no result
+    ], load.STORED_SCHEMAS["race_entries"])
+    got = {(r.race_entry_id, r.kind, r.entry_value, r.result_value)
+           for r in quality.entry_result_mismatches(entries, x.results).collect()}
+    assert got == {(11, "constructor", "1", "2"), (12, "car_number", "45", "44"),
+                   (13, "no_result", None, None)}

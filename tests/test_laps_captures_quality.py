@@ -105,3 +105,16 @@ def test_standings_by_hand(spark):
     prog = {(r.race_id, r.driver_id): float(r.cumulative_points)
             for r in results.season_points_progression(results_df, races).collect()}
     assert prog == {(1, 7): 10.0, (1, 8): 6.0, (2, 8): 10.0, (2, 9): 0.0}
+
+
+def test_codes_that_grow_or_collide(spark):
+    # made-up team refs for the test
+    teams = spark.createDataFrame(
+        [(1, "straße_racing", "A", None, None), (2, "blue_arrow", "B", None, None),
+         (3, "blue_arrow_two", "C", None, None), (4, None, "D", None, None), (5, "abc", "E", None, None)],
+        "constructorId long, constructorRef string, name string, nationality string, url string")
+    wide = {(r.table_name, r.rule, r.row_key) for r in quality.extract_width_violations(teams).collect()}
+    assert wide == {("csv_constructors", "width:code", "1")}
+    clash = [(r.code, r.constructors, list(r.constructor_ids))
+             for r in quality.constructor_code_collisions(teams).collect()]
+    assert clash == [("BLUE_ARR", 2, [2, 3])]

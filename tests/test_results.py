@@ -65,3 +65,22 @@ def test_lap_time_rule_and_status_code(spark):
             spark.createDataFrame([(bad,)], "t string").select(lap_time_ms("t")).collect()
     st = spark.createDataFrame([("Finished",), ("+1 Lap",), ("107% Rule",), (None,)], "s string")
     assert [r[0] for r in st.select(status_code("s")).collect()] == ["FINISHED", "+1_LAP", "107%_RULE", "UNKNOWN"]
+
+
+def test_summary_and_circuit_records_tie_rules(spark):
+    from datetime import date
+
+    from paddock.schemas import EXTRACT_SCHEMAS as s
+    races = spark.createDataFrame([(1, 2020, 1, 9, "A", date(2020, 5, 1), "14:00:00", None, *[None] * 10),
+                                   (2, 2019, 1, 9, "B", date(2019, 5, 1), None, None, *[None] * 10)], s["races"])
+    # made-up results for the test: two winners listed in race 1, equal fastest laps in both races
+    res = [(11, 1, 7, 1, None, 1, "1", "1", 1, None, 5, None, None, 3, "1", "1:20.000", None, 1),
+           (10, 1, 8, 1, None, 2, "1", "1", 2, None, 5, None, None, 3, None, "1:21.000", None, 1),
+           (12, 1, 9, 1, None, 0, None, "R", 3, None, 0, None, None, None, None, None, None, 2),
+           (20, 2, 5, 1, None, 1, "1", "1", 1, None, 5, None, None, 2, "1", "1:20.000", None, 1)]
+    df = spark.createDataFrame(res, s["results"])
+    row = [r for r in results.race_summary(df, races).collect() if r.race_id == 1][0]
+    assert (row.winner_driver_id, row.pole_driver_id, row.fastest_lap_driver_id,
+            row.starters, row.classified, row.not_classified) == (8, 7, 7, 3, 2, 1)
+    rec = results.circuit_lap_records(df, races).first()
+    assert (rec.circuit_id, rec.lap_ms, rec.race_id, rec.driver_id) == (9, 80000, 2, 5)

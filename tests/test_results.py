@@ -84,3 +84,23 @@ def test_summary_and_circuit_records_tie_rules(spark):
             row.starters, row.classified, row.not_classified) == (8, 7, 7, 3, 2, 1)
     rec = results.circuit_lap_records(df, races).first()
     assert (rec.circuit_id, rec.lap_ms, rec.race_id, rec.driver_id) == (9, 80000, 2, 5)
+
+
+def test_teammates_and_retirements_by_hand(spark):
+    from paddock.schemas import EXTRACT_SCHEMAS as s
+    races = spark.createDataFrame([(1, 2020, 1, 9, "A", None, None, None, *[None] * 10),
+                                   (2, 2020, 2, 9, "B", None, None, None, *[None] * 10)], s["races"])
+    status = spark.createDataFrame([(1, "Finished"), (2, "Spun off"), (3, None)], s["status"])
+    # made-up results for the test: three cars of team 1 in race 1, two in race 2
+    res = [(1, 1, 7, 1, None, 1, "1", "1", 1, None, 5, None, None, None, None, None, None, 1),
+           (2, 1, 8, 1, None, 2, "2", "2", 2, None, 5, None, None, None, None, None, None, 1),
+           (3, 1, 9, 1, None, 3, None, "R", 3, None, 1, None, None, None, None, None, None, 2),
+           (4, 2, 8, 1, None, 1, "1", "1", 1, None, 5, None, None, None, None, None, None, 1),
+           (5, 2, 7, 1, None, 2, None, "R", 2, None, 1, None, None, None, None, None, None, 3),
+           (6, 2, 9, 2, None, 3, None, "R", 3, None, 1, None, None, None, None, None, None, 77)]
+    df = spark.createDataFrame(res, s["results"])
+    h2h = {(r.driver_a, r.driver_b): (r.races_together, r.a_ahead, r.b_ahead)
+           for r in results.teammate_head_to_head(df, races).collect()}
+    assert h2h == {(7, 8): (2, 1, 1), (7, 9): (1, 1, 0), (8, 9): (1, 1, 0)}
+    why = {(r.status): r.results for r in results.retirement_reasons(df, races, status).collect()}
+    assert why == {"Spun off": 1, None: 2}

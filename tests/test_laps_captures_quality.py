@@ -118,3 +118,23 @@ def test_codes_that_grow_or_collide(spark):
     clash = [(r.code, r.constructors, list(r.constructor_ids))
              for r in quality.constructor_code_collisions(teams).collect()]
     assert clash == [("BLUE_ARR", 2, [2, 3])]
+
+
+def test_history_and_dedupe_by_hand(spark):
+    from datetime import datetime, timedelta
+
+    from paddock.schemas import STORED_SCHEMAS
+    t = datetime(2020, 1, 1, 12, 0)
+    # made-up timing rows for the test: (id, entry, minute, position, status)
+    raw = [(1, 70, 1, 3, "RUNNING"), (2, 70, 2, None, "RUNNING"), (3, 70, 3, 1, "RUNNING"),
+           (9, 70, 3, 1, "RUNNING"), (4, 70, 3, 2, "RUNNING"), (5, 71, 1, 2, "RUNNING")]
+    rows = [(i, 7, e, t + timedelta(minutes=m), 1, p, None, None, None, None, None, st)
+            for i, e, m, p, st in raw]
+    snaps = spark.createDataFrame(rows, STORED_SCHEMAS["timing_snapshots"])
+    hist = {(r.race_entry_id, r.captured_at.minute): (r.position, r.previous_position, r.places_gained)
+            for r in captures.position_history(snaps).collect()}
+    assert hist == {(70, 1): (3, None, None), (70, 3): (1, 3, 2), (71, 1): (2, None, None)}
+    dup = [(r.first_snapshot_id, r.copies) for r in maintenance.duplicate_snapshots(snaps).collect()]
+    assert dup == [(3, 2)]
+    kept = sorted(r.snapshot_id for r in maintenance.dedupe_snapshots(snaps).collect())
+    assert kept == [1, 2, 3, 4, 5]

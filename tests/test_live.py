@@ -176,3 +176,22 @@ def test_best_laps_and_timeline_merge_polls(spark):
     line = {r.date: (r.position, r.polls, r.conflicting)
             for r in live.live_position_timeline(payloads).collect()}
     assert line == {d1: (2, 2, True), d2: (None, 1, False)}
+
+
+def test_typed_fields_unicode_and_wrong_types(spark):
+    from datetime import datetime
+
+    from paddock.sources import feeds
+    from paddock.streaming.common import PAYLOAD_SCHEMA
+    t = datetime(2026, 1, 1, 12, 0)
+    # made-up payloads for the test: escaped and raw Unicode, extra fields, a string year
+    drivers = ('[{"driver_number": 3, "full_name": "Ulm\\u00f6n Kess", "first_name": "x"},'
+               ' {"driver_number": "4", "full_name": "Ulmön Kess", "team_colour": 123}]')
+    sessions = '{"session_name": "Race", "year": "2026", "circuit_short_name": null}'
+    rows = [(1, 1, "drivers", 200, t, drivers), (1, 1, "sessions", 200, t, sessions)]
+    bodies = feeds.good_bodies(spark.createDataFrame(rows, PAYLOAD_SCHEMA))
+    drv = [(r.seq, r.driver_number, r.full_name, r.team_colour)
+           for r in feeds.feed_records(bodies, "drivers").orderBy("seq").collect()]
+    assert drv == [(0, 3, "Ulmön Kess", None), (1, None, "Ulmön Kess", None)]
+    ses = feeds.feed_records(bodies, "sessions").first()
+    assert (ses.seq, ses.session_name, ses.year, ses.circuit_short_name) == (0, "Race", None, None)

@@ -55,3 +55,25 @@ def test_loading_races_together_or_apart_gives_the_same_entries(spark, sf0001):
     assert spark_rows(together, cols) == spark_rows(a.unionByName(b), cols)
     both = a.unionByName(b)
     assert both.select("race_entry_id").distinct().count() == both.count()
+
+
+def test_cascade_follows_both_paths_by_hand(spark, tmp_path):
+    from datetime import datetime
+
+    from paddock.schemas import STORED_SCHEMAS
+    t = datetime(1965, 5, 1)
+    entries = spark.createDataFrame([(10, 1, 7, 1, None, None), (20, 2, 8, 1, None, None)],
+                                    STORED_SCHEMAS["race_entries"])
+    # made-up timing rows for the test: row 2 belongs to race 2 but points at race 1's entry
+    snaps = spark.createDataFrame([
+        (1, 1, 10, t, 1, 1, None, None, None, None, 0, "RUNNING"),
+        (2, 2, 10, t, 1, 1, None, None, None, None, 0, "RUNNING"),
+        (3, 2, 20, t, 1, 2, None, None, None, None, 0, "RUNNING"),
+        (4, 1, 20, t, 1, 2, None, None, None, None, 0, "RUNNING")], STORED_SCHEMAS["timing_snapshots"])
+    laps_df = spark.createDataFrame([(1, 2, 20, 1, 90000, None, None, None)], STORED_SCHEMAS["lap_times"])
+    deleted = spark.createDataFrame([(1,)], "race_id long")
+    flagged = maintenance.cascade_delete(entries, snaps, laps_df, deleted)
+    counts = {r.table_name: (r.rows_removed, r.rows_kept)
+              for r in maintenance.write_pruned(spark, flagged, str(tmp_path)).collect()}
+    assert counts == {"race_entries": (1, 1), "timing_snapshots": (3, 1), "lap_times": (0, 1)}
+    assert [r.snapshot_id for r in spark.read.parquet(str(tmp_path / "timing_snapshots")).collect()] == [3]

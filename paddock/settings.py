@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,9 +11,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage that survives executor
-    loss. Only when the session leaves it unset (a laptop or a test) do we pick
-    a fresh local folder and register it, so that ``DataFrame.checkpoint`` and
-    streaming checkpoints work the same way everywhere.
+    loss. Only when the session leaves it unset do we take a new folder in the
+    session's warehouse, which all executors share, and register it.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -22,9 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="paddock-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints-{uuid.uuid4().hex[:12]}"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -44,7 +44,8 @@ def start(writer, checkpoint: str, processing_time: str | None) -> StreamingQuer
     return w.start()
 
 
-def drain(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    query.awaitTermination(timeout_s)
+def drain(query: StreamingQuery) -> None:
+    """Waits for the end of a query that drains its source, however long it takes."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -21,7 +21,7 @@ def land_in_slices(df: DataFrame, order: Column, folder: str, slices: int = 4) -
     """
     keyed = df.withColumn("_order", order.cast("double"))
     probs = [i / slices for i in range(1, slices)]
-    bounds = keyed.approxQuantile("_order", probs, 0.0) if probs else []
+    bounds = keyed.approxQuantile("_order", probs, 0.01) if probs else []
     edges = [None, *sorted(set(bounds)), None]
     widest = 1
     for i in range(len(edges) - 1):

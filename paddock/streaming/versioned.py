@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.operators.latest import rows_at_latest
+from paddock.sources.tables import if_present
 
 BATCH = "batch"
 BUCKET = "_bucket"
@@ -97,13 +97,13 @@ class VersionedTable:
         The filter prunes to that batch's folder and, being selective, lets a
         join on a partition column prune the other side dynamically.
         """
-        df = self._reader(self.path).parquet(self.path).where(F.col(BATCH) == batch_id).drop(BATCH)
+        folder = f"{self.path}/{BATCH}={batch_id}" if self.schema is not None else self.path
+        df = self._reader(self.path).parquet(folder).where(F.col(BATCH) == batch_id).drop(BATCH)
         return self._drop_layout(df)
 
     def _all(self, before: int | None) -> DataFrame | None:
-        try:
-            df = self._reader(self.path).parquet(self.path)
-        except AnalysisException:
+        df = if_present(lambda: self._reader(self.path).parquet(self.path))
+        if df is None:
             return None
         if BATCH not in df.columns:
             return None
@@ -111,12 +111,11 @@ class VersionedTable:
 
     def _compacted(self, before: int, upto: int) -> DataFrame | None:
         """The base of batch ``upto`` plus batches ``upto+1 .. before-1`` (None without it)."""
-        if upto < 0:
+        if upto <= 0:  # the first base is written after some batches
             return None
         base_path = f"{self.path}/_base/upto={upto}"
-        try:
-            base = self._reader(base_path, with_batch=False).parquet(base_path)
-        except AnalysisException:
+        base = if_present(lambda: self._reader(base_path, with_batch=False).parquet(base_path))
+        if base is None:
             return None
         df = base.withColumn(BATCH, F.lit(upto))
         later = [f"{self.path}/{BATCH}={b}" for b in range(upto + 1, before)]

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # A base-10 integer: optional surrounding white space, optional sign, ASCII digits.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 # A lap time M:S.F: digits, one colon, digits, one dot, digits.
-LAP_TIME_TEXT = r"^([0-9]+):([0-9]+)\.([0-9]+)$"
+LAP_TIME_TEXT = r"^([0-9]+):([0-9]+)\.([0-9]+)\z"
 # A time of day HH:MM:SS.
-TIME_OF_DAY_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _c(c: str | Column) -> Column:

@@ -16,9 +16,8 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 def iso_timestamp_text(ts: str | Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS``, plus ``.ffffff`` only when the microseconds are not zero."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    base = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(t, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    text = F.replace(t.cast("string"), F.lit(" "), F.lit("T"))  # unlike date_format, blind to the session's time zone
+    return F.when(F.instr(text, ".") == 0, text).otherwise(F.rpad(text, 26, "0"))
 
 
 def ordered_array(ordinal: str, fields: list[Column | str]) -> Column:

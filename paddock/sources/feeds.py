@@ -28,7 +28,8 @@ def is_success(status: str = "http_status") -> F.Column:
 
 def with_document(payloads: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed body, NULL when unreadable) and ``good``."""
-    doc = F.try_parse_json("body")
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit(',"_end":0}')))  # fails on text after the value
+    doc = F.when(whole.isNotNull(), F.try_parse_json("body"))
     return payloads.withColumn("doc", doc).withColumn(
         "good", is_success() & F.col("doc").isNotNull())
 

@@ -23,8 +23,13 @@ FEATURES = ["grid", "season_year", "early_position", "early_pit_stops", "has_tim
 
 
 def early_timing(snapshots: DataFrame, by_lap: int = EARLY_LAP) -> DataFrame:
-    """Per entry: position and pit stops at its latest capture with lap 1..by_lap."""
-    early = snapshots.where(F.col("lap").between(1, by_lap) & F.col("position").isNotNull())
+    """Per entry: position and pit stops at its latest capture with lap 1..by_lap.
+
+    Only cars still racing count: the final classification of a car that retired early
+    would give the finishing order away.
+    """
+    early = snapshots.where(F.col("lap").between(1, by_lap) & F.col("position").isNotNull()
+                            & F.col("status").isin("RUNNING", "IN_PIT"))
     best = early.groupBy("race_entry_id").agg(
         F.max(F.struct("lap", "captured_at", "position", "pit_stops")).alias("e"))
     return best.select("race_entry_id", F.col("e.position").alias("early_position"),

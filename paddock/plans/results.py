@@ -54,9 +54,14 @@ def _standings(results, races, key: str, out_key: str) -> DataFrame:
     r = with_season(unique_results(results), races)
     agg = r.groupBy("season_year", key).agg(
         _points().alias("points"), F.count(F.when(F.col("position") == "1", 1)).alias("wins"))
-    w = Window.partitionBy("season_year").orderBy(F.col("points").desc())
-    return agg.select("season_year", F.col(key).alias(out_key), "points", "wins",
-                      F.rank().over(w).alias("rank"))
+    # Only distinct point totals are ranked, so a season with very many drivers is no single task.
+    totals = agg.groupBy("season_year", "points").agg(F.count("*").alias("n"))
+    above = (Window.partitionBy("season_year").orderBy(F.col("points").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = totals.select("season_year", "points",
+                          (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return agg.join(ranks, ["season_year", "points"]).select(
+        "season_year", F.col(key).alias(out_key), "points", "wins", "rank")
 
 
 def championship_standings(results, races) -> DataFrame:
@@ -178,11 +183,15 @@ def results_normalised(results, status) -> DataFrame:
         status_code("_status").alias("status"))
 
 
-def distinct_drivers_approx(results, races, rsd: float = 0.01) -> DataFrame:
-    """Exact result count and HyperLogLog++ estimate of distinct drivers per season."""
-    r = with_season(results, races)
+def distinct_drivers_approx(results, races, rsd: float = 0.004) -> DataFrame:
+    """Exact result count and HyperLogLog++ estimate of distinct drivers per season.
+
+    Repeated results go first: a distinct count beside the sketch would send a sketch
+    with every result through the shuffle.
+    """
+    r = with_season(unique_results(results), races)
     return r.groupBy("season_year").agg(
-        F.countDistinct("resultId").alias("results"),
+        F.count("resultId").alias("results"),
         F.approx_count_distinct("driverId", rsd).alias("drivers"))
 
 

@@ -81,8 +81,10 @@ def board_as_of(snapshots: DataFrame, races: DataFrame, entries: DataFrame, driv
         F.col("raceId").alias("race_id"),
         (race_start("date", "time") + F.expr(f"INTERVAL {after_start}")).alias("_cutoff"),
     )
-    early = snapshots.join(cutoff, "race_id").where(F.col("captured_at") <= F.col("_cutoff"))
-    rows = rows_at_latest(early.drop("_cutoff"), ["race_id"], "captured_at")
+    captures = snapshots.select("race_id", "captured_at").distinct()
+    shown = (captures.join(cutoff, "race_id").where(F.col("captured_at") <= F.col("_cutoff"))
+             .groupBy("race_id").agg(F.max("captured_at").alias("captured_at")))
+    rows = snapshots.join(shown, ["race_id", "captured_at"], "left_semi")
     return decorate_board(rows, entries, drivers, constructors)
 
 

@@ -31,15 +31,37 @@ def stints(snapshots: DataFrame) -> DataFrame:
                       "first_lap", "last_lap", "captures")
 
 
+def pit_stop_losses(snapshots: DataFrame, laps: DataFrame) -> DataFrame:
+    """What every pit stop cost: its lap's time against the entry's median lap without a stop.
+
+    A lap recorded twice counts once, with its least time. Stops whose lap was not
+    recorded stay, with NULLs.
+    """
+    stops = stints(snapshots).where(F.col("stint") >= 2).select(
+        "race_id", "race_entry_id", "stint", F.col("first_lap").alias("lap_number"))
+    times = laps.groupBy("race_id", "race_entry_id", "lap_number").agg(F.min("lap_time_ms").alias("lap_time_ms"))
+    lap = ["race_id", "race_entry_id", "lap_number"]
+    normal = (times.join(stops.select(*lap).distinct(), lap, "left_anti")
+              .groupBy("race_id", "race_entry_id").agg(F.median("lap_time_ms").alias("normal_ms")))
+    return (stops.join(times, lap, "left").join(normal, ["race_id", "race_entry_id"], "left")
+            .select("race_id", "race_entry_id", "stint", "lap_number", "lap_time_ms",
+                    (F.col("lap_time_ms") - F.col("normal_ms")).alias("loss_ms")))
+
+
 def position_history(snapshots: DataFrame) -> DataFrame:
-    """Each entry's position at every capture and places gained since its previous one."""
+    """Each entry's position at every capture and places gained since its previous one.
+
+    The previous position belongs to the greatest earlier capture. It is found in chunks,
+    so that a car with very many captures is no single task.
+    """
     per = (snapshots.where(F.col("position").isNotNull())
            .groupBy("race_id", "race_entry_id", "captured_at")
            .agg(F.min("position").alias("position")))
-    w = Window.partitionBy("race_id", "race_entry_id").orderBy("captured_at")
-    prev = F.lag("position").over(w)
-    return per.select("race_id", "race_entry_id", "captured_at", "position",
-                      prev.alias("previous_position")).withColumn(
+    per = per.select(F.struct("race_id", "race_entry_id").alias("car"), "captured_at", "position",
+                     F.struct("captured_at", "position").alias("reading"))
+    found = max_of_earlier(per, "car", "captured_at", "reading", "before")
+    return found.select("car.*", "captured_at", "position",
+                        F.col("before.position").alias("previous_position")).withColumn(
         "places_gained", F.col("previous_position") - F.col("position"))
 
 
@@ -72,6 +94,11 @@ def run_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return stints(Tables(spark, data_dir).snapshots)
 
 
+def run_pit_stop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pit_stop_losses(t.snapshots, t.laps)
+
+
 def run_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_history(Tables(spark, data_dir).snapshots)
 
@@ -95,6 +122,22 @@ WHERE status IN ('RUNNING', 'IN_PIT') AND pit_stops IS NOT NULL AND lap IS NOT N
 GROUP BY race_id, race_entry_id, pit_stops
 """
 
+PIT_STOP_LOSSES_SQL = """
+WITH stops AS (
+  SELECT race_id, race_entry_id, pit_stops + 1 AS stint, min(lap) AS lap_number
+  FROM timing_snapshots
+  WHERE status IN ('RUNNING', 'IN_PIT') AND pit_stops >= 1 AND lap IS NOT NULL
+  GROUP BY race_id, race_entry_id, pit_stops),
+times AS (SELECT race_id, race_entry_id, lap_number, min(lap_time_ms) AS t FROM lap_times GROUP BY ALL),
+normal AS (
+  SELECT race_id, race_entry_id, median(t) AS usual FROM times
+  WHERE (race_id, race_entry_id, lap_number) NOT IN (SELECT (race_id, race_entry_id, lap_number) FROM stops)
+  GROUP BY ALL)
+SELECT s.race_id, s.race_entry_id, s.stint, s.lap_number, t.t AS lap_time_ms, t.t - n.usual AS loss_ms
+FROM stops s LEFT JOIN times t USING (race_id, race_entry_id, lap_number)
+LEFT JOIN normal n USING (race_id, race_entry_id)
+"""
+
 POSITION_HISTORY_SQL = """
 WITH p AS (SELECT race_id, race_entry_id, captured_at, min(position) AS position
            FROM timing_snapshots WHERE position IS NOT NULL GROUP BY 1, 2, 3)

@@ -61,6 +61,33 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
         "places_gained", F.col("previous_position") - F.col("position"))
 
 
+def overtakes(laps: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Who passed whom on each lap: pairs that swapped order between two consecutive laps.
+
+    Only entries with both laps are compared. ``passed_pitted`` tells whether the passed
+    car's recorded pit stops rose on that lap; NULL if either count is missing.
+    """
+    chart = lap_chart(laps.dropDuplicates(["race_id", "race_entry_id", "lap_number"]))
+    by_entry = Window.partitionBy("race_id", "race_entry_id").orderBy("lap_number")
+    moves = chart.select("race_id", "lap_number", "race_entry_id", "position",
+                         F.lag("position").over(by_entry).alias("before"),
+                         F.lag("lap_number").over(by_entry).alias("last")
+                         ).where(F.col("last") == F.col("lap_number") - 1)
+    passed = moves.select("race_id", "lap_number", F.col("race_entry_id").alias("passed_entry_id"),
+                          F.col("position").alias("passed_position"), F.col("before").alias("passed_before"))
+    pairs = moves.join(passed, ["race_id", "lap_number"]).where(
+        (F.col("before") > F.col("passed_before")) & (F.col("position") < F.col("passed_position")))
+    stops = (snapshots.where(F.col("status").isin("RUNNING", "IN_PIT"))
+             .groupBy("race_id", F.col("race_entry_id").alias("passed_entry_id"), F.col("lap").alias("lap_number"))
+             .agg(F.max("pit_stops").alias("stops")))
+    earlier = stops.select("race_id", "passed_entry_id", (F.col("lap_number") + 1).alias("lap_number"),
+                           F.col("stops").alias("stops_before"))
+    key = ["race_id", "passed_entry_id", "lap_number"]
+    return pairs.join(stops, key, "left").join(earlier, key, "left").select(
+        "race_id", "lap_number", "race_entry_id", "passed_entry_id",
+        (F.col("stops") > F.col("stops_before")).alias("passed_pitted"))
+
+
 def race_sector_bests(laps: DataFrame) -> DataFrame:
     """Fastest time in each sector of every race and who set it.
 
@@ -119,6 +146,11 @@ def lap_time_consistency(laps: DataFrame) -> DataFrame:
         F.stddev_samp(F.col("lap_time_ms").cast("double")).alias("stddev_ms"))
 
 
+def run_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return overtakes(t.laps, t.snapshots)
+
+
 def run_lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_chart(Tables(spark, data_dir).laps)
 
@@ -240,3 +272,23 @@ SELECT race_id, race_entry_id, count(*) AS laps, avg(lap_time_ms) AS mean_ms,
        stddev_samp(lap_time_ms) AS stddev_ms
 FROM lap_times GROUP BY 1, 2
 """
+
+OVERTAKES_SQL = """
+WITH run AS (
+  SELECT race_id, race_entry_id, lap_number, sum(lap_time_ms) OVER (
+    PARTITION BY race_id, race_entry_id ORDER BY lap_number) AS total
+  FROM lap_times),
+chart AS (SELECT *, rank() OVER (PARTITION BY race_id, lap_number ORDER BY total, race_entry_id) AS pos FROM run),
+moves AS (
+  SELECT n.race_id, n.lap_number, n.race_entry_id, n.pos, b.pos AS before
+  FROM chart n JOIN chart b ON b.race_id = n.race_id AND b.race_entry_id = n.race_entry_id
+    AND b.lap_number = n.lap_number - 1),
+stops AS (
+  SELECT race_id, race_entry_id, lap, max(pit_stops) AS n FROM timing_snapshots
+  WHERE status IN ('RUNNING', 'IN_PIT') GROUP BY ALL)
+SELECT a.race_id, a.lap_number, a.race_entry_id, p.race_entry_id AS passed_entry_id, s.n > e.n AS passed_pitted
+FROM moves a JOIN moves p ON p.race_id = a.race_id AND p.lap_number = a.lap_number
+  AND a.before > p.before AND a.pos < p.pos
+LEFT JOIN stops s ON s.race_id = p.race_id AND s.race_entry_id = p.race_entry_id AND s.lap = p.lap_number
+LEFT JOIN stops e ON e.race_id = p.race_id AND e.race_entry_id = p.race_entry_id AND e.lap = p.lap_number - 1
+"""

@@ -124,6 +124,24 @@ def live_board(payloads: DataFrame) -> DataFrame:
     return board_from_winners(record_winners(current_bodies(payloads), scope, ["seq"]), scope)
 
 
+def latest_session_board(payloads: DataFrame, session_key: int | None = None) -> DataFrame:
+    """Live leaderboard of one session: the chosen one, or the one whose current poll landed last.
+
+    A poll lands with the last of its four bodies, and landing again does not make it later.
+    Among sessions that landed at once, the greatest key is the latest. Only one key passes
+    through the driver, and it reaches the scan as a filter.
+    """
+    if session_key is None:
+        good = feeds.with_document(payloads.where(F.col("feed").isin(*FEEDS))).where("good")
+        landed = (good.groupBy(*feeds.POLL, "feed").agg(F.min("landed_at").alias("landed_at"))
+                  .groupBy(*feeds.POLL).agg(F.count("*").alias("n"), F.max("landed_at").alias("landed_at"))
+                  .where(F.col("n") == len(FEEDS)))
+        current = landed.groupBy("session_key").agg(F.max_by("landed_at", "poll_id").alias("landed_at"))
+        latest = current.agg(F.max(F.struct("landed_at", "session_key")).alias("s")).first().s
+        session_key = latest.session_key if latest else None
+    return live_board(payloads.where(F.col("session_key") == F.lit(session_key)))
+
+
 def live_board_replay(payloads: DataFrame) -> DataFrame:
     """The board every complete poll would have shown had it been the newest."""
     bodies = feeds.complete_good_bodies(feeds.good_bodies(payloads))
@@ -270,6 +288,10 @@ def run_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_board(_payloads(spark, data_dir))
 
 
+def run_latest_session_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_session_board(_payloads(spark, data_dir))
+
+
 def run_live_board_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_board_replay(_payloads(spark, data_dir))
 

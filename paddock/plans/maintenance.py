@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import settings
+from paddock.plans.quality import entry_result_mismatches
 from paddock.sources.tables import Tables
 
 SNAPSHOT_VALUE_COLUMNS = [
@@ -79,6 +80,24 @@ def cascade_delete(entries: DataFrame, snapshots: DataFrame, laps: DataFrame,
             "lap_times": facts(laps).select(*laps.columns, "_removed")}
 
 
+def delete_entries(entries: DataFrame, snapshots: DataFrame, laps: DataFrame, chosen: DataFrame,
+                   out_dir: str) -> DataFrame:
+    """Delete the chosen entries with all their timing and lap rows, whichever race those name.
+
+    Writes the three tables without them to ``out_dir/<table>`` and returns the rows
+    removed with each entry. Ids in ``chosen`` that no entry has are ignored.
+    """
+    gone = entries.join(chosen.select("race_entry_id").distinct(), "race_entry_id", "left_semi").select("race_entry_id")
+    result = gone
+    for name, df, count in (("race_entries", entries, None), ("timing_snapshots", snapshots, "snapshots_removed"),
+                            ("lap_times", laps, "laps_removed")):
+        df.join(gone, "race_entry_id", "left_anti").select(*df.columns).write.parquet(f"{out_dir}/{name}")
+        if count:
+            removed = df.groupBy("race_entry_id").agg(F.count("*").alias(count))
+            result = result.join(removed, "race_entry_id", "left").fillna(0, [count])
+    return result
+
+
 def write_pruned(spark: SparkSession, flagged: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the kept rows of each table to ``out_dir/<table>``; count removed and kept.
 
@@ -120,6 +139,13 @@ def run_delete_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_pruned(spark, flagged, settings.work_dir(spark, "delete_races"))
 
 
+def run_delete_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete every entry that disagrees with the results, so that a load can add it afresh."""
+    t = Tables(spark, data_dir)
+    wrong = entry_result_mismatches(t.entries, t.results)
+    return delete_entries(t.entries, t.snapshots, t.laps, wrong, settings.work_dir(spark, "delete_entries"))
+
+
 # --- the same results in plain SQL (DuckDB), checked by the tests -------------------
 
 DUPLICATE_SNAPSHOTS_SQL = """

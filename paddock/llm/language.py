@@ -23,7 +23,7 @@ from paddock.llm.frames import batch, texts, type_of
 UNKNOWN = "und"
 SPACE, OTHER = 0, 1  # symbols of anything that is no letter, and of letters that no sample has
 PIECE = 256  # characters that are parsed in one go; each piece of a text begins a phrase of its own
-AT_ONCE = 2_000_000  # characters held in memory at once, unless one text is longer
+AT_ONCE = 200  # texts in memory as numbers at once
 
 
 @dataclass(frozen=True, eq=False)
@@ -175,17 +175,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text",
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found, waiting, size = [], [], 0
-            for text in texts(rows.column(0)):
-                waiting.append(text.lower())
-                size += len(text)
-                if size > AT_ONCE:
-                    found += judge(waiting)
-                    waiting, size = [], 0
-            found += judge(waiting) if waiting else []
-            yield batch([*kept, "lang_pred", "score"],
-                        [*rows.columns[1:], pa.array([f[0] for f in found], pa.string()),
-                         pa.array([f[1] for f in found], pa.float64())])
+            for at in range(0, rows.num_rows, AT_ONCE):
+                some = rows.slice(at, AT_ONCE)
+                found = list(judge([t.lower() for t in texts(some.column(0))]))
+                yield batch([*kept, "lang_pred", "score"],
+                            [*some.columns[1:], pa.array([f[0] for f in found], pa.string()),
+                             pa.array([f[1] for f in found], pa.float64())])
 
     schema = ", ".join([*(f"`{c}` {type_of(docs, c)}" for c in kept), "lang_pred string", "score double"])
     return docs.select(F.col(text_column).alias("text to judge"), *kept).mapInArrow(work, schema)

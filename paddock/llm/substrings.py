@@ -89,7 +89,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Takes repeated passages out of every document.
 
     Returns one row per input row: the id, ``text`` without the passages, ``removed_words``,
-    ``kept_in``, the ids of the documents that keep a copy of what repeats, and the columns
+    ``kept_in``, the ids of the documents that keep chunks found here too, and the columns
     named in ``kept``. A text that
     is all copies becomes empty, a null text stays null. Rows that share an id count as one
     document. Rows with a null id lose only what repeats within their own text.

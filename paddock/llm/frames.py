@@ -46,4 +46,4 @@ def class_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
               .where(F.col("id").isNotNull() & F.col("label").isNotNull())
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class))
     known = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").isNotNull())
-    return known.join(chosen, "id").select("text", "label")
+    return known.join(F.broadcast(chosen), "id").select("text", "label")  # per_class rows a label at most

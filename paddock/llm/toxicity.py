@@ -51,14 +51,17 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_column: s
     sample = class_sample(docs.where(F.length(text_column) <= LONGEST_SAMPLE), labels, label, per_class,
                           id_column, text_column)
     rows = sample.orderBy("text", "label").collect()
-    return fit([signs(r.text) for r in rows], np.array([r.label > 0 for r in rows], bool))
+    return fit([r.text for r in rows], np.array([r.label > 0 for r in rows], bool))
 
 
-def fit(found: list[set[str]], toxic: np.ndarray, most: int = 400) -> ToxicityModel:
-    """The model of labelled sets of signs. With one class only, every score is that class's share."""
+def fit(sample: list[str], toxic: np.ndarray, most: int = 400) -> ToxicityModel:
+    """The model of labelled texts. With one class only, every score is that class's share."""
     if toxic.all() or not toxic.any():
         return ToxicityModel({}, np.zeros(0), 6.0 if len(toxic) and toxic.all() else -6.0)
-    voters = mine_voters(found, toxic, most)
+    inside = Counter(s for text, t in zip(sample, toxic) if t for s in signs(text))
+    inside = {s: n for s, n in inside.items() if n >= 4}
+    found = [signs(text) & inside.keys() for text in sample]  # all else in the texts needs no memory
+    voters = mine_voters(inside, found, toxic, most)
     votes = np.zeros((len(found), len(voters)))
     for row, some in enumerate(found):
         votes[row, [voters[s] for s in some & voters.keys()]] = 1
@@ -66,11 +69,9 @@ def fit(found: list[set[str]], toxic: np.ndarray, most: int = 400) -> ToxicityMo
     return ToxicityModel(voters, *linear_model(votes, posterior))
 
 
-def mine_voters(found: list[set[str]], toxic: np.ndarray, most: int) -> dict[str, int]:
-    """Signs that occur in several toxic texts and hardly in others, best first."""
-    inside = Counter(s for some, t in zip(found, toxic) if t for s in some)
-    inside = {s: n for s, n in inside.items() if n >= 4}
-    outside = Counter(s for some, t in zip(found, toxic) if not t for s in some & inside.keys())
+def mine_voters(inside: dict[str, int], found: list[set[str]], toxic: np.ndarray, most: int) -> dict[str, int]:
+    """Of the signs of several toxic texts, with their counts, those that hardly occur in others, best first."""
+    outside = Counter(s for some, t in zip(found, toxic) if not t for s in some)
     share = (~toxic).sum() / toxic.sum()
     lift = {s: n * share / (outside[s] + 0.5) for s, n in inside.items()}
     chosen = sorted((s for s in inside if lift[s] >= 8), key=lambda s: (-inside[s] * np.log(lift[s]), s))

@@ -61,9 +61,10 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
               .where(F.col("id").isNotNull())
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= samples))
     middle = F.greatest(F.lit(1), (F.length(text_column) - sample_chars) / 2).cast("int")
+    # What was chosen has ``samples`` rows a language at most, so it goes to the texts.
     excerpts = known.select(F.col(id_column).alias("id"),
                             F.substring(F.col(text_column), middle, F.lit(sample_chars)).alias("text"))
-    rows = chosen.join(excerpts, "id").orderBy("lang", "place", "text").select("lang", "text").collect()
+    rows = excerpts.join(F.broadcast(chosen), "id").orderBy("lang", "place", "text").select("lang", "text").collect()
     by_language: dict[str, list[str]] = {}
     for lang, text in rows:
         by_language.setdefault(lang, []).append(text.lower())

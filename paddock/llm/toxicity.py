@@ -60,20 +60,22 @@ def fit(sample: list[str], toxic: np.ndarray, most: int = 400) -> ToxicityModel:
         return ToxicityModel({}, np.zeros(0), 6.0 if len(toxic) and toxic.all() else -6.0)
     inside = Counter(s for text, t in zip(sample, toxic) if t for s in signs(text))
     inside = {s: n for s, n in inside.items() if n >= 4}
-    found = [signs(text) & inside.keys() for text in sample]  # all else in the texts needs no memory
-    voters = mine_voters(inside, found, toxic, most)
-    votes = np.zeros((len(found), len(voters)))
-    for row, some in enumerate(found):
-        votes[row, [voters[s] for s in some & voters.keys()]] = 1
+    outside = Counter(s for text, t in zip(sample, toxic) if not t for s in signs(text) & inside.keys())
+    voters = mine_voters(inside, outside, (~toxic).sum() / toxic.sum(), most)
+    votes = np.zeros((len(sample), len(voters)))
+    for row, text in enumerate(sample):
+        votes[row, [voters[s] for s in signs(text) & voters.keys()]] = 1
     posterior = label_model(votes, toxic)
     return ToxicityModel(voters, *linear_model(votes, posterior))
 
 
-def mine_voters(inside: dict[str, int], found: list[set[str]], toxic: np.ndarray, most: int) -> dict[str, int]:
-    """Of the signs of several toxic texts, with their counts, those that hardly occur in others, best first."""
-    outside = Counter(s for some, t in zip(found, toxic) if not t for s in some)
-    share = (~toxic).sum() / toxic.sum()
-    lift = {s: n * share / (outside[s] + 0.5) for s, n in inside.items()}
+def mine_voters(inside: dict[str, int], outside: dict[str, int], share: float, most: int) -> dict[str, int]:
+    """Signs that toxic texts have far more often than others, best first.
+
+    ``inside`` and ``outside`` count the toxic and the other texts that have a sign;
+    ``share`` is the number of other texts for each toxic one.
+    """
+    lift = {s: n * share / (outside.get(s, 0) + 0.5) for s, n in inside.items()}
     chosen = sorted((s for s in inside if lift[s] >= 8), key=lambda s: (-inside[s] * np.log(lift[s]), s))
     return {s: i for i, s in enumerate(chosen[:most])}
 

@@ -10,8 +10,8 @@ first attempt.
 Keyed tables are compacted: every ``compact_every`` batches the writing batch
 also stores every key's current rows as a base (``<path>/_base/upto=<id>``).
 A reader inside batch ``N`` then reads the latest base below ``N`` plus the few
-batches after it, by explicit paths, so the cost of a batch does not grow with
-the age of the stream.
+batches after it, by explicit paths. A new base still reads every key, so its cost
+grows with the number of keys ever written.
 """
 
 from __future__ import annotations

@@ -38,6 +38,7 @@ class Benchmark:
     words: list[list[bytes]]
     answers: list[list[bytes]]
     terms: dict[bytes, int]
+    distinct: list[frozenset[bytes]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,7 +65,7 @@ def read_benchmark(benchmark: DataFrame, id_column: str = "item_id", text_column
     words = [words_of(r[1]) for r in items]
     answers = [next((w for s in reversed(re.split(r"[.!?\n]", r[1])) if (w := words_of(s))), []) for r in items]
     terms = {w: i for i, w in enumerate(sorted({w for item in words for w in item}))}
-    return Benchmark([r[0] for r in items], words, answers, terms)
+    return Benchmark([r[0] for r in items], words, answers, terms, [frozenset(w) for w in words])
 
 
 def blocks_of(some: list[list[bytes]], terms: dict[bytes, int], known: np.ndarray) -> tuple:
@@ -182,7 +183,6 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         passages = add_up(space.vectors[ids], block, len(owners))
         joined = passages[:-1] + passages[1:] * (owners[1:] == owners[:-1])[:, None]
         passages = _unit(np.concatenate([joined, passages[-1:]]))
-        distinct = [frozenset(words) for words in asked.words]
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for at in range(0, len(passages), 4096):
             cosines = passages[at:at + 4096] @ space.items.T
@@ -190,7 +190,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                 doc, words = int(owners[at + row]), asked.words[item]
                 start = (at + row - int(firsts[doc])) * BLOCK
                 text = some[doc][max(0, start - len(words)):start + 2 * BLOCK + len(words)]
-                if len(distinct[item].difference(text)) > (1 - paraphrase) * len(words):
+                if len(asked.distinct[item].difference(text)) > (1 - paraphrase) * len(words):
                     continue  # too many of the item's words are missing for any order
                 overlap = common_subsequence(words, text) / len(words)
                 telling = {w for w in asked.answers[item] if space.informative[asked.terms[w]]}

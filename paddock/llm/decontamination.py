@@ -43,9 +43,9 @@ class Benchmark:
 
 @dataclass(frozen=True, eq=False)
 class Space:
-    """Weighted term vectors of the latent space, zero for words too common to tell texts apart."""
+    """Weighted terms of the latent space as columns, zero for words too common to tell texts apart."""
 
-    vectors: np.ndarray
+    terms: np.ndarray
     items: np.ndarray
     informative: np.ndarray
 
@@ -79,12 +79,11 @@ def blocks_of(some: list[list[bytes]], terms: dict[bytes, int], known: np.ndarra
     return ids[chosen], block[chosen], np.repeat(np.arange(len(some)), counts), firsts
 
 
-def add_up(rows: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
-    """Sums of the rows of each key. Keys are in order."""
-    out = np.zeros((size, rows.shape[1]), rows.dtype)
-    if len(keys):
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        out[keys[starts]] = np.add.reduceat(rows, starts, axis=0)
+def add_up(table: np.ndarray, picks: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the picked columns of a table for each key, row by row, so that a row stays in the cache."""
+    out = np.empty((len(table), size), np.float32)
+    for row, sums in zip(table, out):
+        sums[:] = np.bincount(keys, row[picks], size)
     return out
 
 
@@ -117,16 +116,14 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, ran
     columns = [f"y{i}" for i in range(rank)]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weighted = np.zeros((size, rank)), weights[:, None] * random
+        total, weighted = np.zeros((rank, size)), np.ascontiguousarray((weights[:, None] * random).T)
         for rows in batches:
             for at in range(0, rows.num_rows, AT_ONCE):
                 some = [words_of(t) for t in texts(rows.column(0).slice(at, AT_ONCE))]
                 ids, block, owners, _ = blocks_of(some, terms, known)
-                projected = add_up(weighted[ids], block, len(owners))
-                order = np.argsort(ids, kind="stable")
-                total += add_up(projected[block[order]], ids[order], size)
-        used = np.flatnonzero(total.any(axis=1))
-        yield batch(["term", *columns], [used, *(total[used] * weights[used, None]).T])
+                total += add_up(add_up(weighted, ids, block, len(owners)), block, ids, size)
+        used = np.flatnonzero(total.any(axis=0))
+        yield batch(["term", *columns], [used, *(total[:, used] * weights[used])])
 
     summed = (docs.mapInArrow(multiply, "term long, " + ", ".join(f"{c} double" for c in columns))
               .groupBy("term").agg(*(F.sum(c) for c in columns)))
@@ -138,7 +135,7 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, ran
     left, _, _ = np.linalg.svd(product @ (vectors[:, large] / np.sqrt(values[large])), full_matrices=False)
     term_vectors = (weights[:, None] * left).astype(np.float32)
     items = np.array([term_vectors[[terms[w] for w in words]].sum(axis=0) for words in benchmark.words])
-    return Space(term_vectors, _unit(items), known)
+    return Space(np.ascontiguousarray(term_vectors.T), _unit(items), known)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -180,7 +177,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     def matches(some: list[list[bytes]]) -> Iterator[tuple[int, int, float, float]]:
         asked, space = shared.value
         ids, block, owners, firsts = blocks_of(some, asked.terms, space.informative)
-        passages = add_up(space.vectors[ids], block, len(owners))
+        passages = add_up(space.terms, ids, block, len(owners)).T
         joined = passages[:-1] + passages[1:] * (owners[1:] == owners[:-1])[:, None]
         passages = _unit(np.concatenate([joined, passages[-1:]]))
         best: dict[tuple[int, int], tuple[float, float]] = {}

@@ -9,8 +9,8 @@ classification timing rows, which are appended without a duplicate check
 
 Values the stored vocabulary needs converted (car numbers, lap times, start
 times) fail the job when unconvertible; ``extract_bad_values`` lists them
-beforehand. ``load_all`` stages every would-be row, validates the would-be
-tables against all declared rules and writes only when nothing is broken.
+beforehand. ``load_all`` writes every new row aside, validates the would-be
+tables against all declared rules and adds the rows only when nothing is broken.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import settings
@@ -27,7 +27,7 @@ from paddock.functions.columns import (
     lap_time_ms, leader_gap, race_start, status_code, strict_integer, time_of_day_is_bad,
 )
 from paddock.operators.filters import DEFAULTS, RaceSelection, conform, race_filter
-from paddock.operators.keys import Sequences, assign_ids, id_floor, insert_if_absent
+from paddock.operators.keys import assign_ids, id_floor, insert_if_absent
 from paddock.plans import quality
 from paddock.schemas import (
     CODE_WIDTH, FOREIGN_KEYS, LOAD_ORDER, NOT_NULL, RANGES, STORED_SCHEMAS, UNIQUE,
@@ -35,7 +35,8 @@ from paddock.schemas import (
 from paddock.sources.extracts import (
     Extracts, materialise_extracts, read_csv_extracts, read_parquet_extracts,
 )
-from paddock.sources.tables import Tables
+from paddock.sources.store import Store
+from paddock.sources.tables import Tables, table_path
 
 SNAPSHOT_COLUMNS = [f.name for f in STORED_SCHEMAS["timing_snapshots"].fields]
 LAP_COLUMNS = [f.name for f in STORED_SCHEMAS["lap_times"].fields]
@@ -101,15 +102,11 @@ def entry_candidates(x: Extracts) -> DataFrame:
         F.col("grid").alias("grid_position"))
 
 
-def load_race_entries(x: Extracts, entries: DataFrame, floor: int | None = None) -> DataFrame:
-    """Entries for race/driver pairs not yet present; the lowest resultId wins a shared drive.
-
-    New ids start above ``floor`` (by default the largest id in ``entries``).
-    """
+def load_race_entries(x: Extracts, entries: DataFrame) -> DataFrame:
+    """Entries for race/driver pairs not yet present; the lowest resultId wins a shared drive."""
     new = insert_if_absent(entry_candidates(x), entries, ["race_id", "driver_id"],
                            [F.col("resultId")]).drop("resultId")
-    start = floor if floor is not None else id_floor(entries, "race_entry_id")
-    return assign_ids(new, "race_entry_id", start)
+    return assign_ids(new, "race_entry_id", id_floor(entries, "race_entry_id"))
 
 
 def all_entries(entries: DataFrame, added: DataFrame) -> DataFrame:
@@ -136,12 +133,10 @@ def snapshot_candidates(x: Extracts, entries: DataFrame) -> DataFrame:
     return shaped.drop("snapshot_id")
 
 
-def load_snapshots(x: Extracts, entries: DataFrame, snapshots: DataFrame,
-                   floor: int | None = None) -> DataFrame:
+def load_snapshots(x: Extracts, entries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Final-classification rows to append, no duplicate check (a reload doubles them)."""
     rows = snapshot_candidates(x, entries).drop("resultId")
-    start = floor if floor is not None else id_floor(snapshots, "snapshot_id")
-    return assign_ids(rows, "snapshot_id", start)
+    return assign_ids(rows, "snapshot_id", id_floor(snapshots, "snapshot_id"))
 
 
 def reload_snapshots_once(x: Extracts, entries: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -151,8 +146,7 @@ def reload_snapshots_once(x: Extracts, entries: DataFrame, snapshots: DataFrame)
     return assign_ids(rows, "snapshot_id", id_floor(snapshots, "snapshot_id"))
 
 
-def load_lap_times(x: Extracts, entries: DataFrame, laps: DataFrame,
-                   floor: int | None = None) -> DataFrame:
+def load_lap_times(x: Extracts, entries: DataFrame, laps: DataFrame) -> DataFrame:
     """Only the fastest lap of each result, skipping laps already stored for that entry."""
     ent = entries.select(F.col("race_id").alias("raceId"), F.col("driver_id").alias("driverId"),
                          "race_entry_id")
@@ -165,8 +159,7 @@ def load_lap_times(x: Extracts, entries: DataFrame, laps: DataFrame,
         "lap_time_id")
     new = insert_if_absent(cand, laps, ["race_id", "race_entry_id", "lap_number"],
                            [F.col("resultId")]).drop("resultId")
-    start = floor if floor is not None else id_floor(laps, "lap_time_id")
-    return assign_ids(new, "lap_time_id", start)
+    return assign_ids(new, "lap_time_id", id_floor(laps, "lap_time_id"))
 
 
 # --- validation and the all-or-nothing load ------------------------------------------
@@ -189,19 +182,16 @@ ID_COLUMNS = {"race_entries": "race_entry_id", "timing_snapshots": "snapshot_id"
               "lap_times": "lap_time_id"}
 
 
-def build_tables(x: Extracts, entries: DataFrame, snapshots: DataFrame, laps: DataFrame,
-                 floors: dict[str, int] | None = None) -> dict[str, DataFrame]:
+def build_tables(x: Extracts, entries: DataFrame, snapshots: DataFrame, laps: DataFrame) -> dict[str, DataFrame]:
     """New rows of all eight stored tables, columns in stored order."""
-    floors = floors or {}
-    added_entries = load_race_entries(x, entries, floors.get("race_entries"))
+    added_entries = load_race_entries(x, entries)
     every_entry = all_entries(entries, added_entries)
     new = {
         "seasons": load_seasons(x), "circuits": load_circuits(x),
         "constructors": load_constructors(x), "drivers": load_drivers(x),
         "races": load_races(x), "race_entries": added_entries,
-        "timing_snapshots": load_snapshots(x, every_entry, snapshots,
-                                           floors.get("timing_snapshots")),
-        "lap_times": load_lap_times(x, every_entry, laps, floors.get("lap_times")),
+        "timing_snapshots": load_snapshots(x, every_entry, snapshots),
+        "lap_times": load_lap_times(x, every_entry, laps),
     }
     return {k: v.select(*[f.name for f in STORED_SCHEMAS[k].fields]) for k, v in new.items()}
 
@@ -248,73 +238,57 @@ class LoadOutcome:
     written: bool
 
 
-def load_all(spark: SparkSession, x: Extracts, existing: dict[str, DataFrame],
-             store_dir: str, races: RaceSelection = None) -> LoadOutcome:
-    """Load every race of the extracts, all or nothing.
+def load_all(spark: SparkSession, x: Extracts, store: Store, races: RaceSelection = None) -> LoadOutcome:
+    """Load every race of the extracts into a store, all or nothing.
 
-    1. Build the new rows of all eight tables and stage them (every value is
-       converted here, so a bad value fails the job before any write).
-    2. Validate the would-be tables (existing rows plus staged rows). When
-       ``existing`` holds all eight tables, dimension rows with a present key
-       are skipped and only what the new rows can break is checked
-       (``validate_increment``); otherwise the whole would-be store is checked.
-    3. Only when no rule is broken, append the staged rows to
-       ``store_dir/<table>``: parents before children, timing rows last.
+    1. Fail if the extracts hold a value that the stored tables cannot take.
+    2. Write the new rows of all eight tables to a folder that readers do not see yet.
+    3. Validate the would-be tables (stored rows plus new ones). Once a store has its
+       dimension tables, their rows with a present key are skipped, and only what new
+       rows can break is checked (``validate_increment``).
+    4. Add all eight tables to the store at once if no rule is broken.
 
     ``races`` limits the load to one, many or all (None) races.
     """
     x = select_races(x, races)
-    staging = f"{store_dir}/_staging/{settings.work_dir(spark, 'load').rsplit('/', 1)[-1]}"
-    sequences = Sequences(spark, f"{store_dir}/_sequences")
-    floors = {n: sequences.floor(n, existing[n], c) for n, c in ID_COLUMNS.items()}
-    built = build_tables(x, existing["race_entries"], existing["timing_snapshots"],
-                         existing["lap_times"], floors)
-    whole_store = all(n in existing for n in LOAD_ORDER)
-    if whole_store:
+    if unfit := extract_bad_values(x).limit(10).collect():
+        raise ValueError(f"the extracts hold values that cannot be converted, such as {unfit}")
+    existing = {n: store.read(n) for n in LOAD_ORDER}
+    built = build_tables(x, existing["race_entries"], existing["timing_snapshots"], existing["lap_times"])
+    loaded_before = all(store.paths(n) for n in DIMENSION_KEYS)
+    if loaded_before:
         # dimension rows whose key the store already holds are skipped, never updated;
         # their row rules still apply, so they are checked before being dropped
         candidates = {n: built[n] for n in DIMENSION_KEYS}
         for name, key in DIMENSION_KEYS.items():
             built[name] = built[name].join(existing[name].select(*key), key, "left_anti")
-    added = {}
+    folder = store.new_load()
     for name in LOAD_ORDER:
         rows = built[name]
         if name in ID_COLUMNS:
-            # ids run densely from floor + 1, so the new mark is floor + rows staged
-            added[name] = Observation(f"staged_{name}")
-            rows = rows.observe(added[name], F.count(F.lit(1)).alias("rows"))
-        rows.write.parquet(f"{staging}/{name}")
-    staged = {n: spark.read.parquet(f"{staging}/{n}") for n in LOAD_ORDER}
-    stored = {n: (existing[n] if n in existing else spark.createDataFrame([], STORED_SCHEMAS[n]))
-              .select(*[f.name for f in STORED_SCHEMAS[n].fields]) for n in LOAD_ORDER}
-    if whole_store:
-        dims = {n: candidates[n] for n in DIMENSION_KEYS}
-        found = validate_increment(stored, staged).unionByName(
-            quality.row_rule_violations(dims, {n: NOT_NULL[n] for n in dims if n in NOT_NULL},
-                                        {n: RANGES[n] for n in dims if n in RANGES})).distinct()
+            # each file holds few races, so Parquet statistics let readers skip the others
+            rows = rows.repartitionByRange("race_id", ID_COLUMNS[name]).sortWithinPartitions("race_id")
+        rows.write.parquet(f"{folder}/{name}")
+    added = {n: spark.read.parquet(f"{folder}/{n}").select(*existing[n].columns) for n in LOAD_ORDER}
+    if loaded_before:
+        found = validate_increment(existing, added).unionByName(
+            quality.row_rule_violations(candidates, {n: NOT_NULL[n] for n in candidates if n in NOT_NULL},
+                                        {n: RANGES[n] for n in candidates if n in RANGES})).distinct()
     else:
-        found = validate({n: stored[n].unionByName(staged[n]) for n in LOAD_ORDER})
-    found.write.parquet(f"{staging}/_violations")
-    violations = spark.read.parquet(f"{staging}/_violations")
+        found = validate({n: existing[n].unionByName(added[n]) for n in LOAD_ORDER})
+    found.write.parquet(f"{folder}/violations")
+    violations = spark.read.parquet(f"{folder}/violations")
     ok = violations.isEmpty()
     if ok:
-        for name in LOAD_ORDER:
-            rows = staged[name]
-            if "race_id" in rows.columns:
-                # race-sorted files let Parquet min/max statistics skip other races
-                rows = rows.sortWithinPartitions("race_id")
-            rows.write.mode("append").parquet(f"{store_dir}/{name}")
-        sequences.record({n: floors[n] + int(added[n].get["rows"]) for n in ID_COLUMNS})
+        store.add({n: f"{folder}/{n}" for n in LOAD_ORDER})
     return LoadOutcome(violations, ok)
 
 
-def load_all_from_csv(spark: SparkSession, csv_paths: dict[str, str],
-                      existing: dict[str, DataFrame], store_dir: str) -> LoadOutcome:
+def load_all_from_csv(spark: SparkSession, csv_paths: dict[str, str], store: Store) -> LoadOutcome:
     """Load CSV extracts: every column is materialised first, so a bad value anywhere in
     any file fails the job before a table is touched; then ``load_all``."""
-    staged = f"{store_dir}/_staging/extracts-{settings.work_dir(spark, 'x').rsplit('-', 1)[-1]}"
-    x = materialise_extracts(spark, read_csv_extracts(spark, csv_paths), staged)
-    return load_all(spark, x, existing, store_dir)
+    x = materialise_extracts(spark, read_csv_extracts(spark, csv_paths), f"{store.new_load()}/extracts")
+    return load_all(spark, x, store)
 
 
 # --- jobs over a data folder ----------------------------------------------------------
@@ -323,36 +297,46 @@ def _extracts(spark: SparkSession, data_dir: str) -> Extracts:
     return read_parquet_extracts(spark, data_dir)
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    out = f"{settings.work_dir(spark, 'load')}/{name}"
-    df.write.parquet(out)
-    return spark.read.parquet(out)
+def _new_store(spark: SparkSession, data_dir: str) -> Store:
+    """A new store that begins with the timing tables of a data folder."""
+    store = Store(spark, settings.work_dir(spark, "store"))
+    store.add({n: table_path(data_dir, n) for n in ID_COLUMNS})
+    return store
+
+
+def _appended(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Adds rows to a table of a new store and returns them."""
+    store = _new_store(spark, data_dir)
+    path = f"{store.new_load()}/{name}"
+    df.write.parquet(path)
+    store.add({name: path})
+    return spark.read.parquet(path)
 
 
 def run_load_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, load_seasons(_extracts(spark, data_dir)), "seasons")
+    return _appended(spark, data_dir, load_seasons(_extracts(spark, data_dir)), "seasons")
 
 
 def run_load_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, load_circuits(_extracts(spark, data_dir)), "circuits")
+    return _appended(spark, data_dir, load_circuits(_extracts(spark, data_dir)), "circuits")
 
 
 def run_load_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, load_constructors(_extracts(spark, data_dir)), "constructors")
+    return _appended(spark, data_dir, load_constructors(_extracts(spark, data_dir)), "constructors")
 
 
 def run_load_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, load_drivers(_extracts(spark, data_dir)), "drivers")
+    return _appended(spark, data_dir, load_drivers(_extracts(spark, data_dir)), "drivers")
 
 
 def run_load_races(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, load_races(_extracts(spark, data_dir)), "races")
+    return _appended(spark, data_dir, load_races(_extracts(spark, data_dir)), "races")
 
 
 def run_load_race_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     added = load_race_entries(_extracts(spark, data_dir), t.entries)
-    return _written(spark, added.select("race_id", "driver_id", "constructor_id", "car_number",
+    return _appended(spark, data_dir, added.select("race_id", "driver_id", "constructor_id", "car_number",
                                         "grid_position", "race_entry_id"), "race_entries")
 
 
@@ -371,29 +355,25 @@ LAP_OUTPUT = ["race_id", "race_entry_id", "driver_id", "lap_number", "lap_time_m
 def run_load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _extracts(spark, data_dir)
     rows = load_snapshots(x, _entries_after_load(spark, data_dir, x), Tables(spark, data_dir).snapshots)
-    return _written(spark, rows.select(*SNAPSHOT_OUTPUT), "timing_snapshots")
+    return _appended(spark, data_dir, rows.select(*SNAPSHOT_OUTPUT), "timing_snapshots")
 
 
 def run_reload_snapshots_once(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _extracts(spark, data_dir)
     rows = reload_snapshots_once(x, _entries_after_load(spark, data_dir, x),
                                  Tables(spark, data_dir).snapshots)
-    return _written(spark, rows.select(*SNAPSHOT_OUTPUT), "timing_snapshots")
+    return _appended(spark, data_dir, rows.select(*SNAPSHOT_OUTPUT), "timing_snapshots")
 
 
 def run_load_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _extracts(spark, data_dir)
     rows = load_lap_times(x, _entries_after_load(spark, data_dir, x), Tables(spark, data_dir).laps)
-    return _written(spark, rows.select(*LAP_OUTPUT), "lap_times")
+    return _appended(spark, data_dir, rows.select(*LAP_OUTPUT), "lap_times")
 
 
 def run_load_all_races(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every race of the data folder's extracts into a new store; return the violations."""
-    t = Tables(spark, data_dir)
-    existing = {"race_entries": t.entries, "timing_snapshots": t.snapshots, "lap_times": t.laps}
-    outcome = load_all(spark, _extracts(spark, data_dir), existing,
-                       settings.work_dir(spark, "store"))
-    return outcome.violations
+    """Load every race of the data folder's extracts on top of its timing tables; return the violations."""
+    return load_all(spark, _extracts(spark, data_dir), _new_store(spark, data_dir)).violations
 
 
 def run_extract_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:

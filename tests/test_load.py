@@ -1,11 +1,10 @@
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import load
-from paddock.sources.extracts import read_parquet_extracts
-from paddock.sources.tables import Tables
+from paddock.plans import load, timing
+from paddock.sources.extracts import Extracts, read_parquet_extracts
+from paddock.sources.store import Store
+from paddock.sources.tables import Tables, table_path
 from tests.helpers import assert_same, duck, spark_rows, sql_rows
 
 CASES = [
@@ -91,55 +90,64 @@ def test_lap_load_adds_only_new_fastest_laps(spark, sf0001):
     assert added.where(F.col("sector1_ms").isNotNull()).count() == 0
 
 
-def test_load_all_writes_nothing_on_violation(spark, sf0001, tmp_path):
-    x = read_parquet_extracts(spark, sf0001)
+def test_store_holds_existing_and_added_rows_without_orphans(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
-    existing = {"race_entries": t.entries, "timing_snapshots": t.snapshots, "lap_times": t.laps}
-    store = str(tmp_path / "store")
-    outcome = load.load_all(spark, x, existing, store)
-    if outcome.written:
-        assert outcome.violations.count() == 0
-        assert os.path.exists(os.path.join(store, "seasons"))
-    else:
-        assert outcome.violations.count() > 0
-        assert not os.path.exists(os.path.join(store, "seasons"))
-
-
-def test_load_all_into_empty_store_succeeds(spark, tmp_path):
-    # Made-up extracts for the test: two races, three drivers, one bad-free result set.
-    x = _tiny_extracts(spark)
-    empty = {n: spark.createDataFrame([], load.STORED_SCHEMAS[n])
-             for n in ("race_entries", "timing_snapshots", "lap_times")}
-    store = str(tmp_path / "store")
-    outcome = load.load_all(spark, x, empty, store)
+    store = Store(spark, str(tmp_path / "store"))
+    store.add({n: table_path(sf0001, n) for n in load.ID_COLUMNS})
+    outcome = load.load_all(spark, read_parquet_extracts(spark, sf0001), store)
+    assert outcome.written and outcome.violations.count() == 0
+    snapshots, entries = store.read("timing_snapshots"), store.read("race_entries")
+    assert entries.count() > t.entries.count() and snapshots.count() > t.snapshots.count()
+    assert t.entries.select(*entries.columns).exceptAll(entries).count() == 0
+    assert snapshots.join(entries, "race_entry_id", "left_anti").count() == 0
+
+
+def test_second_load_adds_only_timing_rows(spark, tmp_path):
+    x, store = _tiny_extracts(spark), Store(spark, str(tmp_path / "store"))
+    outcome = load.load_all(spark, x, store)
     assert outcome.violations.count() == 0 and outcome.written
-    from paddock.operators.keys import Sequences
-    marks = Sequences(spark, f"{store}/_sequences")
-    top = spark.read.parquet(f"{store}/race_entries").agg(F.max("race_entry_id")).first()[0]
-    assert marks.floor("race_entries", empty["race_entries"], "race_entry_id") == top
-    assert spark.read.parquet(f"{store}/race_entries").count() == 3
-    assert spark.read.parquet(f"{store}/timing_snapshots").count() == 3
-    # a second load finds every entry present: it adds no entry and repeats the timing rows
-    again = load.load_all(spark, x, {
-        "race_entries": spark.read.parquet(f"{store}/race_entries"),
-        "timing_snapshots": spark.read.parquet(f"{store}/timing_snapshots"),
-        "lap_times": spark.read.parquet(f"{store}/lap_times")}, str(tmp_path / "store2"))
+    before = {n: store.read(n).count() for n in load.LOAD_ORDER}
+    assert before["race_entries"] == before["timing_snapshots"] == 3
+    first_ids = {r.snapshot_id for r in store.read("timing_snapshots").collect()}
+    board = timing.timing_board(store.read("timing_snapshots"), store.read("race_entries"), x.drivers, x.constructors).count()
+    again = load.load_all(spark, x, store)
     assert again.written and again.violations.count() == 0
-    first_ids = {r.snapshot_id for r in spark.read.parquet(f"{store}/timing_snapshots").collect()}
-    again_ids = {r.snapshot_id for r in spark.read.parquet(f"{tmp_path}/store2/timing_snapshots").collect()}
-    assert min(again_ids) > max(first_ids)
-    assert spark.read.parquet(f"{tmp_path}/store2/race_entries").count() == 0
-    assert spark.read.parquet(f"{tmp_path}/store2/timing_snapshots").count() == 3
+    assert {n: store.read(n).count() for n in load.LOAD_ORDER} == before | {"timing_snapshots": 6}
+    ids = {r.snapshot_id for r in store.read("timing_snapshots").collect()}
+    assert len(ids) == 6 and min(ids - first_ids) > max(first_ids)
+    assert timing.timing_board(store.read("timing_snapshots"), store.read("race_entries"), x.drivers,
+                               x.constructors).count() == 2 * board
+
+
+def test_snapshots_reloaded_once_stay_once(spark, tmp_path):
+    x, store = _tiny_extracts(spark), Store(spark, str(tmp_path / "store"))
+    assert load.load_all(spark, x, store).written
+    assert load.reload_snapshots_once(x, store.read("race_entries"), store.read("timing_snapshots")).count() == 0
+
+
+def test_load_that_breaks_off_changes_nothing(spark, tmp_path, monkeypatch):
+    x, store = _tiny_extracts(spark), Store(spark, str(tmp_path / "store"))
+    assert load.load_all(spark, x, store).written
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(load, "validate_increment", fail)
+    with pytest.raises(RuntimeError):
+        load.load_all(spark, x, store)
+    assert store.read("timing_snapshots").count() == 3
 
 
-def test_bad_lap_time_fails_the_load(spark, tmp_path):
-    x = _tiny_extracts(spark, lap="59.123")
-    empty = {n: spark.createDataFrame([], load.STORED_SCHEMAS[n])
-             for n in ("race_entries", "timing_snapshots", "lap_times")}
-    store = str(tmp_path / "store")
-    with pytest.raises(Exception):
-        load.load_all(spark, x, empty, store)
-    assert not os.path.exists(os.path.join(store, "seasons"))
+@pytest.mark.parametrize("lap,number", [("59.123", None), ("1:30.5", "7a")])
+def test_unfit_value_fails_the_load(spark, tmp_path, lap, number):
+    x = _tiny_extracts(spark, lap=lap)
+    # made-up driver without results
+    idle = spark.createDataFrame([(50, "z", number, None, None, "Z", None, None, None)], x.drivers.schema)
+    x = Extracts(x.races, x.drivers.unionByName(idle), x.constructors, x.circuits, x.results, x.status)
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="cannot be converted"):
+        load.load_all(spark, x, store)
+    assert not store.paths("seasons")
 
 
 def _tiny_extracts(spark, lap="1:30.5"):
@@ -147,7 +155,6 @@ def _tiny_extracts(spark, lap="1:30.5"):
     from decimal import Decimal
 
     from paddock.schemas import EXTRACT_SCHEMAS
-    from paddock.sources.extracts import Extracts
     s = EXTRACT_SCHEMAS
     races = spark.createDataFrame([
         (1, 2020, 1, 10, "Opening", date(2020, 3, 1), "23:30:00", None, *[None] * 10),
@@ -174,7 +181,6 @@ def _tiny_extracts(spark, lap="1:30.5"):
 
 
 def test_csv_load_end_to_end_answers_the_board(spark, tmp_path):
-    from paddock.plans import timing
     x = _tiny_extracts(spark)
     paths = {}
     for name in ("races", "drivers", "constructors", "circuits", "results", "status"):
@@ -182,13 +188,10 @@ def test_csv_load_end_to_end_answers_the_board(spark, tmp_path):
         df = getattr(x, name)
         df.coalesce(1).write.options(header="true", nullValue="\\N", escape='"').csv(out)
         paths[name] = out
-    empty = {n: spark.createDataFrame([], load.STORED_SCHEMAS[n])
-             for n in ("race_entries", "timing_snapshots", "lap_times")}
-    store = str(tmp_path / "store")
-    outcome = load.load_all_from_csv(spark, paths, empty, store)
+    store = Store(spark, str(tmp_path / "store"))
+    outcome = load.load_all_from_csv(spark, paths, store)
     assert outcome.written
-    snaps = spark.read.parquet(f"{store}/timing_snapshots")
-    entries = spark.read.parquet(f"{store}/race_entries")
+    snaps, entries = store.read("timing_snapshots"), store.read("race_entries")
     board = timing.timing_board(snaps, entries, x.drivers, x.constructors).orderBy("race_id", "ordinal")
     got = [(r.race_id, r.ordinal, r.position, r.driver_name, r.gap_to_leader_ms, r.best_lap_ms, r.status)
            for r in board.collect()]
@@ -196,41 +199,17 @@ def test_csv_load_end_to_end_answers_the_board(spark, tmp_path):
                    (2, 1, 1, "Cy Moss", 0, 91013, "FINISHED")]
 
 
-def _empty_facts(spark):
-    return {n: spark.createDataFrame([], load.STORED_SCHEMAS[n])
-            for n in ("race_entries", "timing_snapshots", "lap_times")}
-
-
-def test_second_load_doubles_the_board(spark, tmp_path):
-    from paddock.plans import timing
-    x = _tiny_extracts(spark)
-    first = str(tmp_path / "a")
-    assert load.load_all(spark, x, _empty_facts(spark), first).written
-    existing = {n: spark.read.parquet(f"{first}/{n}") for n in ("race_entries", "timing_snapshots", "lap_times")}
-    second = str(tmp_path / "b")
-    assert load.load_all(spark, x, existing, second).written
-    snaps = existing["timing_snapshots"].unionByName(spark.read.parquet(f"{second}/timing_snapshots"))
-    board = timing.timing_board(snaps, existing["race_entries"], x.drivers, x.constructors)
-    once = timing.timing_board(existing["timing_snapshots"], existing["race_entries"], x.drivers,
-                               x.constructors)
-    assert board.count() == 2 * once.count()
-    # seven tables gain nothing: entries and laps skip present keys
-    assert spark.read.parquet(f"{second}/race_entries").count() == 0
-    assert spark.read.parquet(f"{second}/lap_times").count() == 0
-
-
 def test_new_constructor_id_with_an_existing_name_fails_the_load(spark, tmp_path):
-    from paddock.sources.extracts import Extracts
     x = _tiny_extracts(spark)
     # made-up team rows: id 2 takes the name of id 1
     teams = spark.createDataFrame([(1, "blue_arrow", "Blue", "X", "u"), (2, "blue_two", "Blue", "X", "u")],
                                   x.constructors.schema)
     bad = Extracts(x.races, x.drivers, teams, x.circuits, x.results, x.status)
-    store = str(tmp_path / "store")
-    outcome = load.load_all(spark, bad, _empty_facts(spark), store)
+    store = Store(spark, str(tmp_path / "store"))
+    outcome = load.load_all(spark, bad, store)
     rules = {(r.table_name, r.rule, r.row_key) for r in outcome.violations.collect()}
     assert ("constructors", "unique:name", "Blue") in rules
-    assert not outcome.written and not os.path.exists(os.path.join(store, "seasons"))
+    assert not outcome.written and not store.paths("seasons")
 
 
 def test_range_and_unique_rules_on_would_be_tables(spark):
@@ -257,28 +236,18 @@ def test_range_and_unique_rules_on_would_be_tables(spark):
 
 def test_loading_one_race_loads_only_its_dimensions(spark, tmp_path):
     x = _tiny_extracts(spark)
-    store = str(tmp_path / "store")
-    assert load.load_all(spark, x, _empty_facts(spark), store, races=[2]).written
-    assert [r.race_id for r in spark.read.parquet(f"{store}/races").collect()] == [2]
-    assert [r.driver_id for r in spark.read.parquet(f"{store}/drivers").collect()] == [9]
-    assert [r.constructor_id for r in spark.read.parquet(f"{store}/constructors").collect()] == [1]
-    assert spark.read.parquet(f"{store}/timing_snapshots").count() == 1
-
-
-def _store(spark, path):
-    return {n: spark.read.parquet(f"{path}/{n}") for n in load.LOAD_ORDER}
+    store = Store(spark, str(tmp_path / "store"))
+    assert load.load_all(spark, x, store, races=[2]).written
+    assert [r.race_id for r in store.read("races").collect()] == [2]
+    assert [r.driver_id for r in store.read("drivers").collect()] == [9]
+    assert [r.constructor_id for r in store.read("constructors").collect()] == [1]
+    assert store.read("timing_snapshots").count() == 1
 
 
 def test_incremental_checks_on_a_whole_store(spark, tmp_path):
-    from paddock.sources.extracts import Extracts
     x = _tiny_extracts(spark)
-    store = str(tmp_path / "store")
-    assert load.load_all(spark, x, _empty_facts(spark), store).written
-    # a second load into the same store adds no dimension row and no entry
-    again = load.load_all(spark, x, _store(spark, store), str(tmp_path / "next"))
-    assert again.written and again.violations.count() == 0
-    for name in ("seasons", "circuits", "constructors", "drivers", "races", "race_entries"):
-        assert spark.read.parquet(f"{tmp_path}/next/{name}").count() == 0
+    store = Store(spark, str(tmp_path / "store"))
+    assert load.load_all(spark, x, store).written
     # made-up team row: a new id reusing a stored name breaks the unique name
     teams = x.constructors.unionByName(spark.createDataFrame([(3, "blue_3", "Blue", "X", "u")],
                                                              x.constructors.schema))
@@ -286,11 +255,11 @@ def test_incremental_checks_on_a_whole_store(spark, tmp_path):
         [(103, 2, 7, 3, "7", 3, None, "R", 3, None, 1, None, None, None, None, None, None, 2)],
         x.results.schema))
     bad = Extracts(x.races, x.drivers, teams, x.circuits, results, x.status)
-    outcome = load.load_all(spark, bad, _store(spark, store), str(tmp_path / "bad"))
+    outcome = load.load_all(spark, bad, store)
     found = {(r.table_name, r.rule, r.row_key) for r in outcome.violations.collect()}
     assert ("constructors", "unique:name", "Blue") in found and not outcome.written
     # the increment check finds what a check of the whole would-be store finds
-    stored = _store(spark, store)
+    stored = {n: store.read(n) for n in load.LOAD_ORDER}
     new = {n: spark.createDataFrame([], load.STORED_SCHEMAS[n]) for n in load.LOAD_ORDER}
     new["constructors"] = spark.createDataFrame([(3, "Blue", "X", "BLUE_3")], load.STORED_SCHEMAS["constructors"])
     new["race_entries"] = spark.createDataFrame([(99, 2, 7, 4, None, None)], load.STORED_SCHEMAS["race_entries"])
@@ -305,7 +274,6 @@ def test_extract_bad_values_by_hand(spark):
     from datetime import date
 
     from paddock.schemas import EXTRACT_SCHEMAS as s
-    from paddock.sources.extracts import Extracts
     x = _tiny_extracts(spark)
     # made-up extract rows for the test, each with one value the load cannot convert
     drivers = x.drivers.unionByName(spark.createDataFrame(

@@ -51,8 +51,20 @@ def as_array(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "array<variant>")
 
 
+def as_map(doc: Column) -> Column:
+    """The JSON object's fields by name, NULL when the document is not an object."""
+    return F.try_variant_get(doc, "$", "map<string,variant>")
+
+
 def is_object(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
+    return as_map(doc).isNotNull()
+
+
+def json_type(value: Column) -> Column:
+    """One of null, string, number, boolean, array, object."""
+    kind = F.coalesce(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0), F.lit("VOID"))
+    names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+    return F.coalesce(F.create_map(*(F.lit(x) for pair in names.items() for x in pair))[kind], F.lit("number"))
 
 
 def array_or_object(doc: Column) -> Column:

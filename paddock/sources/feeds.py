@@ -27,18 +27,27 @@ def is_success(status: str = "http_status") -> F.Column:
 
 
 def with_document(payloads: DataFrame) -> DataFrame:
-    """Adds ``doc`` (parsed body, NULL when unreadable) and ``good``."""
+    """Adds ``doc`` (parsed body, NULL when unreadable) and ``good``.
+
+    Where an object repeats a key, its last value counts. Spark takes that from a setting
+    of the session, which this turns on.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     whole = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit(',"_end":0}')))  # fails on text after the value
     doc = F.when(whole.isNotNull(), F.try_parse_json("body"))
     return payloads.withColumn("doc", doc).withColumn(
         "good", is_success() & F.col("doc").isNotNull())
 
 
+def first_good(parsed: DataFrame) -> DataFrame:
+    """One row per good ``(session_key, poll_id, feed)``: the good body that landed first, and when."""
+    return parsed.where("good").groupBy(*POLL, "feed").agg(
+        F.min_by("doc", "landed_at").alias("doc"), F.min("landed_at").alias("landed_at"))
+
+
 def good_bodies(payloads: DataFrame) -> DataFrame:
-    """One row per good ``(session_key, poll_id, feed)``: the first-landed good body."""
-    p = with_document(payloads.where(F.col("feed").isin(*FEEDS) & is_success()))
-    return (p.where("good").groupBy("session_key", "poll_id", "feed")
-            .agg(F.min_by("doc", "landed_at").alias("doc")))
+    """The first-landed good bodies of the four feeds that a board needs."""
+    return first_good(with_document(payloads.where(F.col("feed").isin(*FEEDS) & is_success()))).drop("landed_at")
 
 
 def complete_polls(payloads: DataFrame) -> DataFrame:
@@ -84,7 +93,10 @@ def board_records(bodies: DataFrame) -> DataFrame:
 
 
 def all_records(bodies: DataFrame) -> DataFrame:
-    """Every record of every good body as JSON text: arrays by element, a bare object as one."""
-    exploded = bodies.select(*POLL, "feed",
-                             F.posexplode(array_or_object(F.col("doc"))).alias("seq", "rec"))
-    return exploded.select(*POLL, "feed", "seq", F.to_json(F.col("rec")).alias("record"))
+    """Every record of every good body as JSON text: arrays by element, a bare object as one.
+
+    Other columns of ``bodies`` are kept.
+    """
+    kept = [c for c in bodies.columns if c != "doc"]
+    exploded = bodies.select(*kept, F.posexplode(array_or_object(F.col("doc"))).alias("seq", "rec"))
+    return exploded.select(*kept, "seq", F.to_json(F.col("rec")).alias("record"))

@@ -10,8 +10,10 @@
 * ``feed_records_stream``: every record of every first good payload, exactly
   once, with failed or unreadable payloads quarantined.
 
-Each job keeps what it has landed so far in a batch-versioned table, because
-a poll's four feeds may arrive in different micro-batches.
+The boards keep what has landed so far in a batch-versioned table, because a
+poll's four feeds may arrive in different micro-batches. A payload may also
+arrive after a later landing of the same feed and poll. It then takes that
+one's place, as if it had come first.
 """
 
 from __future__ import annotations
@@ -57,9 +59,23 @@ def _board_table(spark: SparkSession, folders: StreamFolders,
                           bucket_key="session_key", compact_every=versioned.COMPACT_EVERY)
 
 
-def _landed_rows(landed: VersionedTable, upto: int, sessions: DataFrame) -> DataFrame:
-    """Everything landed up to and including batch ``upto`` for the given sessions."""
-    return landed.versions(before=upto + 1, only=sessions).drop("batch")
+def _landed_rows(landed: VersionedTable, upto: int, polls: DataFrame) -> DataFrame:
+    """Everything landed up to and including batch ``upto`` for the given polls, with its ``batch``.
+
+    Poll ids grow with time. The least one reaches the scan as a filter, which skips the
+    files of batches that hold only older polls.
+    """
+    least = polls.agg(F.min("poll_id")).first()[0]
+    rows = landed.versions(before=upto + 1, only=polls.select("session_key").distinct())
+    return rows.where(F.col("poll_id") >= F.lit(least)).join(polls, feeds.POLL, "left_semi")
+
+
+def _overtaken_sessions(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Sessions for which a batch brought a payload that landed before one used by an earlier batch."""
+    new = F.col("batch") == batch_id
+    landed = rows.where(feeds.is_success()).groupBy(*feeds.POLL, "feed").agg(
+        F.min(F.when(new, F.col("landed_at"))).alias("new"), F.min(F.when(~new, F.col("landed_at"))).alias("used"))
+    return landed.where(F.col("new") < F.col("used")).select("session_key").distinct()
 
 
 # --- refresh: whole boards from the newest complete poll -------------------------------
@@ -72,13 +88,13 @@ def start_live_board_refresh(spark: SparkSession, source: str, folders: StreamFo
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
-        touched = landed.written(batch_id).select("session_key").distinct()
-        history = _landed_rows(landed, batch_id, touched)
-        shown = sink.current(before=batch_id, only=touched)
+        touched = landed.written(batch_id).select(*feeds.POLL).distinct()
+        history = _landed_rows(landed, batch_id, touched)  # no other poll can have become complete
+        shown = sink.current(before=batch_id, only=touched.select("session_key").distinct())
         if shown is not None:
             shown = shown.select("session_key", F.col("poll_id").alias("_shown")).distinct()
             history = history.join(shown, "session_key", "left").where(
-                F.col("_shown").isNull() | (F.col("poll_id") > F.col("_shown"))).drop("_shown")
+                F.col("_shown").isNull() | (F.col("poll_id") >= F.col("_shown"))).drop("_shown")
         polls = feeds.newest_complete_polls(history)
         bodies = feeds.good_bodies(history.join(polls, feeds.POLL, "left_semi"))
         board = board_from_winners(record_winners(bodies, SESSION, ["seq"]), SESSION)
@@ -96,6 +112,13 @@ def refresh_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 # --- incremental: per-driver state over all complete polls -----------------------------
 
+def _without_records(state: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The state with the records of some sessions emptied. Their drivers stay, so that older rows end."""
+    marked = state.join(sessions.withColumn("_emptied", F.lit(True)), SESSION, "left")
+    return marked.select(*DRIVER_KEY, *(F.when(F.col("_emptied").isNull(), F.col(c)).alias(c)
+                                        for c in state.columns if c not in DRIVER_KEY))
+
+
 def start_live_board_incremental(spark: SparkSession, source: str, folders: StreamFolders,
                                  processing_time: str | None = None,
                                  files_per_batch: int | None = 1) -> StreamingQuery:
@@ -107,16 +130,18 @@ def start_live_board_incremental(spark: SparkSession, source: str, folders: Stre
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed.write(rows, batch_id)
-        new_rows = landed.written(batch_id)
-        polls = new_rows.select(*feeds.POLL).distinct()
-        history = _landed_rows(landed, batch_id, new_rows.select("session_key").distinct()).join(
-            polls, feeds.POLL, "left_semi")
+        polls = landed.written(batch_id).select(*feeds.POLL).distinct()
+        sessions = polls.select("session_key").distinct()
+        history = _landed_rows(landed, batch_id, polls)
+        overtaken = _overtaken_sessions(history, batch_id)
+        if not overtaken.isEmpty():  # their state is built anew
+            history = history.join(overtaken, SESSION, "left_anti").unionByName(
+                landed.versions(before=batch_id + 1, only=overtaken))
         bodies = feeds.complete_good_bodies(feeds.good_bodies(history))
         partial = record_winners(bodies, SESSION, ["poll_id", "seq"])
-        sessions = new_rows.select("session_key").distinct()
         previous = state.current(before=batch_id, only=sessions)
         if previous is not None:
-            partial = merge_winners(partial.unionByName(previous), SESSION)
+            partial = merge_winners(partial.unionByName(_without_records(previous, overtaken)), SESSION)
         state.write(partial, batch_id)
         current = state.written(batch_id)
         board = board_from_winners(current, SESSION)
@@ -135,32 +160,38 @@ def incremental_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # --- record ingest ------------------------------------------------------------------------
 
 RECORD_KEY = ["session_key", "poll_id", "feed"]
-_INGESTED_SCHEMA = T.StructType([T.StructField("session_key", T.LongType()),
-                                 T.StructField("poll_id", T.LongType()),
-                                 T.StructField("feed", T.StringType())])
+_PAYLOAD_USED = T.StructType([f for f in PAYLOAD_SCHEMA if f.name in (*RECORD_KEY, "landed_at")])
+
+
+def _replaced_payloads(spark: SparkSession, folders: StreamFolders) -> VersionedTable:
+    """Payloads whose records no longer count, since an earlier landing arrived after them."""
+    return VersionedTable(spark, folders.table("replaced_payloads"), [], schema=_PAYLOAD_USED)
 
 
 def start_feed_records_stream(spark: SparkSession, source: str, folders: StreamFolders,
                               processing_time: str | None = None,
                               files_per_batch: int | None = 1) -> StreamingQuery:
     records = VersionedTable(spark, folders.table("records"), [])
-    seen = VersionedTable(spark, folders.table("ingested_payloads"), RECORD_KEY,
-                          schema=_INGESTED_SCHEMA, bucket_key="session_key",
+    used = VersionedTable(spark, folders.table("ingested_payloads"), RECORD_KEY,
+                          schema=_PAYLOAD_USED, bucket_key="session_key",
                           compact_every=versioned.COMPACT_EVERY)
+    replaced = _replaced_payloads(spark, folders)
     quarantine = VersionedTable(spark, folders.table("quarantine"), [])
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         parsed = feeds.with_document(rows).persist()
         try:
             quarantine.write(parsed.where(~F.col("good")).drop("doc", "good"), batch_id)
-            first = (parsed.where("good").groupBy(*RECORD_KEY)
-                     .agg(F.min_by("doc", "landed_at").alias("doc")))
-            done = seen.current(before=batch_id, only=first.select("session_key").distinct())
-            if done is not None:
-                first = first.join(done, RECORD_KEY, "left_anti")
-            first = first.persist()
-            seen.write(first.select(*RECORD_KEY), batch_id)
-            records.write(feeds.all_records(first), batch_id)
+            first = feeds.first_good(parsed)
+            before = used.current(before=batch_id, only=first.select("session_key").distinct())
+            if before is None:
+                before = spark.createDataFrame([], _PAYLOAD_USED)
+            first = first.join(before.withColumnRenamed("landed_at", "_used"), RECORD_KEY, "left").where(
+                F.col("_used").isNull() | (F.col("landed_at") < F.col("_used"))).persist()
+            used.write(first.select(*_PAYLOAD_USED.names), batch_id)
+            replaced.write(first.where(F.col("_used").isNotNull()).select(
+                *RECORD_KEY, F.col("_used").alias("landed_at")), batch_id)
+            records.write(feeds.all_records(first.drop("_used")), batch_id)
             first.unpersist()
         finally:
             parsed.unpersist()
@@ -170,7 +201,9 @@ def start_feed_records_stream(spark: SparkSession, source: str, folders: StreamF
 
 
 def feed_records_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return VersionedTable(spark, folders.table("records"), []).versions().drop("batch")
+    records = VersionedTable(spark, folders.table("records"), []).versions()
+    replaced = _replaced_payloads(spark, folders).versions()
+    return records.join(replaced, _PAYLOAD_USED.names, "left_anti").select(*RECORD_KEY, "seq", "record")
 
 
 # --- jobs over a data folder ----------------------------------------------------------

@@ -109,6 +109,25 @@ def test_refresh_never_goes_back_to_an_older_poll(spark, tmp_path):
     assert [(r.driver_number, r.position, r.lap_number) for r in rows] == [(7, 1, 2), (5, 2, 2)]
 
 
+def test_an_earlier_landing_that_arrives_late_takes_its_place(spark, tmp_path):
+    # made-up payloads: poll 1 landed at minutes 1 and 5 with other cars, and the second landing arrives first
+    early, late, next_poll = _poll(1, 1, 1, [(7, 1)]), _poll(1, 1, 5, [(5, 9), (7, 2)]), _poll(1, 2, 8, [(8, 3)])
+    root = str(tmp_path)
+    boards, records, shown = StreamFolders(f"{root}/a"), StreamFolders(f"{root}/b"), StreamFolders(f"{root}/c")
+    for i, rows in enumerate([late, early, next_poll]):
+        spark.createDataFrame(rows, PAYLOAD_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/{i}")
+        drain(feed_streams.start_live_board_incremental(spark, f"{root}/landing/*", boards))
+        drain(feed_streams.start_feed_records_stream(spark, f"{root}/landing/*", records))
+        drain(feed_streams.start_live_board_refresh(spark, f"{root}/landing/*", shown, None))
+        if i == 1:
+            board = feed_streams.refresh_sink(spark, shown).collect()
+            assert [(r.driver_number, r.position) for r in board] == [(7, 1)]
+    board = feed_streams.incremental_sink(spark, boards).orderBy("ordinal").collect()
+    assert [(r.driver_number, r.position) for r in board] == [(7, 1), (8, 3)]
+    got = feed_streams.feed_records_sink(spark, records).where("feed = 'position'").orderBy("poll_id").collect()
+    assert [(r.poll_id, json.loads(r.record)["driver_number"]) for r in got] == [(1, 7), (2, 8)]
+
+
 def test_feed_records_exactly_once_with_quarantine(spark, data_root):
     payloads = Tables(spark, f"{data_root}/odd").payloads
     root = settings.work_dir(spark, "test-records")

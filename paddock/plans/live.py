@@ -160,10 +160,16 @@ def session_headers(payloads: DataFrame) -> DataFrame:
 
     The first element of an array, or a bare object; anything else gives NULLs.
     """
-    cur = feeds.newest_complete_polls(payloads)
-    chosen = payloads.where(F.col("feed") == "sessions").join(cur, feeds.POLL, "left_semi")
-    recs = feeds.feed_records(feeds.good_bodies(chosen), "sessions").where(F.col("seq") == 0)
-    return cur.join(recs, feeds.POLL, "left").select(
+    chosen = payloads.where(F.col("feed") == "sessions").join(
+        feeds.newest_complete_polls(payloads), feeds.POLL, "left_semi")
+    return headers_from_bodies(feeds.good_bodies(chosen))
+
+
+def headers_from_bodies(bodies: DataFrame) -> DataFrame:
+    """The header in each sessions body."""
+    sessions = bodies.where(F.col("feed") == "sessions")
+    recs = feeds.feed_records(sessions, "sessions").where(F.col("seq") == 0)
+    return sessions.select(*feeds.POLL).join(recs, feeds.POLL, "left").select(
         "session_key", F.col("session_name").alias("name"),
         F.col("circuit_short_name").alias("circuit"), F.col("country_name").alias("country"),
         "year")
@@ -177,10 +183,15 @@ _BOARD_ROW = T.StructType([
 
 
 def live_board_documents(payloads: DataFrame) -> DataFrame:
-    """One JSON document per session: ``{"session": header, "drivers": [board rows]}``."""
-    board = live_board(payloads)
+    """One JSON document per session: ``{"session": header, "drivers": [board rows]}``.
+
+    Boards and headers share the bodies of the current polls, which are checkpointed.
+    """
+    settings.ensure_checkpoint_dir(payloads.sparkSession)
+    bodies = current_bodies(payloads).checkpoint()
+    board = board_from_winners(record_winners(bodies, ["session_key"], ["seq"]), ["session_key"])
     nested = board.groupBy("session_key").agg(ordered_array("ordinal", BOARD_FIELDS).alias("drivers"))
-    heads = session_headers(payloads)
+    heads = headers_from_bodies(bodies)
     empty = F.array().cast(T.ArrayType(_BOARD_ROW))
     doc = F.struct(F.struct("name", "circuit", "country", "year").alias("session"),
                    F.coalesce(F.col("drivers"), empty).alias("drivers"))

@@ -43,11 +43,11 @@ class Benchmark:
 
 @dataclass(frozen=True, eq=False)
 class Space:
-    """Weighted terms of the latent space as columns, zero for words too common to tell texts apart."""
+    """Weighted terms of the latent space as columns, the items in it, and which terms many blocks have."""
 
     terms: np.ndarray
     items: np.ndarray
-    informative: np.ndarray
+    common: np.ndarray
 
 
 def words_of(text: str) -> list[bytes]:
@@ -68,14 +68,14 @@ def read_benchmark(benchmark: DataFrame, id_column: str = "item_id", text_column
     return Benchmark([r[0] for r in items], words, answers, terms, [frozenset(w) for w in words])
 
 
-def blocks_of(some: list[list[bytes]], terms: dict[bytes, int], known: np.ndarray) -> tuple:
+def blocks_of(some: list[list[bytes]], terms: dict[bytes, int]) -> tuple:
     """Terms in reading order with their blocks, and the document of every block."""
     found = [np.fromiter(map(terms.get, words, repeat(-1)), np.int64, len(words)) for words in some]
     counts = np.array([-(-len(f) // BLOCK) for f in found])
     firsts = np.cumsum(counts) - counts
     ids = np.concatenate([*found, np.zeros(0, np.int64)])
     block = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(f)) // BLOCK + k for f, k in zip(found, firsts))])
-    chosen = (ids >= 0) & known[ids]
+    chosen = ids >= 0
     return ids[chosen], block[chosen], np.repeat(np.arange(len(some)), counts), firsts
 
 
@@ -87,14 +87,64 @@ def add_up(table: np.ndarray, picks: np.ndarray, keys: np.ndarray, size: int) ->
     return out
 
 
-def term_weights(docs: DataFrame, terms: dict[bytes, int], common: float) -> np.ndarray:
-    """Inverse block frequency of every term over all documents; 0 if over a share ``common`` of blocks has it."""
+class TermCounts:
+    """How often each block has each term: one by one for most terms, as a full matrix for the common ones."""
+
+    def __init__(self, ids: np.ndarray, block: np.ndarray, blocks: int, common: np.ndarray) -> None:
+        often = common[ids]
+        self.ids, self.block, self.blocks = ids[~often], block[~often], blocks
+        self.columns = np.flatnonzero(common)
+        cells = block[often] * len(self.columns) + (np.cumsum(common) - 1)[ids[often]]
+        self.full = np.bincount(cells, minlength=blocks * len(self.columns)).reshape(blocks, -1).astype(np.float32)
+
+    def over_terms(self, table: np.ndarray) -> np.ndarray:
+        """Sums of a table's columns, one a term, for every block."""
+        return add_up(table, self.ids, self.block, self.blocks) + table[:, self.columns] @ self.full.T
+
+    def over_blocks(self, table: np.ndarray, terms: int) -> np.ndarray:
+        """Sums of a table's columns, one a block, for every term."""
+        sums = add_up(table, self.block, self.ids, terms)
+        sums[:, self.columns] = table @ self.full
+        return sums
+
+
+class Occurrences:
+    """Where the less common words of every item occur, to see quickly that too many are missing for a match."""
+
+    def __init__(self, asked: Benchmark, common: np.ndarray) -> None:
+        own = [[t for w in words if not common[t := asked.terms[w]]] for words in asked.distinct]
+        self.needed = np.array([len(o) for o in own])
+        self.lengths = np.array([len(words) for words in asked.words])
+        terms = np.array([t for o in own for t in o], np.int64)
+        self.items = np.repeat(np.arange(len(own)), self.needed)[np.argsort(terms, kind="stable")]
+        self.ends = np.cumsum(np.bincount(terms, minlength=len(common)))
+        self.counts = np.bincount(terms, minlength=len(common))
+
+    def places(self, counts: TermCounts) -> np.ndarray:
+        """A sorted number for every word of an item in a block: the item's times the number of blocks, plus the block's."""
+        n = self.counts[counts.ids]
+        picks = np.repeat(self.ends[counts.ids] - np.cumsum(n), n) + np.arange(n.sum())
+        return np.sort(self.items[picks] * counts.blocks + np.repeat(counts.block, n))
+
+    def missing(self, places: np.ndarray, item: np.ndarray, row: np.ndarray, first: np.ndarray, end: np.ndarray,
+                blocks: int) -> np.ndarray:
+        """The least number of an item's words that are missing around a passage, within its document's blocks."""
+        around = -(-self.lengths[item] // BLOCK)
+        low, high = np.maximum(row - around, first), np.minimum(row + 2 + around, end)
+        return self.needed[item] - (np.searchsorted(places, item * blocks + high) - np.searchsorted(places, item * blocks + low))
+
+
+def term_weights(docs: DataFrame, terms: dict[bytes, int], common: float) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse block frequency of every term over all documents, and whether over a share ``common`` of blocks has it.
+
+    No weight is zero, so a text of common words only has a place in the latent space too.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, known = np.zeros(len(terms) + 1, np.int64), np.ones(len(terms), bool)
+        totals = np.zeros(len(terms) + 1, np.int64)
         for rows in batches:
             for at in range(0, rows.num_rows, AT_ONCE):
                 some = [words_of(t) for t in texts(rows.column(0).slice(at, AT_ONCE))]
-                ids, block, owners, _ = blocks_of(some, terms, known)
+                ids, block, owners, _ = blocks_of(some, terms)
                 pairs = np.unique(block * len(terms) + ids)
                 totals[:-1] += np.bincount(pairs % len(terms), minlength=len(terms))
                 totals[-1] += len(owners)
@@ -105,12 +155,12 @@ def term_weights(docs: DataFrame, terms: dict[bytes, int], common: float) -> np.
     for term, n in docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
         totals[term] = n  # one row a term of the benchmark at most
     blocks, seen = max(totals[-1], 1), np.maximum(totals[:-1], 1)
-    return np.where(seen > common * blocks, 0, np.log(1 + blocks / seen)).astype(np.float32)
+    return np.log(1 + blocks / seen).astype(np.float32), seen > common * blocks
 
 
-def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, rank: int) -> Space:
+def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, common: np.ndarray, rank: int) -> Space:
     """Randomised decomposition of the TF-IDF matrix of all blocks of all documents."""
-    terms, known, size = benchmark.terms, weights > 0, len(weights)
+    terms, size = benchmark.terms, len(weights)
     rank = min(rank, size)
     random = np.random.default_rng(7).standard_normal((size, rank)).astype(np.float32)
     columns = [f"y{i}" for i in range(rank)]
@@ -120,8 +170,9 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, ran
         for rows in batches:
             for at in range(0, rows.num_rows, AT_ONCE):
                 some = [words_of(t) for t in texts(rows.column(0).slice(at, AT_ONCE))]
-                ids, block, owners, _ = blocks_of(some, terms, known)
-                total += add_up(add_up(weighted, ids, block, len(owners)), block, ids, size)
+                ids, block, owners, _ = blocks_of(some, terms)
+                counts = TermCounts(ids, block, len(owners), common)
+                total += counts.over_blocks(counts.over_terms(weighted), size)
         used = np.flatnonzero(total.any(axis=0))
         yield batch(["term", *columns], [used, *(total[:, used] * weights[used])])
 
@@ -135,7 +186,7 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray, ran
     left, _, _ = np.linalg.svd(product @ (vectors[:, large] / np.sqrt(values[large])), full_matrices=False)
     term_vectors = (weights[:, None] * left).astype(np.float32)
     items = np.array([term_vectors[[terms[w] for w in words]].sum(axis=0) for words in benchmark.words])
-    return Space(np.ascontiguousarray(term_vectors.T), _unit(items), known)
+    return Space(np.ascontiguousarray(term_vectors.T), _unit(items), common)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -163,7 +214,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     ``similarity`` (greatest cosine of a passage), and ``overlap`` (the share of the item's
     words that occur in order). ``near`` is the least cosine of a candidate; ``verbatim`` is
     the least overlap of a match, ``paraphrase`` that of one with all telling words of the
-    answer. Null and empty texts hold nothing; an empty benchmark is found nowhere.
+    answer: those that at most a share ``common`` of blocks has, or all if it has no such word. Null and empty texts hold nothing; an empty benchmark is found nowhere.
     """
     kind = f"`{id_column}` {type_of(docs, id_column)}"
     schema = f"{kind}, `{item_column}` {type_of(benchmark, item_column)}, similarity double, overlap double"
@@ -171,29 +222,36 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     if not asked.ids:
         return docs.sparkSession.createDataFrame([], schema)
     plain = docs.select(F.col(text_column).alias("text"))
-    space = latent_space(plain, asked, term_weights(plain, asked.terms, common), rank)
-    shared = docs.sparkSession.sparkContext.broadcast((asked, space))  # bounded by the benchmark
+    space = latent_space(plain, asked, *term_weights(plain, asked.terms, common), rank)
+    shared = docs.sparkSession.sparkContext.broadcast((asked, space, Occurrences(asked, space.common)))  # bounded by the benchmark
 
     def matches(some: list[list[bytes]]) -> Iterator[tuple[int, int, float, float]]:
-        asked, space = shared.value
-        ids, block, owners, firsts = blocks_of(some, asked.terms, space.informative)
-        passages = add_up(space.terms, ids, block, len(owners)).T
+        asked, space, occurrences = shared.value
+        ids, block, owners, firsts = blocks_of(some, asked.terms)
+        counts = TermCounts(ids, block, len(owners), space.common)
+        passages, places = counts.over_terms(space.terms).T, occurrences.places(counts)
+        ends = np.append(firsts[1:], len(owners))
         joined = passages[:-1] + passages[1:] * (owners[1:] == owners[:-1])[:, None]
         passages = _unit(np.concatenate([joined, passages[-1:]]))
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for at in range(0, len(passages), 4096):
-            cosines = passages[at:at + 4096] @ space.items.T
-            for row, item in zip(*(x.tolist() for x in np.nonzero(cosines >= near))):
-                doc, words = int(owners[at + row]), asked.words[item]
+            cosines = space.items @ passages[at:at + 4096].T
+            item, row = np.nonzero(cosines >= near)
+            doc = owners[at + row]
+            missing = occurrences.missing(places, item, at + row, firsts[doc], ends[doc], len(owners))
+            likely = missing <= (1 - paraphrase) * occurrences.lengths[item]
+            for item, row, doc in zip(*(x[likely].tolist() for x in (item, row, doc))):
+                words = asked.words[item]
                 start = (at + row - int(firsts[doc])) * BLOCK
                 text = some[doc][max(0, start - len(words)):start + 2 * BLOCK + len(words)]
                 if len(asked.distinct[item].difference(text)) > (1 - paraphrase) * len(words):
                     continue  # too many of the item's words are missing for any order
                 overlap = common_subsequence(words, text) / len(words)
-                telling = {w for w in asked.answers[item] if space.informative[asked.terms[w]]}
-                if overlap >= verbatim or overlap >= paraphrase and telling and telling <= set(text):
+                answer = asked.answers[item]
+                telling = {w for w in answer if not space.common[asked.terms[w]]} or set(answer)
+                if overlap >= verbatim or overlap >= paraphrase and telling <= set(text):
                     found = best.get((doc, item), (0.0, 0.0))
-                    best[doc, item] = max(found[0], float(cosines[row, item])), max(found[1], overlap)
+                    best[doc, item] = max(found[0], float(cosines[item, row])), max(found[1], overlap)
         yield from ((doc, item, *found) for (doc, item), found in sorted(best.items()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

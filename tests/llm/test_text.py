@@ -93,6 +93,26 @@ def test_benchmark_items_are_found_whole_and_paraphrased(spark):
     assert decontamination.find_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_of_common_words_are_found(spark):
+    asked = "Which of the two rivers reaches the northern sea first in a dry year? The longer one does."
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    alone = spark.createDataFrame([(7, f"Some notes from the course. {asked} More notes follow.")], DOC)
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_items(alone, benchmark).collect()] == [(7, 1)]
+
+    rng = random.Random(4)
+    fillers = [" ".join(f"w{rng.randint(0, 3000)}" for _ in range(100)) for _ in range(90)]
+    docs = [(i, f"{text} {asked}" if i % 3 == 0 else text) for i, text in enumerate(fillers)]
+    got = decontamination.find_items(spark.createDataFrame(docs, DOC), benchmark).collect()
+    assert sorted(r.doc_id for r in got) == list(range(0, 90, 3))
+
+    frequent = ["the", "of", "is", "to", "it", "in", "be", "or", "not", "as", "was", "for"]
+    saying = "To be or not to be for it is not as it was in the"
+    docs = [(i, " ".join(rng.choice(frequent) if rng.random() < 0.4 else w for w in text.split())) for i, text in enumerate(fillers)]
+    docs[5] = (5, f"{docs[5][1]} {saying}")
+    benchmark = spark.createDataFrame([(2, saying)], "item_id long, text string")
+    assert 5 in {r.doc_id for r in decontamination.find_items(spark.createDataFrame(docs, DOC), benchmark).collect()}
+
+
 def test_longest_common_subsequence_equals_a_table():
     rng = random.Random(8)
     for _ in range(200):

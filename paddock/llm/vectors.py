@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by sorted projection passes.
 
 In every pass, vectors are ordered by the sides of random hyperplanes they lie on, joined
-into one number, and each is compared with a bounded window of neighbours in that order.
-Near vectors agree on most sides, so some pass brings them together. Pairs that reach the
-cosine are united over all passes. Within each group found so, blocks of vectors are then
-compared with one another in full, which counts the links of dense groups without listing
-their pairs.
+into one number. In the first passes each is compared with a bounded window of neighbours
+in that order, which joins most of every dense group. Then all vectors that lie on the same
+sides of a pass's first hyperplanes, a cell, are compared, however many they are; only
+pairs within the largest group of a crowded cell are left out, as they are joined already.
+Near vectors agree on most sides, so some pass brings them together. Within each group
+found so, blocks of vectors are compared with one another in full, which counts the links
+of dense groups without listing their pairs.
 """
 
 from __future__ import annotations
@@ -24,16 +26,18 @@ from paddock.settings import ensure_checkpoint_dir
 
 SIDES = 62  # hyperplanes of a pass
 WINDOW = 64  # neighbours in order that a vector is compared with
-BLOCK = 1000  # vectors of a group that are compared with one another at once
+WINDOW_PASSES = 4  # passes that compare windows, to join dense groups
+BLOCK = 1000  # vectors of a group or cell that are compared with one another at once
 
 
-def passes_for(rows: int, cosine: float, recall: float) -> int:
-    """Passes after which a pair at the least cosine has met with the wanted probability.
+def sides_for(rows: int) -> int:
+    """Hyperplanes that split evenly spread rows into cells no larger than a window."""
+    return math.ceil(math.log2(max(rows / WINDOW, 1)))
 
-    Two vectors are within a window if they agree on the first sides, as many as it takes
-    to split all rows into windows.
-    """
-    agree = (1 - math.acos(cosine) / math.pi) ** math.log2(max(rows / WINDOW, 1))
+
+def passes_for(rows: int, cosine: float, recall: float) -> int:
+    """Passes after which a pair at the least cosine has shared a cell with the wanted probability."""
+    agree = (1 - math.acos(cosine) / math.pi) ** sides_for(rows)
     return 1 if agree == 1 else max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
 
 
@@ -74,7 +78,7 @@ def projections(passes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 for turn in range(passes):
                     planes = np.random.default_rng([turn, vectors.shape[1]]).standard_normal((vectors.shape[1], SIDES))
                     place = (vectors @ planes > 0) @ (1 << np.arange(SIDES - 1, -1, -1, dtype=np.int64))
-                    yield batch(["dims", "turn", "place", "node", "embedding"],
+                    yield batch(["dims", "turn", "place", *rows.schema.names[1:]],
                                 [rows.column(0), np.full(len(place), turn, np.int32), place, *rows.columns[1:]])
     return work
 
@@ -113,6 +117,57 @@ def window_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return work
 
 
+def cell_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between the groups of vectors that are compared in a cell, each once."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, 5):
+            rows = table.combine_chunks()
+            groups, asks, answers = (np.asarray(rows.column(k)) for k in (5, 6, 7))
+            if (groups == groups[0]).all():
+                continue
+            vectors = unit(rows.column(8).combine_chunks())
+            one, two = np.nonzero(vectors[asks] @ vectors[answers].T >= cosine)
+            a, b = groups[asks][one], groups[answers][two]
+            found = np.unique(np.stack([a, b])[:, a != b], axis=1)
+            if found.size:
+                yield batch(["a", "b"], [found[0], found[1]])
+    return work
+
+
+def links_in_cells(vectors: DataFrame, turns: int, sides: int, cosine: float) -> DataFrame:
+    """Links between groups, from all pairs of vectors that share a cell in some pass.
+
+    ``vectors`` has ``dims``, ``node``, ``embedding`` and ``component``, the group so far. In a
+    cell of over ``BLOCK`` vectors, those outside its largest group are compared with all, in blocks.
+    """
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    cell = ["dims", "turn", "cell"]
+    placed = vectors.select("dims", "node", "embedding", "component").mapInArrow(
+        projections(turns), f"dims int, turn int, place long, node long, embedding {kind}, component long").withColumn(
+        "cell", F.shiftright("place", SIDES - sides))
+    crowded = (placed.groupBy(*cell, "component").agg(F.count("*").alias("n"))
+               .groupBy(*cell).agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("home"))
+               .where(F.col("all") > BLOCK)
+               .select(*cell, "home", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
+                       F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("outside")))
+
+    def own(blocks: str):
+        return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+    def role(first, second, asks: bool, answers: bool):
+        return F.struct(first.alias("first"), second.alias("second"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+
+    answering = F.transform(F.sequence(F.lit(0), F.col("outside") - 1), lambda i: role(i, own("blocks"), False, True))
+    asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: role(own("outside"), j, True, False))
+    roles = (F.when(F.col("home").isNull(), F.array(role(F.lit(0), F.lit(0), True, True)))
+             .when(F.col("component") == F.col("home"), answering).otherwise(F.concat(answering, asking)))
+    keys = [*cell, "first", "second"]
+    return (placed.join(F.broadcast(crowded), cell, "left")  # at most one row for BLOCK vectors of a pass
+            .where(F.col("home").isNull() | (F.col("outside") > 0)).withColumn("role", F.explode(roles))
+            .select(*cell, "role.first", "role.second", "component", "role.asks", "role.answers", "embedding")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(cell_links(cosine), "a long, b long"))
+
+
 def block_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Copies linked to every vector of two blocks of a group."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +203,16 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column
     usable = F.coalesce(usable, F.lit(False))
     distinct = (rows.where(usable).groupBy("embedding").agg(F.min("id").cast("long").alias("node"), F.count("*").alias("copies"))
                 .select(F.size("embedding").alias("dims"), "node", "embedding", "copies").checkpoint())
-    turns = passes_for(distinct.count(), cosine, recall)
+    size = distinct.count()
+    turns = passes_for(size, cosine, recall)
     kind = rows.schema["embedding"].dataType.simpleString()
     ordered = (distinct.select("dims", "node", "embedding").mapInArrow(
-        projections(turns), f"dims int, turn int, place long, node long, embedding {kind}")
+        projections(min(turns, WINDOW_PASSES)), f"dims int, turn int, place long, node long, embedding {kind}")
         .repartitionByRange("dims", "turn", "place", "node").sortWithinPartitions("dims", "turn", "place", "node"))
-    components = connected_components(ordered.mapInArrow(window_links(cosine), "a long, b long")).checkpoint()
+    joined = connected_components(ordered.mapInArrow(window_links(cosine), "a long, b long")).checkpoint()
+    grouped = distinct.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    more = links_in_cells(grouped, turns, sides_for(size), cosine)
+    components = connected_components(joined.select("node", "component").union(more)).checkpoint()
 
     blocks = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (distinct.join(components, "node").join(blocks, "component")

@@ -120,3 +120,18 @@ def test_dense_groups_are_counted_in_blocks(spark, monkeypatch):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
     got = vectors.near_duplicates(df).agg(F.min("n_links"), F.max("n_links"), F.max("component_id")).first()
     assert tuple(got) == (2299, 2299, 0)
+
+
+def test_vectors_at_the_edge_of_a_dense_group_are_linked(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.standard_normal(32) / 32 ** 0.5
+    group = centre + rng.standard_normal((3000, 32)) * 0.23 / 32 ** 0.5
+    edge = centre + rng.standard_normal((1500, 32)) * 0.62 / 32 ** 0.5
+    rows = np.concatenate([group, edge, rng.standard_normal((4500, 32))])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    few = set(np.flatnonzero((links > 0) & (links <= 5)).tolist())
+    assert len(few) > 50
+    data = spark.createDataFrame([(i, row) for i, row in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    alone = {r.vec_id for r in vectors.near_duplicates(data).where("n_links = 0").collect()}
+    assert len(few & alone) <= 0.01 * len(few)

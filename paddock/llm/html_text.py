@@ -19,7 +19,7 @@ from paddock.llm.frames import batch, texts, type_of
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INVISIBLE = {"head", "script", "style", "template", "noscript", "title", "datalist", "iframe", "object", "svg", "canvas",
-             "audio", "video", "select", "textarea"}
+             "audio", "video"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address",
                    "form", "fieldset", "li", "dt", "dd", "figcaption", "details", "summary", "hr", "caption",
@@ -28,6 +28,7 @@ BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header",
 CLOSES = ({"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
            "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "body": ({"head"}, set()),
+           "option": ({"option"}, {"select", "datalist"}),
            "thead": ({"caption"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"})}
           | {tag: ({"p"}, {"td", "th", "table", "li", "div", "blockquote"})
              for tag in BLOCKS - {"html", "body", "li", "dt", "dd", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}})
@@ -128,6 +129,8 @@ class Page(HTMLParser):
         elif tag in BLOCKS and tag not in ("thead", "tbody", "tfoot"):
             nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
             above.parts.append(Block(flow(element.parts), tag in SPACED and not nested))
+        elif tag == "option":
+            above.parts += [" ", *element.parts, " "]
         else:
             above.parts += element.parts
         return tag

@@ -65,6 +65,11 @@ def test_page_layout(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "", "loose", "deep", "x"]
 
 
+def test_text_in_form_fields_is_visible():
+    form = "<p>Size <select><option>Small<option>Large</select> Note <textarea>Ring twice</textarea> please</p>"
+    assert visible_text(form) == "Size Small Large Note Ring twice please"
+
+
 def test_url_verdicts(spark):
     urls = ([f"https://a{i}.example.net/fr/{i}" for i in range(30)] + [f"http://shop.com/de/{i}" for i in range(30)]
             + ["https://WWW.example.com/en/x?q=/es/", "https://b.example.com/en/1", "http://site.org/fr/2", "http://site.org/xx/", None, "none", "x://h"])

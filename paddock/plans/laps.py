@@ -65,9 +65,10 @@ def overtakes(laps: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Who passed whom on each lap: pairs that swapped order between two consecutive laps.
 
     Only entries with both laps are compared. ``passed_pitted`` tells whether the passed
-    car's recorded pit stops rose on that lap; NULL if either count is missing.
+    car's recorded pit stops rose on that lap; NULL if either count is missing. The order is
+    that of the lap chart, where a repeated lap counts twice; it gives no repeated rows here.
     """
-    chart = lap_chart(laps.dropDuplicates(["race_id", "race_entry_id", "lap_number"]))
+    chart = lap_chart(laps).dropDuplicates(["race_id", "race_entry_id", "lap_number"])
     by_entry = Window.partitionBy("race_id", "race_entry_id").orderBy("lap_number")
     moves = chart.select("race_id", "lap_number", "race_entry_id", "position",
                          F.lag("position").over(by_entry).alias("before"),

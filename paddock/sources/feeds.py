@@ -29,12 +29,15 @@ def is_success(status: str = "http_status") -> F.Column:
 def with_document(payloads: DataFrame) -> DataFrame:
     """Adds ``doc`` (parsed body, NULL when unreadable) and ``good``.
 
-    Where an object repeats a key, its last value counts. Spark takes that from a setting
-    of the session, which this turns on.
+    Spark's parser stops after the first value and ignores what follows. So the body is put
+    into an array and into an object: only a single whole value fits both. Where an object
+    repeats a key, its last value counts. Spark takes that from a setting of the session,
+    which this turns on.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit(',"_end":0}')))  # fails on text after the value
-    doc = F.when(whole.isNotNull(), F.try_parse_json("body"))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit(',"_end":0}')))
+    element = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
+    doc = F.when(field.isNotNull(), F.variant_get(element, "$[0]", "variant"))
     return payloads.withColumn("doc", doc).withColumn(
         "good", is_success() & F.col("doc").isNotNull())
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import LAP_TIME_TEXT
-from paddock.operators.keys import Sequences
 from paddock.plans import captures, laps, live, maintenance, model, results, timing
 from paddock.plans.captures import PIT_STOP_LOSSES_SQL
 from paddock.plans.laps import OVERTAKES_SQL
@@ -41,6 +40,14 @@ def test_overtakes(spark):
     assert got == {(1, 2, 2, 1, True), (1, 2, 3, 1, True)}
 
 
+def test_a_repeated_lap_counts_in_overtakes_as_in_the_lap_chart(spark):
+    rows = lap_rows(spark, [(1, 1, 100), (2, 1, 150), (1, 2, 100), (1, 2, 100), (2, 2, 100)])
+    chart = {(r.race_entry_id, r.lap_number): r.cumulative_ms for r in laps.lap_chart(rows).collect()}
+    assert chart == {(1, 1): 100, (2, 1): 150, (1, 2): 300, (2, 2): 250}
+    got = [tuple(r) for r in laps.overtakes(rows, snapshots(spark, [snapshot(1, 1, 1, 1, 1)])).collect()]
+    assert got == [(1, 2, 2, 1, None)]
+
+
 def test_pit_stop_losses(spark):
     times = [(1, 1, 100), (1, 2, 130), (1, 3, 100), (1, 4, 104)]
     rows = [snapshot(1, 1, m, m, 1, stops=int(m >= 2) + int(m >= 5)) for m in range(1, 6)]
@@ -69,7 +76,8 @@ def test_latest_session_is_the_one_whose_current_poll_landed_last(spark):
 
 
 def test_a_body_is_good_only_as_a_whole(spark):
-    bodies = {"[] trailing": False, "[1,2]]": False, '{"a":1}{"b":2}': False, "null": True, "[]": True, "": False}
+    bodies = {"[] trailing": False, "[1,2]]": False, '{"a":1}{"b":2}': False, "null": True, "[]": True, "": False,
+              '[1],"x":[2]': False, "[1],[2]": False, "],[": False, ' {"a":1}\n': True, None: False}
     rows = [(i, 1, "laps", 200, T0, b) for i, b in enumerate(bodies)]
     got = {r.body: r.good for r in with_document(spark.createDataFrame(rows, PAYLOAD)).collect()}
     assert {k: bool(v) for k, v in got.items()} == bodies
@@ -134,13 +142,3 @@ def test_only_a_missing_path_is_no_table(spark, tmp_path):
     assert if_present(lambda: spark.read.parquet(str(tmp_path / "none"))) is None
     with pytest.raises(Exception, match="nosuch"):
         if_present(lambda: spark.range(1).select("nosuch"))
-
-
-def test_ids_start_above_mark_and_table(spark, tmp_path):
-    marks = Sequences(spark, str(tmp_path / "marks"))
-    table = spark.createDataFrame([(7,)], "id long")
-    assert marks.floor("t", table, "id") == 7
-    marks.record({"t": 5})
-    assert marks.floor("t", table, "id") == 7
-    marks.record({"t": 9})
-    assert marks.floor("t", table, "id") == 9

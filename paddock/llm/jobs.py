@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
-    decontamination, html_text, language, quality, sentence_pieces, simhash, substrings, toxicity, url_rules, vectors,
+    decontamination, html_text, language, lexical_search, quality, sentence_pieces, simhash, substrings,
+    token_alignment, toxicity, url_rules, vectors,
 )
 from paddock.llm.frames import held_out, training_rows
 from paddock.sources.tables import read_table
@@ -18,13 +19,17 @@ from paddock.sources.tables import read_table
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/"))
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 
 
-def read_piece_model(folder: str | None = None) -> bytes:
-    """The SentencePiece model in a folder of tokenizer files, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+def read_piece_model(folder: str | None = None, name: str = PIECE_MODEL) -> bytes:
+    """The SentencePiece model, or another file, in a folder of tokenizer files.
+
+    The default is the folder that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -84,6 +89,18 @@ def run_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
+def run_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    ranks = read_piece_model(name=BYTE_RANKS)
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), ranks, read_piece_model())
+    return token_alignment.count_links(aligned)
+
+
 def _judged(scores: DataFrame, limit: float) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= limit).cast("int").alias("predicted"))

@@ -8,7 +8,8 @@ A range of bytes can be aligned without its surroundings. It gives closed groups
 ends: the tokens up to its first cut and those after its last. Neighbouring ranges join by
 closing the group between them, and it makes no difference which neighbours join first. Long
 documents are therefore cut into ranges that different tasks align, and the fragments are
-joined in a tree. For other documents, one range is the whole text.
+joined in a tree. Other documents are cut where a word ends, since both streams end a token
+there, and the fragments of words seen before are used again.
 
 How many documents link a pair of tokens is counted in three steps that keep the data small.
 Documents are packed into blocks, each with a list of its distinct pairs. The pairs of all
@@ -20,25 +21,28 @@ from __future__ import annotations
 import base64
 import functools
 import pickle
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.frames import batch, type_of
+from paddock.llm.sentence_pieces import SPACE, PieceCodec
 from paddock.settings import work_dir
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANGE_BYTES = 65_536  # a longer text is aligned in ranges of this size
 JOINED_AT_ONCE = 16  # neighbouring fragments
 DOCUMENTS_AT_ONCE = 50
-BLOCK_LINKS = 2_000_000  # distinct pairs of each document, added up over a block
-SPACE = "▁"
+BLOCK_LINKS = 1_000_000  # distinct pairs of each document, added up over a block
+REMEMBERED_CHARACTERS = 2_000_000  # of distinct words
+LABELS = 1 << 17  # ids are below this
+WORD_END = re.compile(r"(?<=\S) (?=\S)")
 
 
 class Tokenizers:
@@ -47,14 +51,19 @@ class Tokenizers:
     def __init__(self, ranks: bytes, pieces: bytes):
         table = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines())}
         self.a = tiktoken.Encoding("a", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        codec = PieceCodec(pieces)
+        self.b, self.by_word = codec.library, codec.by_word
         self.bytes_a = [b""] * (max(table.values()) + 1)
         for token, i in table.items():
             self.bytes_a[i] = token
         names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(names)]
+        if max(len(self.bytes_a), len(self.bytes_b)) > LABELS:
+            raise ValueError(f"a vocabulary has more than {LABELS} ids")
         self.widths_a, self.widths_b = (np.array([*map(len, b)]) for b in (self.bytes_a, self.bytes_b))
+        self.words: dict[str, tuple | None] = {}
+        self.remembered = 0
 
     def tokens(self, text: str) -> Tokens | None:
         """The tokens of both, or None where they don't spell a space and the text."""
@@ -66,6 +75,55 @@ class Tokenizers:
         a, b = np.array(a, np.int64), np.array(b, np.int64)
         return Tokens(a, np.cumsum(self.widths_a[a]), b, np.cumsum(self.widths_b[b]))
 
+    def results(self, texts: list[str]) -> list[tuple | None]:
+        """The result of every text, as ``Fragment.result`` gives it, or None where it isn't spelled exactly.
+
+        Neither tokenizer joins anything across a single space between other characters.
+        """
+        split = [(WORD_END.split(t) if self.by_word else [t]) if t else [] for t in texts]
+        if self.remembered > REMEMBERED_CHARACTERS:
+            self.words, self.remembered = {}, 0
+        self._learn([w for w in {w for words in split for w in words} if w not in self.words])
+        out = []
+        for words in split:
+            found = [self.words[w] for w in words]
+            if not found or None in found:
+                out.append(None)
+                continue
+            a, b, groups, ids, links = zip(*found)
+            out.append((sum(a), sum(b), sum(groups), "".join(ids), b"".join(links)))
+        return out
+
+    def _learn(self, words: list[str]) -> None:
+        """Aligns distinct words as one text. Those with white space at an end, or not spelled exactly, stand alone."""
+        plain = [w for w in words if w == w.strip()]
+        tokens = self.tokens(" ".join(plain)) if len(plain) == len(words) else None
+        if not words or tokens is None and len(words) == 1:
+            alone = self.tokens(words[0]) if words else None
+            self.words |= {w: alone and fragment(alone, True).result() for w in words}
+        elif tokens is None:
+            odd = [w for w in words if w != w.strip()]
+            middle = len(words) // 2
+            for some in ([plain, *([w] for w in odd)] if odd else [words[:middle], words[middle:]]):
+                self._learn(some)
+        else:
+            cuts = np.intersect1d(tokens.ends_a, tokens.ends_b)
+            ids, links = tokens.groups(cuts), tokens.links().tobytes()
+            ends = np.cumsum([len(w.encode()) + 1 for w in words])
+            counted = tokens.ends_a, tokens.ends_b, cuts, np.union1d(tokens.ends_a, tokens.ends_b)
+            last = [0] * 4
+            for word, *now in zip(words, *(np.searchsorted(c, ends, "right").tolist() for c in counted)):
+                self.words[word] = (now[0] - last[0], now[1] - last[1], now[2] - last[2],
+                                    "".join(ids[last[0] + last[1]:now[0] + now[1]]), links[8 * last[3]:8 * now[3]])
+                last = now
+            self.remembered += int(ends[-1])
+
+
+@functools.lru_cache(maxsize=1)
+def labels() -> list[str]:
+    """Every id with each of the three signs that may follow it."""
+    return [f"{i}{sign}" for sign in ",|;" for i in range(LABELS)]
+
 
 @functools.lru_cache(maxsize=1)
 def tokenizers_of(ranks: bytes, pieces: bytes) -> Tokenizers:
@@ -92,14 +150,16 @@ class Tokens:
         return Tokens(*(np.concatenate([getattr(self, f), getattr(other, f)]) for f in self.__dataclass_fields__))
 
     def groups(self, cuts: np.ndarray) -> list[str]:
-        """Ids between the cuts, as ``a1,a2|b1``. The last cut ends the last group."""
-        a, b = [*map(str, self.a.tolist())], [*map(str, self.b.tolist())]
-        i, j, out = 0, 0, []
-        for k, n in zip(np.searchsorted(self.ends_a, cuts, "right").tolist(),
-                        np.searchsorted(self.ends_b, cuts, "right").tolist()):
-            out.append(",".join(a[i:k]) + "|" + ",".join(b[j:n]))
-            i, j = k, n
-        return out
+        """The ids group by group, each with the sign that follows it: ``a1,`` ``a2|`` ``b1;`` for one group.
+
+        The last cut ends the last group.
+        """
+        group_a, group_b = np.searchsorted(cuts, self.ends_a), np.searchsorted(cuts, self.ends_b)
+        last_a, last_b = (np.diff(g, append=len(cuts)) > 0 for g in (group_a, group_b))
+        order = np.empty(len(group_a) + len(group_b), np.int64)
+        order[np.arange(len(group_a)) + np.searchsorted(group_b, group_a)] = self.a + LABELS * last_a
+        order[np.arange(len(group_b)) + np.searchsorted(group_a, group_b, "right")] = self.b + 2 * LABELS * last_b
+        return [*map(labels().__getitem__, order.tolist())]
 
     def links(self) -> np.ndarray:
         """A token of A and one of B for every overlap, in one number.
@@ -118,7 +178,8 @@ class Fragment:
     sizes: np.ndarray  # numbers of tokens
     head: Tokens
     cut: bool
-    groups: list[str]
+    count: int  # of closed groups
+    groups: str  # their ids, as a1,a2|b1;a3|b2;
     links: np.ndarray
     tail: Tokens | None
 
@@ -130,18 +191,24 @@ class Fragment:
         if not other.cut:
             return replace(self, sizes=sizes, tail=self.tail + other.head)
         between = self.tail + other.head
-        return Fragment(sizes, self.head, True, [*self.groups, *between.groups(between.ends_a[-1:]), *other.groups],
+        joint = "".join(between.groups(between.ends_a[-1:]))
+        return Fragment(sizes, self.head, True, self.count + 1 + other.count, self.groups + joint + other.groups,
                         np.concatenate([self.links, between.links(), other.links]), other.tail)
 
+    def result(self) -> tuple[int, int, int, str, bytes]:
+        """For a whole text: tokens of A and B, number of groups, their ids, and all links as 64-bit numbers."""
+        return *self.sizes.tolist(), self.count, self.groups, self.links.tobytes()
+
 
 def fragment(tokens: Tokens, start: bool) -> Fragment:
     """Aligns the tokens that end in one range. The start of a text is a cut too."""
     cuts, sizes = np.intersect1d(tokens.ends_a, tokens.ends_b), np.array([len(tokens.a), len(tokens.b)])
     if not start and not len(cuts):
-        return Fragment(sizes, tokens, False, [], np.zeros(0, np.int64), None)
+        return Fragment(sizes, tokens, False, 0, "", np.zeros(0, np.int64), None)
     first, last = 0 if start else cuts[0], cuts[-1] if len(cuts) else 0
     closed = tokens.between(first, last)
-    return Fragment(sizes, tokens.between(None, first), True, closed.groups(cuts if start else cuts[1:]), closed.links(),
+    cuts = cuts if start else cuts[1:]
+    return Fragment(sizes, tokens.between(None, first), True, len(cuts), "".join(closed.groups(cuts)), closed.links(),
                     tokens.between(last, None))
 
 
@@ -165,8 +232,7 @@ def align(docs: DataFrame, ranks: bytes, pieces: bytes, id_column: str = "doc_id
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = tokenizers_of(ranks, pieces)
         for rows in _slices(batches):
-            found = [tools.tokens(t) if t else None for t in rows.column(1).to_pylist()]
-            yield batch(names, [rows.column(0), *_columns([t and fragment(t, True) for t in found])])
+            yield batch(names, [rows.column(0), *_columns(tools.results(rows.column(1).to_pylist()))])
 
     short = docs.where(size <= range_bytes).mapInArrow(whole, schema)
     if longest <= range_bytes:
@@ -200,7 +266,7 @@ def align(docs: DataFrame, ranks: bytes, pieces: bytes, id_column: str = "doc_id
         for rows in batches:
             for i in range(rows.num_rows):
                 part = pickle.loads(rows.column(1)[i].as_py())
-                yield batch(names, [rows.column(0).slice(i, 1), *_columns([part])])
+                yield batch(names, [rows.column(0).slice(i, 1), *_columns([part and part.result()])])
 
     long = docs.where(size > range_bytes).withColumn("row", F.monotonically_increasing_id())
     part_schema = "row long, at long, part binary"
@@ -222,12 +288,11 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows.slice(at, DOCUMENTS_AT_ONCE)
 
 
-def _columns(found: list[Fragment | None]) -> list[pa.Array]:
-    """Result columns of whole texts. Their tails are empty, as both tokenizers end with the text."""
-    pairs = [np.unique(one.links if one else np.zeros(0, np.int64), return_counts=True) for one in found]
-    return [*(pa.array([int(one.sizes[i]) if one else 0 for one in found], pa.int64()) for i in (0, 1)),
-            pa.array([len(one.groups) if one else 0 for one in found], pa.int64()),
-            pa.array([";".join(one.groups) if one else "" for one in found], pa.string()),
+def _columns(found: list[tuple | None]) -> list[pa.Array]:
+    """Columns of results, with each link once and how often it occurs."""
+    *numbers, ids, links = zip(*(one or (0, 0, 0, "", b"") for one in found)) if found else [()] * 5
+    pairs = [np.unique(np.frombuffer(some, np.int64), return_counts=True) for some in links]
+    return [*(pa.array(n, pa.int64()) for n in numbers), pa.array([i[:-1] for i in ids], pa.string()),
             pa.array([links for links, _ in pairs], pa.list_(pa.int64())),
             pa.array([times.astype(np.int32) for _, times in pairs], pa.list_(pa.int32()))]
 

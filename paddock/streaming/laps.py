@@ -4,7 +4,7 @@ A native stateful aggregation: one state row per race holding the least
 ``(lap_time_ms, lap_number, race_entry_id)``. ``min`` is commutative and
 associative, so the result depends neither on batch boundaries nor on arrival
 order, and no watermark is needed because no row may be dropped as late.
-Changed races are emitted in update mode to a batch-versioned sink.
+Changed races are emitted in update mode to a folder for each batch.
 """
 
 from __future__ import annotations
@@ -17,23 +17,21 @@ from paddock import settings
 from paddock.plans.laps import fastest_lap_per_race
 from paddock.schemas import STORED_SCHEMAS
 from paddock.sources.tables import Tables
-from paddock.streaming.common import StreamFolders, drain, file_stream, start
+from paddock.streaming.common import StreamFolders, drain, file_stream, newest_rows, start, write_batch
 from paddock.streaming.replay import land_in_slices
-from paddock.streaming.versioned import VersionedTable
 
 
 def start_fastest_lap_stream(spark: SparkSession, source: str, folders: StreamFolders,
                              processing_time: str | None = None,
                              files_per_batch: int | None = 1) -> StreamingQuery:
     laps = file_stream(spark, source, STORED_SCHEMAS["lap_times"], files_per_batch)
-    sink = VersionedTable(spark, folders.table("sink"), ["race_id"])
     return start(fastest_lap_per_race(laps).writeStream.outputMode("update")
-                 .foreachBatch(lambda df, batch_id: sink.write(df, batch_id)),
+                 .foreachBatch(lambda df, batch_id: write_batch(df, folders.table("sink"), batch_id)),
                  folders.checkpoint, processing_time)
 
 
 def fastest_lap_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return VersionedTable(spark, folders.table("sink"), ["race_id"]).current()
+    return newest_rows(spark, folders.table("sink"), ["race_id"])
 
 
 def run_lap_stream_fastest(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:

@@ -1,88 +1,79 @@
 """Streaming: every race's latest leaderboard, kept current while timing rows stream in.
 
-State per race is the set of rows at its latest capture. Each micro-batch
-reduces its own rows to their per-race latest capture (skew-safe
-``rank() == 1``), unions them with the stored latest rows of the races it
-touches, and reduces again: a later capture replaces the board, rows for the
-current capture join it, and rows for an older capture change nothing. The
-result is independent of batch boundaries and arrival order, and no row is
-dropped for arriving late.
+Spark's state holds the rows of each race's latest capture. A later capture replaces them,
+rows of the same capture join them, and rows of an older one change nothing. So the result
+depends neither on the batches nor on the order of arrival, and no row is dropped for
+arriving late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from paddock import settings
-from paddock.operators.latest import rows_at_latest
 from paddock.plans.timing import BOARD_COLUMNS, decorate_board
 from paddock.schemas import STORED_SCHEMAS
 from paddock.sources.tables import Tables
-from paddock.streaming.common import StreamFolders, drain, file_stream, start
+from paddock.streaming.common import StreamFolders, drain, file_stream, newest_rows, start_stateful, write_batch
 from paddock.streaming.replay import land_in_slices
-from paddock.streaming import versioned
-from paddock.streaming.versioned import VersionedTable
 
+# Times pass through the state as text, which orders like the times themselves.
+SNAPSHOT_STATE = T.StructType([T.StructField(f.name, T.StringType() if f.name == "captured_at" else f.dataType)
+                               for f in STORED_SCHEMAS["timing_snapshots"]])
+
+
+class LatestCapture(StatefulProcessor):
+    """Keeps the rows of a race's latest capture, and returns them all when they change."""
+
+    def init(self, handle) -> None:
+        self.rows = handle.getListState("rows", SNAPSHOT_STATE)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        held = list(self.rows.get()) if self.rows.exists() else []
+        place = SNAPSHOT_STATE.names.index("captured_at")
+        latest, changed = held[0][place] if held else "", False
+        for row in rows:
+            if row.captured_at > latest:
+                held, latest = [], row.captured_at
+            if row.captured_at == latest:
+                held.append(tuple(row[c] for c in SNAPSHOT_STATE.names))
+                changed = True
+        if changed:
+            self.rows.put([tuple(r) for r in held])
+            yield from (Row(**dict(zip(SNAPSHOT_STATE.names, r))) for r in held)
 
-def with_empty_markers(rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
-    """Add a marker row (``ordinal`` NULL) for each touched key that has no row, so an
-    emptied board replaces the previous one in a versioned sink."""
-    missing = touched.join(rows.select(key), key, "left_anti")
-    return rows.unionByName(missing, allowMissingColumns=True)
+    def close(self) -> None:
+        pass
 
 
 def start_snapshot_board_stream(spark: SparkSession, source: str, folders: StreamFolders,
                                 entries: DataFrame, drivers: DataFrame, constructors: DataFrame,
                                 processing_time: str | None = None,
                                 files_per_batch: int | None = 1) -> StreamingQuery:
-    state = VersionedTable(spark, folders.table("latest_rows"), ["race_id"],
-                           schema=STORED_SCHEMAS["timing_snapshots"], bucket_key="race_id",
-                           compact_every=versioned.COMPACT_EVERY)
-    sink = _board_table(spark, folders)
-    touched_races = VersionedTable(spark, folders.table("touched_races"), [],
-                                   schema=T.StructType([T.StructField("race_id", T.LongType())]))
-
     def batch(rows: DataFrame, batch_id: int) -> None:
-        rows = rows.persist()
-        try:
-            # read back through a batch filter, so joins on race prune the state's buckets
-            touched_races.write(rows.select("race_id").distinct(), batch_id)
-            touched = touched_races.written(batch_id)
-            fresh = rows_at_latest(rows, ["race_id"], "captured_at")
-            previous = state.current(before=batch_id, only=touched)
-            if previous is not None:
-                fresh = rows_at_latest(previous.unionByName(fresh), ["race_id"], "captured_at")
-            state.write(fresh, batch_id)
-            board = decorate_board(state.written(batch_id), entries, drivers, constructors)
-            sink.write(with_empty_markers(board, touched, "race_id"), batch_id)
+        rows = rows.withColumn("captured_at", F.col("captured_at").cast("timestamp_ntz")).persist()
+        try:  # a race whose latest rows have no entry gets a row without an ordinal, which ends its older board
+            board = decorate_board(rows, entries, drivers, constructors)
+            without = rows.select("race_id").distinct().join(board.select("race_id"), "race_id", "left_anti")
+            write_batch(board.unionByName(without, allowMissingColumns=True), folders.table("board"), batch_id)
         finally:
             rows.unpersist()
 
     stream = file_stream(spark, source, STORED_SCHEMAS["timing_snapshots"], files_per_batch)
-    return start(stream.writeStream.foreachBatch(batch), folders.checkpoint, processing_time)
-
-
-_BOARD_SCHEMA = T.StructType([
-    T.StructField("race_id", T.LongType()), T.StructField("ordinal", T.IntegerType()),
-    T.StructField("position", T.IntegerType()), T.StructField("driver_code", T.StringType()),
-    T.StructField("driver_name", T.StringType()), T.StructField("constructor_name", T.StringType()),
-    T.StructField("lap", T.IntegerType()), T.StructField("gap_to_leader_ms", T.IntegerType()),
-    T.StructField("best_lap_ms", T.IntegerType()), T.StructField("status", T.StringType()),
-    T.StructField("captured_at", T.TimestampNTZType()),
-])
-
-
-def _board_table(spark: SparkSession, folders: StreamFolders) -> VersionedTable:
-    return VersionedTable(spark, folders.table("board"), ["race_id"], schema=_BOARD_SCHEMA,
-                          bucket_key="race_id", compact_every=versioned.COMPACT_EVERY)
+    latest = stream.withColumn("captured_at", F.col("captured_at").cast("string")).groupBy(
+        "race_id").transformWithState(LatestCapture(), SNAPSHOT_STATE, "Update", "None")
+    return start_stateful(spark, latest.writeStream.outputMode("update").foreachBatch(batch), folders.checkpoint,
+                          processing_time)
 
 
 def snapshot_board_sink(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    cur = _board_table(spark, folders).current()
-    return cur.where(F.col("ordinal").isNotNull()).select(*BOARD_COLUMNS)
+    board = newest_rows(spark, folders.table("board"), ["race_id"])
+    return board.where(F.col("ordinal").isNotNull()).select(*BOARD_COLUMNS)
 
 
 def run_snapshot_stream_board(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:

@@ -64,7 +64,7 @@ def test_incremental_board_any_order_and_restart(spark, data_root):
     drain(feed_streams.start_live_board_incremental(spark, f"{root}/landing/*/*", folders))
     land_in_slices(payloads.where(F.col("session_key") % 2 == 1), order, f"{root}/landing/b", 2)
     drain(feed_streams.start_live_board_incremental(spark, f"{root}/landing/*/*", folders))
-    _same(feed_streams.incremental_sink(spark, folders), live.live_board_incremental(payloads))
+    _same(feed_streams.board_sink(spark, folders), live.live_board_incremental(payloads))
 
 
 def test_refresh_equals_live_board(spark, data_root):
@@ -73,7 +73,7 @@ def test_refresh_equals_live_board(spark, data_root):
     folders = StreamFolders(root)
     land_in_slices(payloads, F.col("landed_at").cast("double"), f"{root}/landing", 3)
     drain(feed_streams.start_live_board_refresh(spark, f"{root}/landing/*", folders, None))
-    _same(feed_streams.refresh_sink(spark, folders), live.live_board(payloads))
+    _same(feed_streams.board_sink(spark, folders), live.live_board(payloads))
 
 
 def _payload(session, poll, feed, body, minute, status=200):
@@ -105,7 +105,7 @@ def test_refresh_never_goes_back_to_an_older_poll(spark, tmp_path):
                                   PAYLOAD_SCHEMA)
     older.write.parquet(f"{root}/landing/1")
     drain(feed_streams.start_live_board_refresh(spark, f"{root}/landing/*", folders, None))
-    rows = feed_streams.refresh_sink(spark, folders).orderBy("ordinal").collect()
+    rows = feed_streams.board_sink(spark, folders).orderBy("ordinal").collect()
     assert [(r.driver_number, r.position, r.lap_number) for r in rows] == [(7, 1, 2), (5, 2, 2)]
 
 
@@ -120,9 +120,9 @@ def test_an_earlier_landing_that_arrives_late_takes_its_place(spark, tmp_path):
         drain(feed_streams.start_feed_records_stream(spark, f"{root}/landing/*", records))
         drain(feed_streams.start_live_board_refresh(spark, f"{root}/landing/*", shown, None))
         if i == 1:
-            board = feed_streams.refresh_sink(spark, shown).collect()
+            board = feed_streams.board_sink(spark, shown).collect()
             assert [(r.driver_number, r.position) for r in board] == [(7, 1)]
-    board = feed_streams.incremental_sink(spark, boards).orderBy("ordinal").collect()
+    board = feed_streams.board_sink(spark, boards).orderBy("ordinal").collect()
     assert [(r.driver_number, r.position) for r in board] == [(7, 1), (8, 3)]
     got = feed_streams.feed_records_sink(spark, records).where("feed = 'position'").orderBy("poll_id").collect()
     assert [(r.poll_id, json.loads(r.record)["driver_number"]) for r in got] == [(1, 7), (2, 8)]
@@ -146,19 +146,7 @@ def test_feed_records_exactly_once_with_quarantine(spark, data_root):
     assert got.count() == want.count()
     assert got.select("session_key", "poll_id", "feed", "seq").distinct().count() == got.count()
     _same(got, want)
+    drain(feed_streams.start_quarantine_stream(spark, f"{root}/landing/*/*", folders))
     quarantined = spark.read.parquet(folders.table("quarantine")).count()
-    bad = feeds.with_document(payloads).where(~F.col("good")).count()
+    bad = feeds.with_document(payloads).where(~F.coalesce("good", F.lit(False))).count()
     assert quarantined == bad
-
-
-def test_compacted_state_gives_the_same_boards(spark, data_root, monkeypatch):
-    from paddock.streaming import versioned
-    monkeypatch.setattr(versioned, "COMPACT_EVERY", 2)
-    payloads = Tables(spark, f"{data_root}/odd").payloads
-    root = settings.work_dir(spark, "test-compact")
-    folders = StreamFolders(root)
-    land_in_slices(payloads, F.col("landed_at").cast("double"), f"{root}/landing", 5)
-    drain(feed_streams.start_live_board_incremental(spark, f"{root}/landing/*", folders))
-    _same(feed_streams.incremental_sink(spark, folders), live.live_board_incremental(payloads))
-    import os
-    assert os.path.isdir(os.path.join(root, "driver_state", "_base", "upto=2"))

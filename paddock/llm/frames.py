@@ -5,10 +5,22 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def type_of(df: DataFrame, column: str) -> str:
-    return df.schema[column].dataType.simpleString()
+    return _written(df.schema[column].dataType)
+
+
+def _written(kind: T.DataType) -> str:
+    """A type as Spark reads it, also where fields have unusual names."""
+    if isinstance(kind, T.StructType):
+        return "struct<" + ", ".join(f"`{f.name.replace('`', '``')}`: {_written(f.dataType)}" for f in kind) + ">"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_written(kind.elementType)}>"
+    if isinstance(kind, T.MapType):
+        return f"map<{_written(kind.keyType)}, {_written(kind.valueType)}>"
+    return kind.simpleString()
 
 
 def batch(names: list[str], columns: list) -> pa.RecordBatch:

@@ -8,6 +8,8 @@ left behind: runs of text, blocks with their spacing, list items, and rows of ce
 from __future__ import annotations
 
 import re
+import textwrap
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -32,7 +34,8 @@ CLOSES = ({"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
            "thead": ({"caption"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"})}
           | {tag: ({"p"}, {"td", "th", "table", "li", "div", "blockquote"})
              for tag in BLOCKS - {"html", "body", "li", "dt", "dd", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}})
-WIDEST_COLUMN = 60  # wider cells are not padded
+WIDEST_COLUMN = 60  # cells with longer lines are wrapped, except for single long words
+DEEPEST = 20  # lists are indented no further within so many items
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -50,12 +53,14 @@ class Element:
     parts: list = field(default_factory=list)  # str or Block
     rows: list = field(default_factory=list)  # of a table: lists of cells; of a row: cells
     items: int = 0
+    span: int = 1  # columns that a cell takes
 
 
 class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("")]
+        self.counts: Counter[str] = Counter()  # open elements by tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in CLOSES:
@@ -71,10 +76,13 @@ class Page(HTMLParser):
         element = Element(tag, hidden, above.spaces or tag == "pre")
         if tag == "ol" and (given.get("start") or "").isdecimal():
             element.items = int(given["start"]) - 1
+        elif tag in ("td", "th") and (given.get("colspan") or "").isdecimal():
+            element.span = min(max(int(given["colspan"]), 1), 1000)
         self.open.append(element)
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if any(e.tag == tag for e in self.open[1:]):
+        if self.counts[tag]:
             while self._close() != tag:
                 pass
 
@@ -91,6 +99,8 @@ class Page(HTMLParser):
         return flow(self.open[0].parts)
 
     def _close_open(self, kinds: set[str], bounds: set[str]) -> None:
+        if not any(map(self.counts.__getitem__, kinds)):
+            return
         for element in reversed(self.open[1:]):
             if element.tag in kinds:
                 while self._close() != element.tag:
@@ -103,12 +113,15 @@ class Page(HTMLParser):
         """Lays out the innermost open element into the one around it."""
         element = self.open.pop()
         above, tag = self.open[-1], element.tag
+        self.counts[tag] -= 1
         if element.hidden:
             return tag
         if tag in ("td", "th"):
             row = next((e for e in reversed(self.open) if e.tag in ("tr", "table")), above)
-            (row.rows if row.tag == "tr" else above.parts).append(
-                flow(element.parts) if row.tag == "tr" else Block(flow(element.parts), False))
+            if row.tag == "tr":
+                row.rows += [flow(element.parts), *[""] * (element.span - 1)]
+            else:
+                above.parts.append(Block(flow(element.parts), False))
         elif tag == "tr":
             table = next((e for e in reversed(self.open) if e.tag == "table"), None)
             if table:
@@ -123,11 +136,12 @@ class Page(HTMLParser):
             mark = f"{above.items}. " if above.tag == "ol" else "- "
             body = flow(element.parts)
             if body:
-                above.parts.append(Block(mark + body.replace("\n", "\n" + " " * len(mark)), False))
+                indent = " " * len(mark) if self.counts["li"] < DEEPEST else ""
+                above.parts.append(Block(mark + body.replace("\n", "\n" + indent), False))
         elif tag == "dd":
             above.parts.append(Block("  " + flow(element.parts).replace("\n", "\n  "), False))
         elif tag in BLOCKS and tag not in ("thead", "tbody", "tfoot"):
-            nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
+            nested = tag in ("ul", "ol") and self.counts["li"] > 0
             above.parts.append(Block(flow(element.parts), tag in SPACED and not nested))
         elif tag == "option":
             above.parts += [" ", *element.parts, " "]
@@ -159,12 +173,11 @@ def flow(parts: list) -> str:
 
 def aligned(rows: list[list[str]]) -> str:
     """Table rows with their cells in columns. Cells with several lines take as many lines."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
+    cells = [[cell.split("\n") if len(row) == 1 else wrapped(cell) for cell in row] for row in rows]
     widths = [0] * max(map(len, cells), default=0)
     for row in cells:
-        for i, cell in enumerate(row):
+        for i, cell in enumerate(row if len(row) > 1 else ()):  # a lone cell may run on over the other columns
             widths[i] = max(widths[i], *map(len, cell))
-    widths = [w if w <= WIDEST_COLUMN else 0 for w in widths]
     lines = []
     for row in cells:
         for k in range(max(map(len, row), default=0)):
@@ -172,6 +185,13 @@ def aligned(rows: list[list[str]]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def wrapped(cell: str) -> list[str]:
+    """The lines of a cell, none longer than a column may be wide unless a single word is."""
+    return [part for line in cell.split("\n") for part in (
+        [line] if len(line) <= WIDEST_COLUMN else
+        textwrap.wrap(line, WIDEST_COLUMN, break_long_words=False, break_on_hyphens=False))]
+
+
 def visible_text(html: str) -> str:
     page = Page()
     page.feed(html)

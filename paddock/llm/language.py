@@ -10,6 +10,7 @@ unseen text of the language itself needs, and the language with the fewest wins.
 from __future__ import annotations
 
 import functools
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,10 @@ from paddock.llm.frames import batch, texts, type_of
 
 UNKNOWN = "und"
 SPACE, OTHER = 0, 1  # symbols of anything that is no letter, and of letters that no sample has
+LETTERS = 100  # so many frequent letters have a symbol of their own; each other one is written as two digits
+DIGITS = 64  # rarer letters than there are pairs of digits are unknown
+RARE = 1 << 16  # marks those letters until they are written out
+CELLS = 40_000_000  # of the table of steps. Many languages share them, so each learns from a shorter sample
 PIECE = 256  # characters that are parsed in one go; each piece of a text begins a phrase of its own
 AT_ONCE = 200  # texts in memory as numbers at once
 
@@ -73,12 +78,15 @@ def learn(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
 
 def build(samples: dict[str, list[str]]) -> LanguageModel:
     """The model of given sample texts in lower case."""
-    letters = "".join(sorted({c for texts_ in samples.values() for t in texts_ for c in t if c.isalpha()}))
-    width = len(letters) + 3  # the last symbol pads short pieces
+    found = Counter(c for texts_ in samples.values() for t in texts_ for c in t if c.isalpha())
+    ranked = sorted(found) if len(found) <= LETTERS else sorted(found, key=lambda c: (-found[c], c))
+    letters = "".join(ranked[:LETTERS + DIGITS ** 2])
+    width = width_of(letters)
+    longest = CELLS // max(1, len(samples)) // width // 2  # an automaton has up to two states a symbol
     tables, roots, at = [], [], 0
     for texts_ in samples.values():
         taught = [t for i, t in enumerate(texts_) if i % 5 != 4]
-        table = automaton(symbols_of(" ".join(taught), letters).tolist(), width, at)
+        table = automaton(symbols_of(" ".join(taught), letters)[:longest].tolist(), width, at)
         roots.append(at)
         tables.append(table)
         at += len(table)
@@ -118,7 +126,7 @@ def automaton(symbols: list[int], width: int, base: int) -> np.ndarray:
     steps = np.repeat((restart * 2 + 1)[None, :], len(moves), axis=0)
     for state, known in enumerate(moves):
         steps[state, list(known)] = (np.fromiter(known.values(), np.int64, len(known)) * width + base) * 2
-    steps[0] &= ~1  # the first character after the root belongs to the phrase that begins there
+    steps[0, list(moves[0])] &= ~1  # a known character after the root belongs to the phrase that begins there
     steps[:, -1] = (np.arange(len(moves)) * width + base) * 2
     return steps.astype(np.int32).ravel()
 
@@ -128,12 +136,23 @@ def _table(letters: str) -> np.ndarray:
     table = np.fromiter((OTHER if chr(i).isalpha() else SPACE for i in range(0x110000)), np.uint8, 0x110000)
     table = table.astype(np.int32)
     table[[ord(c) for c in letters]] = np.arange(len(letters)) + 2
+    table[[ord(c) for c in letters[LETTERS:]]] = np.arange(len(letters[LETTERS:])) + RARE
     return table
 
 
+def width_of(letters: str) -> int:
+    """The number of symbols. The last one pads short pieces."""
+    return len(letters) + 3 if len(letters) <= LETTERS else LETTERS + DIGITS + 3
+
+
 def symbols_of(text: str, letters: str) -> np.ndarray:
     """A lower-cased text as symbols; whatever stands between two words is one space."""
     symbols = _table(letters)[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    if (rare := symbols >= RARE).any():
+        number = symbols[rare] - RARE
+        symbols = np.repeat(symbols, rare + 1)
+        first = np.flatnonzero(rare) + np.arange(len(number))
+        symbols[first], symbols[first + 1] = LETTERS + 2 + number // DIGITS, LETTERS + 2 + number % DIGITS
     return symbols[(symbols != SPACE) | (np.append(SPACE, symbols[:-1]) != SPACE)] if len(symbols) else symbols
 
 
@@ -141,7 +160,7 @@ def parse(some: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray
     """Phrases of every text by language, and the letters of every text."""
     symbols = [symbols_of(t, model.letters) for t in some]
     pieces = np.array([-(-len(s) // PIECE) for s in symbols])
-    matrix = np.full((pieces.sum(), PIECE), len(model.letters) + 2, np.int32)
+    matrix = np.full((pieces.sum(), PIECE), width_of(model.letters) - 1, np.int32)
     flat, at = matrix.ravel(), 0
     for s, n in zip(symbols, pieces):
         flat[at:at + len(s)] = s

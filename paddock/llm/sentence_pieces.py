@@ -29,6 +29,7 @@ from paddock.llm.frames import batch, texts, type_of
 SPACE = "▁"  # how SentencePiece writes a space inside a piece
 WIDTH = len(SPACE.encode())
 CACHED_WORDS = 300_000  # in each of two generations; words in use move to the newer one
+LONGEST_CACHED = 40  # characters; longer words are encoded each time
 
 
 class CharacterMap:
@@ -105,7 +106,11 @@ class PieceCodec:
             recent.update((w, older[w]) for w in missing if w in older)
             if fresh:
                 recent.update(self._encoded(fresh))
-        return [recent[w] for w in words]
+        found = [recent[w] for w in words]
+        for word in missing:
+            if len(word) > LONGEST_CACHED:
+                del recent[word]
+        return found
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
         """Encodes distinct words in one text and cuts its ids where a piece begins with a space."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from paddock.llm.frames import batch, type_of
+from paddock.settings import ensure_checkpoint_dir
 
 GEAR = np.random.default_rng(1).integers(0, 1 << 32, 256, np.uint32)
 WINDOW = 16  # bytes that the rolling hash sees
@@ -94,6 +95,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     is all copies becomes empty, a null text stays null. Rows that share an id count as one
     document. Rows with a null id lose only what repeats within their own text.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     kind = type_of(docs, id_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                        *(F.col(c).alias(o) for c, o in zip(kept, others)))
     chunks = rows.where(F.col("doc").isNotNull()).select("doc", "text").mapInArrow(cut, f"doc {kind}, digest long")
     keepers = (chunks.groupBy("digest").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
-               .where(F.col("keeper") != F.col("last")).select("digest", "keeper"))
+               .where(F.col("keeper") != F.col("last")).select("digest", "keeper").checkpoint())
+    # With the keepers checkpointed, both sides of this join are shuffled for it alone. Adaptive
+    # execution can then split the documents of a chunk that very many have.
     losses = (chunks.join(keepers, "digest").where(F.col("doc") != F.col("keeper"))
               .groupBy("doc").agg(F.collect_list("digest").alias("digests"), F.collect_set("keeper").alias("kept_in")))
     return rows.join(losses, "doc", "left").select("doc", "text", "digests", "kept_in", *others).mapInArrow(

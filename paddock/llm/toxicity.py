@@ -18,14 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paddock.llm.frames import batch, class_sample, type_of
 
 STEMS = (4, 5, 6)  # letters of a word's beginning
 WORD = re.compile(r"[^\W\d_]{3,}")
 LABEL_ACCURACY = 0.98
-LONGEST_SAMPLE = 50_000  # characters; longer texts aren't used for learning
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,10 +45,17 @@ def signs(text: str) -> set[str]:
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_column: str = "doc_id",
           text_column: str = "text", per_class: int = 3000) -> ToxicityModel:
-    """Learns from up to ``per_class`` labelled texts of each class, of ``LONGEST_SAMPLE`` characters at most."""
-    sample = class_sample(docs.where(F.length(text_column) <= LONGEST_SAMPLE), labels, label, per_class,
-                          id_column, text_column)
-    rows = sample.orderBy("text", "label").collect()
+    """Learns from up to ``per_class`` whole labelled texts of each class, of any length.
+
+    Only a text's distinct words matter, so these are all that leaves the tasks.
+    """
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            known = [" ".join(sorted(set(WORD.findall(t.as_py().lower())))) for t in rows.column(0)]
+            yield batch(["text", "label"], [pa.array(known, pa.string()), rows.column(1)])
+
+    sample = class_sample(docs, labels, label, per_class, id_column, text_column)
+    rows = sample.mapInArrow(words, "text string, label int").orderBy("text", "label").collect()
     return fit([r.text for r in rows], np.array([r.label > 0 for r in rows], bool))
 
 

@@ -53,17 +53,16 @@ def tokens(host: Column, path: Column) -> Column:
         F.transform(F.filter(F.split(path, "/"), lambda t: t != ""), lambda t: F.concat(F.lit("path:"), t))))
 
 
-def mine(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9, longest: int = 12) -> DataFrame:
+def mine(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9) -> DataFrame:
     """Association rules from token combinations to verdicts.
 
     ``labelled`` has ``tokens`` and ``verdict``. Returns ``needs`` (the tokens), ``verdict``,
-    ``confidence``, ``support`` and ``key``, the rarest of the tokens. Of a URL with over
-    ``longest`` tokens, the first ones are learned from, since combinations double with each.
+    ``confidence``, ``support`` and ``key``, the rarest of the tokens. Tokens below the least
+    support take no part, so long URLs cost no more combinations than their common tokens make.
     A rule is dropped if a part of its tokens alone predicts the verdict as surely.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
-    examples = labelled.select(F.concat(F.slice("tokens", 1, longest),
-                                        F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
+    examples = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(examples)
     found = (model.associationRules.where(F.col("consequent")[0].startswith(VERDICT))
              .select(F.array_sort("antecedent").alias("needs"),
@@ -89,7 +88,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], id_column: str = "
     ``rules`` are pairs of a verdict and a rule. Returns one row per input row: the id,
     ``host``, ``path``, ``rule`` (null if no listed one fits), ``verdict``, and for mined
     rules ``learned_from`` (the tokens) and ``confidence``. A URL that is null or has no
-    ``://`` has an empty host and path and is allowed.
+    ``://`` has an empty host and path and is allowed. Of equally sure rules, the one with more
+    support decides, then the one with more tokens, then ``block`` before ``allow``.
     """
     url = F.col(url_column)
     parsed = pages.select(F.col(id_column).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))

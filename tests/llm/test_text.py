@@ -70,6 +70,57 @@ def test_text_in_form_fields_is_visible():
     assert visible_text(form) == "Size Small Large Note Ring twice please"
 
 
+def test_cells_stay_in_columns_beside_wide_and_spanning_ones():
+    wide = " ".join(["word"] * 30)
+    lines = visible_text(f"<table><tr><td>{wide}<td>x<tr><td>a<td>y<tr><td colspan=2>b<td>z</table>").split("\n")
+    places = {line.index(c) for line in lines for c in "xy" if c in line}
+    assert len(places) == 1 and places.pop() <= 62 and " ".join(lines).split().count("word") == 30
+    assert lines[-1].startswith("b") and lines[-1].index("z") > lines[-2].index("y")
+
+
+def test_deeply_nested_pages_take_little_time_and_room():
+    deep = "<ul><li>x" * 20_000
+    text = visible_text(deep)
+    assert text.count("x") == 20_000 and len(text) < 2_000_000
+    assert visible_text("<div><span>" * 20_000 + "end").strip() == "end"
+
+
+def test_ten_languages_with_large_alphabets():
+    rng = random.Random(5)
+    alphabets = ["".join(map(chr, range(a, b))) for a, b in [(0x4E00, 0x55D0), (0x6000, 0x6400), (0xAC00, 0xB400)]]
+    alphabets += ["abcdefghijklmnopqrstuvwxyz"] * 7
+    words = [["".join(rng.choices(letters, k=5)) for _ in range(400)] for letters in alphabets]
+    texts = [[" ".join(rng.choices(known, k=60)) for _ in range(40)] for known in words]
+    model = language.build({str(i): t[:30] for i, t in enumerate(texts)})
+    assert len(model.steps) <= language.CELLS
+    for i, some in enumerate(texts):
+        counts, _ = language.parse(some[30:], model)
+        assert ((counts / model.usual[:, None]).argmin(axis=0) == i).mean() >= 0.9, i
+
+
+def test_long_labelled_texts_teach(spark):
+    filler = " ".join(f"plain{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(8_000))
+    docs = spark.createDataFrame([(i, filler + (" nastyword" if i % 2 else "")) for i in range(20)], DOC)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    assert model.score("a nastyword here") > 0.5 > model.score("plainaa")
+
+
+def test_a_token_far_back_in_a_url_decides(spark):
+    long = "/".join(f"p{i}" for i in range(12))
+    urls = [(i, f"http://{'bad' if i % 2 else 'good'}.org/{i}/{long}/{'casino' if i % 2 else 'news'}") for i in range(200)]
+    pages = spark.createDataFrame([*urls, (999, f"http://other.net/0/{long}/casino")], "page_id long, url string")
+    rules = [("block", "bad.org/"), ("allow", "good.org/")]
+    assert url_rules.judge(pages, rules, support=0.2).where("page_id = 999").first().verdict == "block"
+
+
+def test_long_words_are_not_remembered():
+    codec = sentence_pieces.PieceCodec(read_piece_model())
+    for text in ("x" * 5_000, "short " + "y" * 50):
+        assert codec.ids(text).tolist() == codec.library.encode(text, add_bos=True, add_eos=True)
+    assert set(codec.recent) == {"short"}
+
+
 def test_url_verdicts(spark):
     urls = ([f"https://a{i}.example.net/fr/{i}" for i in range(30)] + [f"http://shop.com/de/{i}" for i in range(30)]
             + ["https://WWW.example.com/en/x?q=/es/", "https://b.example.com/en/1", "http://site.org/fr/2", "http://site.org/xx/", None, "none", "x://h"])

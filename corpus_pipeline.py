@@ -1,12 +1,14 @@
 """Turns raw documents into tokens for training: filter, deduplicate, decontaminate, encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and
-the data folder. Its result is written as Parquet and read again by the next one.
+the data folder. Its result is written as Parquet and read again by the next one. Documents
+may have further columns of any name, which stay. Rows with equal or null ids are documents
+of their own, and of copies among them one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import decontamination, language, sentence_pieces, simhash, substrings
@@ -16,30 +18,53 @@ from paddock.settings import work_dir
 from paddock.sources.tables import read_table
 
 
+def place() -> Column:
+    """Where a document stands in the stored files. It tells rows apart whose ids repeat or are null."""
+    return F.concat_ws(":", "_metadata.file_name", "_metadata.row_index").alias("place")
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """Every document as one column, with its place."""
+    return docs.select(place(), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but the text in one, so that no name meets one of an operator's."""
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*("text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a language: those that are null, empty or have no letter."""
     model = language.learn(docs.where(training_rows()))
-    return language.identify(docs, model, kept=docs.columns).where(
-        F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(packed(docs), model, kept=["text", "others"])
+    return unpacked(found.where(F.col("lang_pred") != language.UNKNOWN), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near-duplicates."""
-    copies = simhash.near_duplicates(docs, words=4, max_bits=4).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of every group of near-duplicates, that with the smallest id."""
+    rows = docs.select(place(), F.col("doc_id").alias("id"), "text")
+    groups = simhash.near_duplicates(rows, "place", words=4, max_bits=4)
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "place")).alias("first")
+    kept = groups.join(rows.select("place", "id"), "place").groupBy("component_id").agg(first).select("first.place")
+    return placed(docs).join(kept, "place", "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes passages out of a document that one with a smaller id has too. No document is dropped."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = substrings.remove_repeats(docs, kept=others)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = unpacked(substrings.remove_repeats(packed(docs), kept=["others"]), docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    found = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = decontamination.find_items(docs.select(place(), "text"), read_table(spark, data_dir, "benchmark"), "place")
+    return placed(docs).join(found.select("place").distinct(), "place", "left_anti").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

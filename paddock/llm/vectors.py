@@ -149,7 +149,7 @@ def links_in_cells(vectors: DataFrame, turns: int, sides: int, cosine: float) ->
                .groupBy(*cell).agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("home"))
                .where(F.col("all") > BLOCK)
                .select(*cell, "home", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
-                       F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("outside")))
+                       F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("outside")).checkpoint())
 
     def own(blocks: str):
         return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
@@ -162,7 +162,8 @@ def links_in_cells(vectors: DataFrame, turns: int, sides: int, cosine: float) ->
     roles = (F.when(F.col("home").isNull(), F.array(role(F.lit(0), F.lit(0), True, True)))
              .when(F.col("component") == F.col("home"), answering).otherwise(F.concat(answering, asking)))
     keys = [*cell, "first", "second"]
-    return (placed.join(F.broadcast(crowded), cell, "left")  # at most one row for BLOCK vectors of a pass
+    # Few cells are crowded, as a rule. If not, adaptive execution shuffles both sides and splits crowded cells.
+    return (placed.join(crowded, cell, "left")
             .where(F.col("home").isNull() | (F.col("outside") > 0)).withColumn("role", F.explode(roles))
             .select(*cell, "role.first", "role.second", "component", "role.asks", "role.answers", "embedding")
             .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(cell_links(cosine), "a long, b long"))

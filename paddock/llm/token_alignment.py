@@ -39,9 +39,11 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 RANGE_BYTES = 65_536  # a longer text is aligned in ranges of this size
 JOINED_AT_ONCE = 16  # neighbouring fragments
 DOCUMENTS_AT_ONCE = 50
-BLOCK_LINKS = 1_000_000  # distinct pairs of each document, added up over a block
-REMEMBERED_CHARACTERS = 2_000_000  # of distinct words
-LABELS = 1 << 17  # ids are below this
+BLOCK_LINKS = 2_000_000  # distinct pairs of each document, added up over a block
+REMEMBERED_CHARACTERS = 600_000  # of distinct words
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ROWS_AT_ONCE = 500  # aligned documents are several times larger than their texts, so fewer pass to Python at once
+LABELS = 1 << 16  # ids are below this
 WORD_END = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -233,6 +235,7 @@ def align(docs: DataFrame, ranks: bytes, pieces: bytes, id_column: str = "doc_id
         tools = tokenizers_of(ranks, pieces)
         for rows in _slices(batches):
             yield batch(names, [rows.column(0), *_columns(tools.results(rows.column(1).to_pylist()))])
+        tools.words, tools.remembered = {}, 0  # the worker may stay idle for long
 
     short = docs.where(size <= range_bytes).mapInArrow(whole, schema)
     if longest <= range_bytes:
@@ -312,7 +315,7 @@ def count_links(aligned: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for rows in batches:
+        for rows in _slices(batches):  # a batch may hold far more than a block
             held.append(rows)
             size += len(rows.column(5).flatten())
             if size >= BLOCK_LINKS:
@@ -335,8 +338,14 @@ def count_links(aligned: DataFrame, id_column: str = "doc_id") -> DataFrame:
     block_schema = (f"id array<{id_type}>, n_a array<long>, n_b array<long>, n_groups array<long>, sha array<string>, "
                     "distinct array<int>, pairs array<long>, docs array<int>, places array<int>, times array<int>")
     sha = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    (aligned.select(F.col(id_column).alias("id"), *numbers, sha.alias("sha"), "links", "times")
-     .mapInArrow(pack, block_schema).withColumn("block", F.monotonically_increasing_id()).write.parquet(folder))
+    packed = (aligned.select(F.col(id_column).alias("id"), *numbers, sha.alias("sha"), "links", "times")
+              .mapInArrow(pack, block_schema).withColumn("block", F.monotonically_increasing_id()))
+    usual = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, ROWS_AT_ONCE)
+    try:
+        packed.write.parquet(folder)
+    finally:
+        spark.conf.set(ARROW_ROWS, usual)
     blocks = spark.read.parquet(folder)
 
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "one"))

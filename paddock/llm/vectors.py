@@ -5,9 +5,10 @@ into one number. In the first passes each is compared with a bounded window of n
 in that order, which joins most of every dense group. Then all vectors that lie on the same
 sides of a pass's first hyperplanes, a cell, are compared, however many they are; only
 pairs within the largest group of a crowded cell are left out, as they are joined already.
-Near vectors agree on most sides, so some pass brings them together. Within each group
-found so, blocks of vectors are compared with one another in full, which counts the links
-of dense groups without listing their pairs.
+Near vectors agree on most sides, so some pass brings them together. These passes move only a
+short signature of every vector. The vectors themselves follow where the signatures of two
+groups come close. Within each group found so, blocks of vectors are compared with one another
+in full, which counts the links of dense groups without listing their pairs.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from paddock.settings import ensure_checkpoint_dir
 SIDES = 62  # hyperplanes of a pass
 WINDOW = 64  # neighbours in order that a vector is compared with
 WINDOW_PASSES = 4  # passes that compare windows, to join dense groups
+CELL = 256  # vectors of a cell, if they are spread evenly
+SIGNATURE = 256  # further hyperplanes; the sides of them that a vector lies on are its signature
 BLOCK = 1000  # vectors of a group or cell that are compared with one another at once
 
 
 def sides_for(rows: int) -> int:
-    """Hyperplanes that split evenly spread rows into cells no larger than a window."""
-    return math.ceil(math.log2(max(rows / WINDOW, 1)))
+    """Hyperplanes that split evenly spread rows into cells of ``CELL`` rows at most."""
+    return math.ceil(math.log2(max(rows / CELL, 1)))
 
 
 def passes_for(rows: int, cosine: float, recall: float) -> int:
@@ -41,6 +44,12 @@ def passes_for(rows: int, cosine: float, recall: float) -> int:
     return 1 if agree == 1 else max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
 
 
+def sides_apart(cosine: float) -> int:
+    """Bits in which signatures of vectors at the least cosine differ at most, but for one pair in 100,000."""
+    share = math.acos(cosine) / math.pi
+    return math.ceil(SIGNATURE * share + 4.5 * math.sqrt(SIGNATURE * share * (1 - share)))
+
+
 def unit(column: pa.Array) -> np.ndarray:
     """The vectors of an Arrow list column in double precision, of length one."""
     rows = np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1)
@@ -117,6 +126,42 @@ def window_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return work
 
 
+def signatures(turns: int, sides: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every vector's cell in each pass, and its signature, in place of the vector."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, 1):
+            for rows in table.to_batches(max_chunksize=2000):
+                vectors = unit(rows.column(3))
+                shape, bits = (vectors.shape[1], SIDES), 1 << np.arange(sides - 1, -1, -1, dtype=np.int64)
+                cells = [(vectors @ np.random.default_rng([turn, shape[0]]).standard_normal(shape)[:, :sides] > 0) @ bits
+                         for turn in range(turns)]
+                planes = np.random.default_rng([turns, shape[0], SIGNATURE]).standard_normal((shape[0], SIGNATURE))
+                signature = np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+                yield batch(["dims", "node", "component", "cells", "signature"], [*rows.columns[:3], *(
+                    pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
+                    for x in (np.stack(cells, axis=1), signature))])
+    return work
+
+
+def likely_partners(apart: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The vectors of each cell whose signature is close to one of another group, without their partners."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, 5):
+            rows = table.combine_chunks()
+            groups, asks, answers, nodes = (np.asarray(rows.column(k)) for k in (5, 6, 7, 8))
+            if (groups == groups[0]).all():
+                continue
+            signature = np.asarray(rows.column(9).combine_chunks().flatten()).reshape(len(nodes), -1).view(np.uint64)
+            one, two = np.flatnonzero(asks), np.flatnonzero(answers)
+            differ = sum(np.bitwise_count(part[one, None] ^ part[two]).astype(np.int16) for part in signature.T)
+            near = (differ <= apart) & (groups[one, None] != groups[two])
+            found = pa.array(np.union1d(one[near.any(axis=1)], two[near.any(axis=0)]))
+            if len(found):
+                chosen = table.select([0, 1, 2, 5, 8]).take(found).combine_chunks()
+                yield from chosen.to_batches()
+    return work
+
+
 def cell_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links between the groups of vectors that are compared in a cell, each once."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +170,7 @@ def cell_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             groups, asks, answers = (np.asarray(rows.column(k)) for k in (5, 6, 7))
             if (groups == groups[0]).all():
                 continue
-            vectors = unit(rows.column(8).combine_chunks())
+            vectors = unit(rows.column(9).combine_chunks())
             one, two = np.nonzero(vectors[asks] @ vectors[answers].T >= cosine)
             a, b = groups[asks][one], groups[answers][two]
             found = np.unique(np.stack([a, b])[:, a != b], axis=1)
@@ -134,21 +179,20 @@ def cell_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return work
 
 
-def links_in_cells(vectors: DataFrame, turns: int, sides: int, cosine: float) -> DataFrame:
-    """Links between groups, from all pairs of vectors that share a cell in some pass.
+CELL_KEYS = ["dims", "turn", "cell"]
+BLOCK_KEYS = [*CELL_KEYS, "first", "second"]
+
+
+def blocks_of_cells(placed: DataFrame) -> DataFrame:
+    """Deals the vectors of every cell out to the blocks in which they are compared.
 
-    ``vectors`` has ``dims``, ``node``, ``embedding`` and ``component``, the group so far. In a
-    cell of over ``BLOCK`` vectors, those outside its largest group are compared with all, in blocks.
+    ``placed`` has ``dims``, ``turn``, ``cell``, ``component``, ``node`` and any others. In a cell of
+    over ``BLOCK`` vectors, those outside its largest group are compared with all, in blocks.
     """
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    cell = ["dims", "turn", "cell"]
-    placed = vectors.select("dims", "node", "embedding", "component").mapInArrow(
-        projections(turns), f"dims int, turn int, place long, node long, embedding {kind}, component long").withColumn(
-        "cell", F.shiftright("place", SIDES - sides))
-    crowded = (placed.groupBy(*cell, "component").agg(F.count("*").alias("n"))
-               .groupBy(*cell).agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("home"))
+    crowded = (placed.groupBy(*CELL_KEYS, "component").agg(F.count("*").alias("n"))
+               .groupBy(*CELL_KEYS).agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("home"))
                .where(F.col("all") > BLOCK)
-               .select(*cell, "home", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
+               .select(*CELL_KEYS, "home", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
                        F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("outside")).checkpoint())
 
     def own(blocks: str):
@@ -161,12 +205,27 @@ def links_in_cells(vectors: DataFrame, turns: int, sides: int, cosine: float) ->
     asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: role(own("outside"), j, True, False))
     roles = (F.when(F.col("home").isNull(), F.array(role(F.lit(0), F.lit(0), True, True)))
              .when(F.col("component") == F.col("home"), answering).otherwise(F.concat(answering, asking)))
-    keys = [*cell, "first", "second"]
+    others = [c for c in placed.columns if c not in (*CELL_KEYS, "component", "node")]
     # Few cells are crowded, as a rule. If not, adaptive execution shuffles both sides and splits crowded cells.
-    return (placed.join(crowded, cell, "left")
+    return (placed.join(crowded, CELL_KEYS, "left")
             .where(F.col("home").isNull() | (F.col("outside") > 0)).withColumn("role", F.explode(roles))
-            .select(*cell, "role.first", "role.second", "component", "role.asks", "role.answers", "embedding")
-            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(cell_links(cosine), "a long, b long"))
+            .select(*CELL_KEYS, "role.first", "role.second", "component", "role.asks", "role.answers", "node", *others))
+
+
+def links_in_cells(vectors: DataFrame, turns: int, sides: int, cosine: float) -> DataFrame:
+    """Links between groups, from all pairs of vectors that share a cell in some pass.
+
+    ``vectors`` has ``dims``, ``node``, ``embedding`` and ``component``, the group so far.
+    """
+    marked = vectors.select("dims", "node", "component", "embedding").mapInArrow(
+        signatures(turns, sides), "dims int, node long, component long, cells array<long>, signature array<long>").checkpoint()
+    placed = marked.select("dims", F.posexplode("cells").alias("turn", "cell"), "component", "node", "signature")
+    likely = (blocks_of_cells(placed).repartition(*BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS)
+              .mapInArrow(likely_partners(sides_apart(cosine)), "dims int, turn int, cell long, component long, node long")
+              .distinct().checkpoint())  # several blocks of a cell may name one vector
+    return (blocks_of_cells(likely).join(vectors.select("node", "embedding"), "node")
+            .select(*BLOCK_KEYS, "component", "asks", "answers", "node", "embedding")
+            .repartition(*BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS).mapInArrow(cell_links(cosine), "a long, b long"))
 
 
 def block_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -189,13 +248,14 @@ def block_links(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                    cosine: float = 0.9, recall: float = 0.995) -> DataFrame:
+                    cosine: float = 0.9, recall: float = 0.999) -> DataFrame:
     """Links vectors whose cosine reaches ``cosine`` and groups them.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (true for the row that has that
     id). Vectors that are null or zero, or hold null or non-finite numbers, and rows with a
     null id link with nothing. Only vectors of equal length are compared. Ids are whole numbers.
+    ``recall`` is the least probability with which two vectors at exactly ``cosine`` are compared.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("embedding"))

@@ -3,6 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paddock.operators import keys
 from paddock.operators.keys import assign_ids, insert_if_absent
 from paddock.operators.prefix import max_of_earlier
 
@@ -120,3 +121,13 @@ def test_replay_slices_follow_the_order_and_keep_every_row(spark, tmp_path):
     bounds = [(p.agg(F.min("o")).first()[0], p.agg(F.max("o")).first()[0]) for p in parts]
     for (_, hi), (lo, _) in zip(bounds, bounds[1:]):
         assert hi < lo
+
+
+def test_present_keys_are_looked_up_in_tasks_that_follow_the_target(spark, monkeypatch):
+    parts, spread = [], keys.spread
+    monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
+    monkeypatch.setattr(keys, "spread", lambda *a: parts.append(spread(*a)) or parts[-1])
+    incoming = spark.range(990, 1010).withColumnRenamed("id", "k")
+    new = insert_if_absent(incoming, spark.range(1000).withColumnRenamed("id", "k"), ["k"], [F.col("k")])
+    assert sorted(r.k for r in new.collect()) == list(range(1000, 1010))
+    assert [p.rdd.getNumPartitions() for p in parts] == [100]

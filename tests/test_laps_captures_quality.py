@@ -1,6 +1,8 @@
 import pytest
 
+from paddock.operators import keys
 from paddock.plans import captures, laps, maintenance, quality
+from paddock.sources.tables import Tables
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -138,3 +140,10 @@ def test_history_and_dedupe_by_hand(spark):
     assert dup == [(3, 2)]
     kept = sorted(r.snapshot_id for r in maintenance.dedupe_snapshots(snaps).collect())
     assert kept == [1, 2, 3, 4, 5]
+
+
+def test_repeated_keys_are_sought_in_tasks_that_follow_the_table(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
+    table = spark.range(1000).selectExpr("id div 2 AS lap_time_id")
+    found = quality.unique_violations({"lap_times": table}, {"lap_times": [["lap_time_id"]]})
+    assert found.count() == 500 and found.rdd.getNumPartitions() == 100

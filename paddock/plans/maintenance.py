@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import settings
+from paddock.operators.keys import spread
 from paddock.plans.quality import entry_result_mismatches
 from paddock.sources.tables import Tables
 
@@ -21,7 +22,7 @@ SNAPSHOT_VALUE_COLUMNS = [
 
 def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Groups of timing rows equal in every column but the id (NULL equals NULL)."""
-    g = snapshots.groupBy(*SNAPSHOT_VALUE_COLUMNS).agg(
+    g = spread(snapshots, SNAPSHOT_VALUE_COLUMNS).groupBy(*SNAPSHOT_VALUE_COLUMNS).agg(
         F.min("snapshot_id").alias("first_snapshot_id"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") > 1).select(
         "first_snapshot_id", "race_id", "race_entry_id", "captured_at", "lap", "position",
@@ -32,9 +33,9 @@ def dedupe_snapshots(snapshots: DataFrame) -> DataFrame:
     """Keep the first copy (smallest id) of every group of repeated timing rows.
 
     Grouping by all value columns with ``min(snapshot_id)`` yields the kept rows
-    directly, with partial aggregation and no join back.
+    directly, with no join back.
     """
-    g = snapshots.groupBy(*SNAPSHOT_VALUE_COLUMNS).agg(F.min("snapshot_id").alias("snapshot_id"))
+    g = spread(snapshots, SNAPSHOT_VALUE_COLUMNS).groupBy(*SNAPSHOT_VALUE_COLUMNS).agg(F.min("snapshot_id").alias("snapshot_id"))
     return g.select("snapshot_id", *SNAPSHOT_VALUE_COLUMNS)
 
 

@@ -147,3 +147,10 @@ def test_repeated_keys_are_sought_in_tasks_that_follow_the_table(spark, monkeypa
     table = spark.range(1000).selectExpr("id div 2 AS lap_time_id")
     found = quality.unique_violations({"lap_times": table}, {"lap_times": [["lap_time_id"]]})
     assert found.count() == 500 and found.rdd.getNumPartitions() == 100
+
+
+def test_repeated_timing_rows_are_sought_in_tasks_that_follow_the_table(spark, sf0001, monkeypatch):
+    snapshots = Tables(spark, sf0001).snapshots.limit(1000)
+    monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
+    for find in (maintenance.duplicate_snapshots, maintenance.dedupe_snapshots):
+        assert find(snapshots).rdd.getNumPartitions() == 100

@@ -154,3 +154,9 @@ def test_repeated_timing_rows_are_sought_in_tasks_that_follow_the_table(spark, s
     monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
     for find in (maintenance.duplicate_snapshots, maintenance.dedupe_snapshots):
         assert find(snapshots).rdd.getNumPartitions() == 100
+
+
+def test_constraint_report_has_tasks_that_follow_the_tables(spark, sf0001, monkeypatch):
+    tables = Tables(spark, sf0001)
+    monkeypatch.setattr(keys, "ROWS_A_TASK", 50)
+    assert quality.constraint_report(tables).rdd.getNumPartitions() > tables.snapshots.count() / 50

@@ -4,12 +4,17 @@ Spark's state holds the rows of each race's latest capture. A later capture repl
 rows of the same capture join them, and rows of an older one change nothing. So the result
 depends neither on the batches nor on the order of arrival, and no row is dropped for
 arriving late.
+
+Most rows that arrive together are replaced by later ones among them. Each task leaves those
+out, many at a time, before the rows are dealt out by race and go through the state one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +30,39 @@ from paddock.streaming.replay import land_in_slices
 # Times pass through the state as text, which orders like the times themselves.
 SNAPSHOT_STATE = T.StructType([T.StructField(f.name, T.StringType() if f.name == "captured_at" else f.dataType)
                                for f in STORED_SCHEMAS["timing_snapshots"]])
+ROWS_HELD = 200_000  # by a task that looks for later captures
+
+
+def newest_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leaves out rows for which the batches hold a later capture of the same race.
+
+    At most ``ROWS_HELD`` rows and a batch are held. Rows that are mostly current are passed on
+    at that size, so some older ones may remain.
+    """
+    held, size = [], 0
+    for rows in batches:
+        held.append(rows)
+        size += rows.num_rows
+        if size >= ROWS_HELD:
+            held = _newest(held)
+            size = sum(r.num_rows for r in held)
+            if size > ROWS_HELD // 2:
+                yield from held
+                held, size = [], 0
+    yield from _newest(held)
+
+
+def _newest(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not held:
+        return []
+    rows = pa.Table.from_batches(held).combine_chunks()
+    races = rows["race_id"].combine_chunks().dictionary_encode("encode")
+    race = races.indices.to_numpy()
+    oldest = np.iinfo(np.int64).min
+    time = rows["captured_at"].cast(pa.int64()).fill_null(oldest).to_numpy()
+    latest = np.full(len(races.dictionary), oldest)
+    np.maximum.at(latest, race, time)
+    return rows.filter(pa.array(time == latest[race])).to_batches()
 
 
 class LatestCapture(StatefulProcessor):
@@ -65,6 +103,7 @@ def start_snapshot_board_stream(spark: SparkSession, source: str, folders: Strea
             rows.unpersist()
 
     stream = file_stream(spark, source, STORED_SCHEMAS["timing_snapshots"], files_per_batch)
+    stream = stream.mapInArrow(newest_captures, stream.schema)
     latest = stream.withColumn("captured_at", F.col("captured_at").cast("string")).groupBy(
         "race_id").transformWithState(LatestCapture(), SNAPSHOT_STATE, "Update", "None")
     return start_stateful(spark, latest.writeStream.outputMode("update").foreachBatch(batch), folders.checkpoint,

@@ -7,6 +7,7 @@ from the same checkpoint and compares the sink with the batch job.
 import json
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from paddock import settings
@@ -150,3 +151,13 @@ def test_feed_records_exactly_once_with_quarantine(spark, data_root):
     quarantined = spark.read.parquet(folders.table("quarantine")).count()
     bad = feeds.with_document(payloads).where(~F.coalesce("good", F.lit(False))).count()
     assert quarantined == bad
+
+
+def test_rows_replaced_among_their_own_batches_stay_out_of_the_state(monkeypatch):
+    monkeypatch.setattr(snapshot_streams, "ROWS_HELD", 20)
+    start = datetime(2020, 1, 1)
+    rows = [(i, i % 3 or None, start + timedelta(seconds=i // 6)) for i in range(600)]
+    batches = [pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows[i:i + 7]))], ["snapshot_id", "race_id", "captured_at"])
+               for i in range(0, 600, 7)]
+    left = [r for b in snapshot_streams.newest_captures(iter(batches)) for r in b.column(0).to_pylist()]
+    assert left == list(range(594, 600))

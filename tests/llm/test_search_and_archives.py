@@ -11,6 +11,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -167,3 +169,14 @@ def test_alignment_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     found = token_alignment.align(docs, read_piece_model(name=BYTE_RANKS), read_piece_model())
     assert token_alignment.count_links(found).count() == 0
+
+
+def test_blocks_of_links_stay_small():
+    """Workers sort a block in memory, so its size may not follow the number of documents."""
+    links = pa.array([np.arange(i, i + 1000) for i in range(1500)], pa.list_(pa.int64()))
+    times = pa.array([np.ones(1000, np.int32)] * 1500, pa.list_(pa.int32()))
+    numbers = pa.array(range(1500), pa.int64())
+    docs = pa.RecordBatch.from_arrays([numbers] * 4 + [pa.array(["made up"] * 1500), links, times],
+                                      names=["id", "n_a", "n_b", "n_groups", "sha", "links", "times"])
+    sizes = [len(block.column("places").flatten()) for block in token_alignment.pack(iter([docs]))]
+    assert sum(sizes) == 1_500_000 and max(sizes) <= 500_000

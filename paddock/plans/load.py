@@ -200,10 +200,11 @@ def validate(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of the declared rules in a set of would-be stored tables."""
     width = quality.width_violations(tables["constructors"].where(F.col("code").isNotNull()),
                                      "constructors", "constructor_id", F.col("code"), CODE_WIDTH)
+    rows = quality.row_counts(tables)
     return reduce(DataFrame.unionByName, [
-        quality.row_rule_violations(tables, NOT_NULL, RANGES),
-        quality.unique_violations(tables, UNIQUE),
-        quality.orphan_violations(tables, tables, FOREIGN_KEYS),
+        quality.row_rule_violations(tables, NOT_NULL, RANGES, rows),
+        quality.unique_violations(tables, UNIQUE, rows),
+        quality.orphan_violations(tables, tables, FOREIGN_KEYS, rows),
         width,
     ])
 
@@ -271,9 +272,10 @@ def load_all(spark: SparkSession, x: Extracts, store: Store, races: RaceSelectio
         rows.write.parquet(f"{folder}/{name}")
     added = {n: spark.read.parquet(f"{folder}/{n}").select(*existing[n].columns) for n in LOAD_ORDER}
     if loaded_before:
-        found = validate_increment(existing, added).unionByName(
+        found = quality.each_once(validate_increment(existing, added).unionByName(
             quality.row_rule_violations(candidates, {n: NOT_NULL[n] for n in candidates if n in NOT_NULL},
-                                        {n: RANGES[n] for n in candidates if n in RANGES})).distinct()
+                                        {n: RANGES[n] for n in candidates if n in RANGES})),
+            sum(quality.row_counts(added).values()))
     else:
         found = validate({n: existing[n].unionByName(added[n]) for n in LOAD_ORDER})
     found.write.parquet(f"{folder}/violations")

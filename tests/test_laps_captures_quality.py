@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from paddock.operators import keys
@@ -160,3 +162,30 @@ def test_constraint_report_has_tasks_that_follow_the_tables(spark, sf0001, monke
     tables = Tables(spark, sf0001)
     monkeypatch.setattr(keys, "ROWS_A_TASK", 50)
     assert quality.constraint_report(tables).rdd.getNumPartitions() > tables.snapshots.count() / 50
+
+
+def test_violations_are_gathered_in_tasks_that_follow_the_table(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
+    # made-up laps for the test: every row breaks both rules
+    laps_table = {"lap_times": spark.range(1000).selectExpr("id AS lap_time_id", "0 AS lap_number", "null AS race_id")}
+    for found in (quality.not_null_violations(laps_table, {"lap_times": ["race_id"]}),
+                  quality.range_violations(laps_table, {"lap_times": [("lap_number", "lap_number > 0")]})):
+        assert found.count() == 1000 and found.rdd.getNumPartitions() == 100
+
+
+def test_orphans_are_sought_in_tasks_that_follow_the_table(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_A_TASK", 10)
+    # made-up entries for the test: those of race 5 and later have no race
+    entries = spark.range(1000).selectExpr("id AS race_entry_id", "id div 100 AS race_id")
+    races = spark.range(5).withColumnRenamed("id", "raceId")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.orphan_violations({"race_entries": entries}, {"csv_races": races},
+                                          {"race_entries": [("race_id", "csv_races", "raceId")]})
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"hashpartitioning\(race_id#\d+L, 100\)", plan)) == 2  # both sides of the join
+        assert sorted(int(r.row_key) for r in found.collect()) == list(range(500, 1000))
+        assert found.rdd.getNumPartitions() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
